@@ -5,14 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.arithmetic import (
-    MONEY_TOTAL,
-    QUANTITY_TOTAL,
-    line_amount,
-    money_total,
-    quantity_total,
-    safe_subtract,
-)
+from spendloom.functions.arithmetic import MONEY_TOTAL, QUANTITY_TOTAL, money_total, quantity_total, safe_subtract
 from spendloom.functions.dates import instant
 from spendloom.functions.text import alphanumeric_key
 from spendloom.operators.joins import lookup, with_group_totals
@@ -88,7 +81,7 @@ def received_not_invoiced(sources: Sources) -> DataFrame:
     balance = F.sum("change").over(Window.partitionBy("po_line_id").orderBy("month_start"))
     balances = months.join(_agreed_prices(sources), "po_line_id").withColumn("balance", balance)
     # Up to 19 digits the product with a price is exact; a wider type would make Spark drop a decimal.
-    amount = line_amount(F.col("balance").cast("decimal(19,3)"), "agreed_unit_price", MONEY_TOTAL)
+    amount = (F.col("balance").cast("decimal(19,3)") * F.col("agreed_unit_price")).cast(MONEY_TOTAL)
     return balances.select(
         "po_line_id",
         "month_start",

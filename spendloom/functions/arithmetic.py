@@ -34,14 +34,21 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName, result: str = "decimal(18,2)") -> Column:
-    """Quantity times price, rounded half away from zero; null if it doesn't fit the ``result`` type."""
-    return (as_column(quantity) * as_column(unit_price)).try_cast(result)
+def fitted(value: Column, precision: int, scale: int) -> Column:
+    """A decimal rounded half away from zero to ``scale`` digits; null if it is then too big for the type."""
+    # try_cast would do the same by catching an exception per row, which is ruinous when many overflow.
+    largest = "9" * (precision - scale) + "." + "9" * scale
+    return F.when(F.abs(value) < F.expr(f"{largest}5"), value.cast(f"decimal({precision},{scale})"))
 
 
-def percentage(part: ColumnOrName, whole: ColumnOrName, result: str) -> Column:
-    """100 times ``part`` over ``whole``; null if ``whole`` is 0 or it doesn't fit the ``result`` type."""
-    return safe_divide(as_column(part) * 100, whole).try_cast(result)
+def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
+    """Quantity times price as a ``decimal(18,2)``; null if it doesn't fit."""
+    return fitted(as_column(quantity) * as_column(unit_price), 18, 2)
+
+
+def percentage(part: ColumnOrName, whole: ColumnOrName, precision: int, scale: int) -> Column:
+    """100 times ``part`` over ``whole`` as a decimal; null if ``whole`` is 0 or it doesn't fit."""
+    return fitted(safe_divide(as_column(part) * 100, whole), precision, scale)
 
 
 def money_total(amount: ColumnOrName) -> Column:

@@ -9,13 +9,15 @@ Order columns sort ascending with nulls first.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from spendloom.functions.common import ColumnOrName, all_of
+from spendloom.operators.columns import quoted
 from spendloom.sources.scratch import stage
 
 SEGMENTS_PER_SHUFFLE_PARTITION = 8
@@ -23,6 +25,8 @@ MAX_SEGMENTS = 16_384
 MIN_SEGMENT_ROWS = 128
 SAMPLES_PER_SEGMENT = 16
 
+_UNCUT = -1
+
 # Cut keys travel as JSON, with these options so that times keep their microseconds.
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -52,62 +56,66 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first
     return numbered.drop("_partition", "_position")
 
 
-def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's rows up to and including each row."""
-    segments = _segmented(rows, group, order)
-    so_far = Window.partitionBy(*group, "_segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    own_group = F.struct(F.lit(True).alias("_any"), *group).alias("_group")
+class OrderedGroups:
+    """Rows in groups with an order, computed once and cut into segments where a group is large."""
 
-    # What each cut hands to the segment after it. There is at most one row per cut, hence the broadcast.
-    earlier = F.sum("_subtotal").over(Window.partitionBy("_group").orderBy("_segment"))
-    carried = (
-        segments.where("_next IS NOT NULL")
-        .groupBy(own_group, "_segment")
-        .agg(F.sum(value).alias("_subtotal"))
-        .select("_group", (F.col("_segment") + 1).alias("_segment"), earlier.alias("_carried"))
-    )
-    local = segments.drop("_next").select("*", F.sum(value).over(so_far).alias("_local"), own_group)
-    total = F.expr("coalesce(_local + _carried, _local, _carried)").cast(local.schema["_local"].dataType)
-    return (
-        local.join(F.broadcast(carried), ["_group", "_segment"], "left")
-        .withColumn(name, total)
-        .drop("_group", "_segment", "_local", "_carried")
-    )
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+        self._columns, self._group, self._order = rows.columns, list(group), list(order)
+        self._window = Window.partitionBy(*group, "_segment").orderBy(*order)
 
+        rows, row_count, _ = stage(rows)
+        key_columns = [*group, *order]
+        group_hash = f"xxhash64({', '.join(['0', *map(quoted, group)])})"
+        chosen = _choose_cuts(rows, row_count, group_hash, key_columns)
+        key_type = StructType([rows.schema[name] for name in key_columns])
+        self._cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(key_type), _JSON_OPTIONS)
 
-def with_next(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: a struct with the order columns of the group's following row; null for the last."""
-    following = F.lead(F.struct(*order)).over(Window.partitionBy(*group, "_segment").orderBy(*order))
-    segments = _segmented(rows, group, order)
-    return segments.withColumn(name, F.coalesce(following, "_next")).drop("_segment", "_next")
+        # In a group that is cut, a row's segment is the number of cuts at or before it.
+        hashes = ", ".join(f"{value}L" for value in set(chosen.values()))
+        is_cut = F.expr(f"{group_hash} IN ({hashes})" if chosen else "false")
+        position = _count_up_to(self._cuts, len(chosen), F.struct(*key_columns))
+        self._rows = rows.withColumns({"_is_cut": is_cut, "_segment": F.when(is_cut, position).otherwise(_UNCUT)})
 
+    def running_total(self, groups: DataFrame, value: str, name: str) -> DataFrame:
+        """The rows joined to their row in ``groups``, with ``name``: the group's sum of ``value`` so far.
 
-def _segmented(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_segment``, the number of cuts at or before each row, and ``_next``.
+        The row of a group that is cut is copied to each of its segments, carrying the total of the
+        segments before it. The segment thus salts the join too, and join and window share one shuffle.
+        """
+        salted_key, start = [*self._group, "_segment"], Window.unboundedPreceding
+        earlier = Window.partitionBy(*self._group).orderBy("_segment").rowsBetween(start, -1)
+        subtotals = self._rows.where("_is_cut").groupBy(*salted_key).agg(F.sum(value).alias("_subtotal"))
+        carried = subtotals.select(*salted_key, F.sum("_subtotal").over(earlier).alias("_carried"))
 
-    ``_next`` holds the order columns of the first row after the segment, if that is in the same group.
-    """
-    rows, row_count, _ = stage(rows)
-    columns = [*group, *order]
-    keys = _cut_keys(rows, row_count, group, columns)
-    key_type = StructType([rows.schema[name] for name in columns])
-    cuts = F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type), _JSON_OPTIONS)
+        # The broadcast holds at most two rows per cut, and MAX_SEGMENTS limits the number of cuts.
+        per_segment = groups.join(F.broadcast(carried), self._group, "left").fillna({"_segment": _UNCUT})
+        local = self._rows.withColumn("_local", F.sum(value).over(self._window.rowsBetween(start, 0)))
+        total = F.expr("coalesce(_local + _carried, _local, _carried)").cast(local.schema["_local"].dataType)
+        joined = local.join(per_segment, salted_key).withColumn(name, total)
+        return joined.drop("_is_cut", "_segment", "_local", "_carried")
 
-    # A binary search over the cuts, one projection per step. Past the last cut, get() gives null.
-    key, segment = F.struct(*columns), F.col("_segment")
-    rows = rows.withColumn("_segment", F.lit(0))
-    for power in reversed(range(len(keys).bit_length())):
-        further = segment + 2**power
-        rows = rows.withColumn("_segment", F.when(F.get(cuts, further - 1) <= key, further).otherwise(segment))
+    def with_next(self, name: str) -> DataFrame:
+        """The rows with ``name``: the order columns of the group's following row; null for the last."""
+        # Cuts are keys of real rows, so a segment's last row is followed by the next cut in its group.
+        cut = F.get(self._cuts, F.col("_segment"))
+        in_group = all_of([cut.isNotNull(), *(cut[column].eqNullSafe(F.col(column)) for column in self._group)])
+        across = F.when(in_group, F.struct(*(cut[column].alias(column) for column in self._order)))
+        within = self._rows.withColumn(name, F.lead(F.struct(*self._order)).over(self._window))
+        return within.select(*self._columns, F.coalesce(name, across).alias(name))
 
-    cut = F.col("_next")
-    in_group = all_of([cut.isNotNull(), *(cut[name].eqNullSafe(F.col(name)) for name in group)])
-    position = F.struct(*(cut[name].alias(name) for name in order))
-    return rows.withColumn("_next", F.get(cuts, segment)).withColumn("_next", F.when(in_group, position))
 
+def _count_up_to(ascending: Column, length: int, key: Column) -> Column:
+    """The number of array elements at or before ``key``, by binary search."""
 
-def _cut_keys(rows: DataFrame, row_count: int, group: Sequence[str], columns: Sequence[str]) -> list[str]:
-    """The keys, in order and as JSON, of the rows at which groups larger than a segment are cut.
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) <= key, count + stride).otherwise(count)
+
+    strides = ", ".join(str(2**power) for power in reversed(range(max(length, 1).bit_length())))
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+
+
+def _choose_cuts(rows: DataFrame, row_count: int, group_hash: str, columns: Sequence[str]) -> dict[str, int]:
+    """The keys at which groups larger than a segment are cut, in order and as JSON, with their group's hash.
 
     Whatever the size of the table, at most ``2 * SAMPLES_PER_SEGMENT * MAX_SEGMENTS`` keys are fetched.
     """
@@ -115,18 +123,17 @@ def _cut_keys(rows: DataFrame, row_count: int, group: Sequence[str], columns: Se
     wanted = shuffle_partitions * SEGMENTS_PER_SHUFFLE_PARTITION
     segment_count = min(wanted, MAX_SEGMENTS, row_count // MIN_SEGMENT_ROWS)
     if segment_count < 2:
-        return []
+        return {}
     sample_size = segment_count * SAMPLES_PER_SEGMENT
     sample = (
         rows.sample(fraction=sample_size / row_count, seed=0)
         .orderBy(*columns)
         .limit(2 * sample_size)
-        .select(*(F.to_json(F.struct(*names), _JSON_OPTIONS) for names in (group, columns)))
+        .select(F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("key"), F.expr(group_hash).alias("group"))
         .collect()
     )
-    cuts = (
-        key
-        for _, members in groupby(sample, key=lambda sampled: sampled[0])
-        for _, key in list(members)[SAMPLES_PER_SEGMENT::SAMPLES_PER_SEGMENT]
-    )
-    return list(dict.fromkeys(cuts))
+    return {
+        sampled.key: sampled.group
+        for _, members in groupby(sample, key=attrgetter("group"))
+        for sampled in islice(members, SAMPLES_PER_SEGMENT, None, SAMPLES_PER_SEGMENT)
+    }

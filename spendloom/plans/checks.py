@@ -5,39 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.arithmetic import MONEY_TOTAL, line_amount, money_total
+from spendloom.functions.arithmetic import MONEY_TOTAL, money_total
 from spendloom.operators.union import union_labelled
 from spendloom.plans.workspace import scratch_warehouse
 from spendloom.quality import checks, comparisons, rules, sequences
 from spendloom.quality.sequences import RangeRule
-from spendloom.quality.suite import Check, above, run_suite
 from spendloom.session import run_together
 from spendloom.sources.extracts import Sources
+from spendloom.warehouse.source_checks import check_sources, line_terms
 
 PLACEHOLDERS = ("Unknown", "N/A", "TBD", "None")
-RECEIPT_STATUSES = ("Posted", "Pending", "Reversed", "Cancelled")
-
-
-def _source_check(name: str, table: str, function, against: str | None = None, where: str | None = None, **options):
-    """The sources are never quite clean, so up to a hundred failures are only a warning."""
-    return Check(name, table, function, options, against, where, warn_if=above(0), error_if=above(100))
-
-
-SOURCE_SUITE = (
-    _source_check("not_null", "invoices", checks.not_null, where="invoice_status = 'Paid'", column="due_date"),
-    _source_check("unique_id", "goods_receipts", checks.unique, column="gr_id"),
-    _source_check("unique_number", "goods_receipts", checks.unique, column="gr_number"),
-    _source_check(
-        "accepted_values", "goods_receipts", checks.accepted_values, column="gr_status", values=RECEIPT_STATUSES
-    ),
-    _source_check(
-        "relationships", "invoice_lines", comparisons.relationships, "purchase_order_lines", column="po_line_id"
-    ),
-    _source_check(
-        "equal_rowcount", "goods_receipt_lines", comparisons.equal_rowcount, "invoice_lines", group_by=["po_line_id"]
-    ),
-    _source_check("equality", "ordered_terms", comparisons.equality, "billed_terms", precision=2),
-)
 
 
 def check_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,7 +73,7 @@ def check_relationships_where(spark: SparkSession, source_dir: str) -> DataFrame
 def check_header_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose keyed total isn't the sum of their lines."""
     sources = Sources.from_folder(spark, source_dir)
-    amount = line_amount("quantity", "agreed_unit_price", "decimal(24,2)")
+    amount = F.round(F.col("quantity") * F.col("agreed_unit_price"), 2)
     summed = sources.latest("purchase_order_lines").groupBy("po_id").agg(money_total(amount).alias("expected"))
     keyed = sources.latest("purchase_orders").selectExpr("po_id", "total_amount AS actual")
     differing = checks.equal_values(keyed.join(summed, "po_id"), "actual", "expected")
@@ -194,26 +171,11 @@ def check_fewer_rows_than(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_table_equality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The items, quantities and prices, to two decimals, that were only ordered or only billed."""
-    terms = _line_terms(Sources.from_folder(spark, source_dir))
-    differing = comparisons.equality(terms["ordered_terms"], terms["billed_terms"], precision=2)
+    ordered, billed = line_terms(Sources.from_folder(spark, source_dir))
+    differing = comparisons.equality(ordered, billed, precision=2)
     return differing.withColumns({name: F.col(name).cast("decimal(18,2)") for name in ("quantity", "unit_price")})
 
 
 def check_suite_severity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run ``SOURCE_SUITE``, store its failing rows, and grade each check as pass, warning or error."""
-    sources = Sources.from_folder(spark, source_dir)
-    for name, rows in _line_terms(sources).items():
-        sources = sources.with_table(name, rows)
-    return run_suite(SOURCE_SUITE, sources.raw, scratch_warehouse(spark)).summary
-
-
-def _line_terms(sources: Sources) -> dict[str, DataFrame]:
-    """What was ordered and what was billed, in the same columns."""
-    return {
-        "ordered_terms": sources.raw("purchase_order_lines").selectExpr(
-            "po_line_id", "item_id", "quantity", "agreed_unit_price AS unit_price"
-        ),
-        "billed_terms": sources.raw("invoice_lines").selectExpr(
-            "po_line_id", "item_id", "quantity_billed AS quantity", "invoiced_unit_price AS unit_price"
-        ),
-    }
+    """Run the suite of source checks, store its failing rows, and grade each as pass, warning or error."""
+    return check_sources(Sources.from_folder(spark, source_dir), scratch_warehouse(spark)).summary

@@ -8,7 +8,7 @@ from spendloom.sources.extracts import Sources
 from spendloom.warehouse import parity
 from spendloom.warehouse.facts import INVOICE, PURCHASE_ORDER, RECEIPT, REQUISITION, Fact
 from spendloom.warehouse.loads import merge_fact, reload_fact, repair_unknown_keys
-from spendloom.warehouse.runs import load_dimension_tables
+from spendloom.warehouse.runs import load_star
 from spendloom.warehouse.tables import LOAD_STAMPS, Run
 
 
@@ -55,12 +55,8 @@ def fact_invoice_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def migration_parity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines that three runs with an order-date watermark lose or leave stale."""
     warehouse, sources = scratch_warehouse(spark), Sources.from_folder(spark, source_dir)
-    last_run_date = None
     for run, cutoff in replayed_runs():
-        seen = sources.as_of(cutoff)
-        load_dimension_tables(warehouse, seen, run, PURCHASE_ORDER.lookup_tables)
-        parity.merge_by_order_date(warehouse, seen, run, last_run_date)
-        last_run_date = cutoff and cutoff.date()
+        load_star(warehouse, sources.as_of(cutoff), run, [PURCHASE_ORDER], load_fact=parity.merge_by_order_date)
     differences = parity.compare_with_reload(warehouse, parity.BY_ORDER_DATE, PURCHASE_ORDER, sources)
     return differences.select("po_line_id", "difference", "changed_columns")
 
@@ -71,13 +67,11 @@ def late_dimension_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     roles = ("vendor_sk", "product_sk", "buyer_employee_sk")
 
     lagging = Run()
-    load_dimension_tables(warehouse, sources.as_of(YEAR_CLOSE), lagging, fact.lookup_tables)
+    load_star(warehouse, sources.as_of(YEAR_CLOSE), lagging, dimensions=fact.lookup_tables)
     reload_fact(warehouse, fact, sources, lagging)
     before = warehouse.table(fact.name).selectExpr("po_line_id", *(f"{role} AS {role}_before" for role in roles))
 
-    caught_up = Run()
-    load_dimension_tables(warehouse, sources, caught_up, fact.lookup_tables)
-    repair_unknown_keys(warehouse, fact, sources, caught_up)
+    load_star(warehouse, sources, Run(), [fact], load_fact=repair_unknown_keys)
     after = warehouse.table(fact.name).select("po_line_id", *roles)
 
     changed = " OR ".join(f"{role} <> {role}_before" for role in roles)
@@ -92,7 +86,5 @@ def _merged(spark: SparkSession, source_dir: str, fact: Fact) -> DataFrame:
     """The fact after the replayed runs, with the ``load_run`` that last wrote each row."""
     warehouse, sources = scratch_warehouse(spark), Sources.from_folder(spark, source_dir)
     for run, cutoff in replayed_runs():
-        seen = sources.as_of(cutoff)
-        load_dimension_tables(warehouse, seen, run, fact.lookup_tables)
-        merge_fact(warehouse, fact, seen, run)
+        load_star(warehouse, sources.as_of(cutoff), run, [fact], load_fact=merge_fact)
     return warehouse.table(fact.name).withColumn("load_run", F.col("run_id").cast("int")).drop(*LOAD_STAMPS)

@@ -81,10 +81,13 @@ def single_value_with_default(spark: SparkSession, source_dir: str) -> DataFrame
         "max_void": void.agg(F.max("updated_at")),
     }
     never = instant(datetime(1970, 1, 1))
-    probed = invoices.withColumns({name: values.single_value(query, never) for name, query in probes.items()})
-    counts = probed.agg(*(F.count_if(F.col("updated_at") > F.col(name)).alias(name) for name in probes))
-    results = (F.struct(F.lit(name).alias("probe"), values.single_value(query, never).alias("probe_value"), F.col(name).alias("newer_rows")) for name, query in probes.items())
-    return counts.select(F.array(*results).alias("results")).select(F.inline("results"))
+
+    def with_newer_rows(query: DataFrame) -> DataFrame:
+        value = values.single_value(query, default=never)
+        newer = invoices.where(F.col("updated_at") > value).agg(F.count("*").alias("newer_rows"))
+        return newer.select(value.alias("probe_value"), "newer_rows")
+
+    return union_labelled({name: with_newer_rows(query) for name, query in probes.items()}, "probe")
 
 
 def pivot_invoice_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Scratch warehouses, built from the sources as far as a query needs them."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.session import run_each
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import scratch_folder
 from spendloom.warehouse.facts import Fact
-from spendloom.warehouse.loads import fact_view, reload_fact
+from spendloom.warehouse.keys import KeyResolver
+from spendloom.warehouse.loads import fact_view
 from spendloom.warehouse.reports import Tables
-from spendloom.warehouse.runs import load_dimension_tables
+from spendloom.warehouse.runs import DIMENSION_TABLES, load_star
 from spendloom.warehouse.tables import Run, Warehouse
 
 # Incremental loads are replayed as runs at two period closes, and a third that sees everything.
@@ -22,9 +22,9 @@ RUN_CUTOFFS = (YEAR_CLOSE, HALF_YEAR_CLOSE, None)
 
 
 def replayed_runs() -> Iterator[tuple[Run, datetime | None]]:
-    """The runs of a replay, with their numbers as ids, and their cutoffs."""
+    """The runs of a replay, numbered and dated at their cutoffs, and those cutoffs."""
     for number, cutoff in enumerate(RUN_CUTOFFS, start=1):
-        yield Run(str(number)), cutoff
+        yield Run(str(number), cutoff or datetime.now(timezone.utc)), cutoff
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -36,23 +36,17 @@ def stored_star(
     spark: SparkSession, source_dir: str, facts: Sequence[Fact] = (), dimensions: Sequence[str] = ()
 ) -> Warehouse:
     """A warehouse holding the facts, the dimensions that they are built from, and any others named."""
-    warehouse, sources, run = _with_dimensions(spark, source_dir, facts, dimensions)
-    run_each(spark, lambda fact: reload_fact(warehouse, fact, sources, run), facts)
+    warehouse = scratch_warehouse(spark)
+    load_star(warehouse, Sources.from_folder(spark, source_dir), Run(), facts, dimensions)
     return warehouse
 
 
 def viewed_star(spark: SparkSession, source_dir: str, facts: Sequence[Fact], dimensions: Sequence[str] = ()) -> Tables:
     """Like :func:`stored_star` with the facts as views, for analyses that read a few columns once."""
-    warehouse, sources, _ = _with_dimensions(spark, source_dir, facts, dimensions)
-    views = run_each(spark, lambda fact: (fact.name, fact_view(warehouse, fact, sources)), facts)
-    by_name = dict(views)
-    return cache(lambda name: by_name[name] if name in by_name else warehouse.table(name))
-
-
-def _with_dimensions(
-    spark: SparkSession, source_dir: str, facts: Sequence[Fact], dimensions: Sequence[str]
-) -> tuple[Warehouse, Sources, Run]:
-    warehouse, sources, run = scratch_warehouse(spark), Sources.from_folder(spark, source_dir), Run()
-    needed = [table for fact in facts for table in fact.lookup_tables]
-    load_dimension_tables(warehouse, sources, run, [*needed, *dimensions])
-    return warehouse, sources, run
+    warehouse = scratch_warehouse(spark)
+    views = load_star(warehouse, Sources.from_folder(spark, source_dir), Run(), facts, dimensions, _as_view)
+    return cache(lambda name: warehouse.table(name) if name in DIMENSION_TABLES else views[name])
+
+
+def _as_view(warehouse: Warehouse, fact: Fact, sources: Sources, _: Run, keys: KeyResolver) -> DataFrame:
+    return fact_view(warehouse, fact, sources, keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from spendloom.functions.dates import add_periods
-from spendloom.operators.ordered import with_next
+from spendloom.operators.ordered import OrderedGroups
 from spendloom.operators.reshape import repeat_rows
 
 # How a range's upper bound must compare with the next range's lower bound, by gap rule.
@@ -54,7 +54,7 @@ def sequential_values(
         failure(following, (following.isNotNull() & ~in_step).cast("bigint")),
         failure(value, F.col("count") - 1),
     )
-    neighbours = with_next(counted, group_by, ["_value"], "_following")
+    neighbours = OrderedGroups(counted, group_by, ["_value"]).with_next("_following")
     return repeat_rows(neighbours.select(*group_by, F.inline(failures)), "_times")
 
 
@@ -87,7 +87,8 @@ def broken_range_rules(
     that nothing is demanded after a group's last range.
     """
     sortable = rows.withColumns({"_no_lower": F.isnull(lower), "_no_upper": F.isnull(upper)})
-    neighbours = with_next(sortable, group_by, ["_no_lower", lower, "_no_upper", upper, *tie_break], "_following")
+    order = ["_no_lower", lower, "_no_upper", upper, *tie_break]
+    neighbours = OrderedGroups(sortable, group_by, order).with_next("_following")
     start, end, following = F.col(lower), F.col(upper), F.col("_following")
 
     def verdict(name: str, rule: RangeRule) -> Column:

@@ -1,7 +1,7 @@
 """Spark settings that the jobs are designed for, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +15,7 @@ MAX_CONCURRENT_JOBS = 12
 # Joins are planned from measured shuffle sizes: a small side is broadcast, a side whose partitions
 # all fit in memory is hashed, and a partition swollen by a hot key is split over several tasks.
 ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -37,6 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -44,6 +45,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def start(spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:
+    """Start ``job`` in the background, in the caller's job group and scheduler pool."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return future
+
+
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` for all items at once, so that their Spark jobs share the cluster.
 

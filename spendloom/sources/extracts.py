@@ -1,6 +1,6 @@
 """Access to the source tables: raw, reduced to one row per id, or as they were known at some time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import instant
 from spendloom.operators.columns import require_columns
-from spendloom.operators.dedup import earliest_rows, latest_rows, without_copies
-from spendloom.session import apply_defaults
+from spendloom.operators.dedup import deduplicate, latest_rows
+from spendloom.session import apply_defaults, run_each
 from spendloom.sources.schemas import SOURCES
 
 
@@ -19,11 +19,15 @@ def source_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
-def verify_columns(spark: SparkSession, folder: str, table: str) -> None:
-    """Refuse a source whose files have other columns than declared; a missing one would read as null."""
-    path = source_path(folder, table)
-    declared = spark.read.schema(SOURCES[table].schema).parquet(path)
-    require_columns(spark.read.parquet(path, mergeSchema=True), declared.columns, table)
+def verify_sources(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
+    """Refuse sources whose files have other columns than declared; a missing one would read as null."""
+    declared = Sources.from_folder(spark, folder)
+
+    def verify(table: str) -> None:
+        found = spark.read.parquet(source_path(folder, table), mergeSchema=True)
+        require_columns(found, declared.raw(table).columns, table)
+
+    run_each(spark, verify, tables)
 
 
 class Sources:
@@ -48,12 +52,12 @@ class Sources:
         source, rows = SOURCES[table], self.raw(table)
         if source.version:
             return latest_rows(rows, [source.id_column], source.version)
-        return without_copies(rows, [source.id_column]) if source.resent else rows
+        return rows.dropDuplicates([source.id_column]) if source.resent else rows
 
     def earliest(self, table: str) -> DataFrame:
         """One row per id of a table with states: the record as it was first captured."""
         source = SOURCES[table]
-        return earliest_rows(self.raw(table), [source.id_column], source.version)
+        return deduplicate(self.raw(table), [source.id_column], [source.version])
 
     def newest_arrival(self, table: str, after: str | None = None) -> str | None:
         """The greatest arrival time, as text; ``None`` if no row arrived later than ``after``."""

@@ -28,6 +28,9 @@ from spendloom.sources import files
 IDS_PER_SLICE = 100_000_000
 MAX_SLICES = 16_384
 
+# A slice's rows are brought together for writing, but in this many lanes, so that no slice is one task.
+LANES_PER_SLICE = 64
+
 _SLICE = "_slice"
 
 
@@ -185,7 +188,9 @@ class TableStore:
         path = f"{self.root}/{folder}"
         if not isinstance(rows.schema[id_column].dataType, IntegralType):
             return [folder], files.write_parquet(rows, path)[0]
-        sliced = rows.withColumn(_SLICE, _slice_of_id(id_column, width)).hint("rebalance", _SLICE)
+        lane = F.pmod(F.xxhash64(id_column), F.lit(LANES_PER_SLICE))
+        placed = rows.withColumns({_SLICE: _slice_of_id(id_column, width), "_lane": lane})
+        sliced = placed.hint("rebalance", _SLICE, "_lane").drop("_lane")
         count, _ = files.write_parquet(sliced, path, partition_by=_SLICE)
         names = files.list_names(self.spark, path)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_SLICE}=")], count

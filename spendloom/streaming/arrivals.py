@@ -12,7 +12,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.operators.dedup import without_copies
 from spendloom.sources.extracts import source_path
 from spendloom.sources.schemas import SOURCES
 from spendloom.sources.scratch import stage
@@ -59,7 +58,7 @@ def accumulate_once(
     """
     ledger = f"{table}_ledger"
     ledger_head = store.head(ledger)
-    fresh = without_copies(batch, row_key)
+    fresh = batch.dropDuplicates(list(row_key))
     if ledger_head:
         fresh = fresh.join(store.read(ledger, near=batch.select(row_key[0])), list(row_key), "anti")
     fresh = stage(fresh).rows

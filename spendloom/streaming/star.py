@@ -14,6 +14,7 @@ from spendloom.sources.scratch import stage
 from spendloom.sources.store import TableStore
 from spendloom.streaming.arrivals import UNTIL_CAUGHT_UP, follow
 from spendloom.warehouse.facts import INVOICE
+from spendloom.warehouse.keys import KeyResolver
 from spendloom.warehouse.loads import fact_view, stamped
 from spendloom.warehouse.tables import Run, Warehouse
 
@@ -24,14 +25,17 @@ def follow_invoices(
     warehouse: Warehouse, invoices: DataFrame, sources: Sources, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the invoice fact current from a stream of invoice states; all other tables are static."""
+    keys = KeyResolver(warehouse, sources, INVOICE.lookup_tables)
 
     def apply_batch(batch: DataFrame) -> None:
-        merge_invoice_states(warehouse, batch, sources, Run())
+        merge_invoice_states(warehouse, batch, sources, Run(), keys)
 
     return follow(invoices.drop("notes"), warehouse, INVOICE.name, apply_batch, trigger)
 
 
-def merge_invoice_states(warehouse: Warehouse, batch: DataFrame, sources: Sources, run: Run) -> None:
+def merge_invoice_states(
+    warehouse: Warehouse, batch: DataFrame, sources: Sources, run: Run, keys: KeyResolver | None = None
+) -> None:
     """Rebuild the lines of the invoices for which the batch has a newer state than any before it.
 
     Lines that the newer state no longer yields are removed. ``INVOICE_STATES`` remembers each invoice's
@@ -43,7 +47,7 @@ def merge_invoice_states(warehouse: Warehouse, batch: DataFrame, sources: Source
         newer = newer.join(known, "invoice_id", "left").where("known_at IS NULL OR updated_at > known_at")
     newer = stage(newer.drop("known_at")).rows
 
-    rows = stamped(fact_view(warehouse, INVOICE, INVOICE.affected_by(sources, newer)), run)
+    rows = stamped(fact_view(warehouse, INVOICE, INVOICE.affected_by(sources, newer), keys), run)
     their_lines = lookup(sources.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
     warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines.select(INVOICE.line_id).distinct())
     warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"])

@@ -1,6 +1,7 @@
 """The date dimension, and the keys that facts use to point into it."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from spendloom.functions.common import ColumnOrName, as_column
 from spendloom.functions.dates import date_key, month_key
 from spendloom.operators.series import date_spine
+from spendloom.sources.files import literal_table
 
 UNKNOWN_DATE = 0
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """Every day from ``first_day`` through ``last_day``.
+    """Every day from ``first_day`` through ``last_day``, with the names of its ``holidays``.
 
     A fiscal year starts with ``fiscal_start_month`` and is named after the calendar year in which it ends.
     """
@@ -23,6 +25,7 @@ class Calendar:
     first_day: date = date(2020, 1, 1)
     last_day: date = date(2030, 12, 31)
     fiscal_start_month: int = 1
+    holidays: Mapping[date, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not 1 <= self.fiscal_start_month <= 12:
@@ -36,17 +39,11 @@ class Calendar:
         known = as_column(day).between(self.first_day, self.last_day)
         return F.when(known, date_key(day)).otherwise(UNKNOWN_DATE)
 
-    def days(self, spark: SparkSession, holidays: DataFrame | None = None) -> DataFrame:
-        """The rows of the date dimension. ``holidays`` has the columns ``full_date`` and ``holiday_name``.
-
-        Sunday is day 1 of the week, and weeks are numbered as in ISO 8601.
-        """
+    def days(self, spark: SparkSession) -> DataFrame:
+        """The rows of the date dimension. Sunday is day 1 of the week; weeks are numbered as in ISO 8601."""
         days = date_spine(spark, "day", self.first_day, self.last_day + timedelta(days=1), "full_date")
-        if holidays is None:
-            days = days.withColumn("holiday_name", F.lit(None).cast("string"))
-        else:
-            named = holidays.groupBy("full_date").agg(F.min("holiday_name").alias("holiday_name"))
-            days = days.join(named, "full_date", "left")
+        named = ({"full_date": day, "holiday_name": name} for day, name in self.holidays.items())
+        days = days.join(literal_table(spark, named, "full_date date, holiday_name string"), "full_date", "left")
         derived = {
             "date_sk": date_key("full_date"),
             "calendar_year_month": month_key("full_date"),

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.arithmetic import line_amount, percentage
+from spendloom.functions.arithmetic import fitted, line_amount, percentage
 from spendloom.operators.joins import lookup
-from spendloom.operators.ordered import running_total
+from spendloom.operators.ordered import OrderedGroups
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
 from spendloom.warehouse.dimensions import EMPLOYEE, PRODUCT, VENDOR
@@ -101,15 +101,13 @@ def receipt_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
 
     The running quantity is taken before lines with missing records are dropped, so it counts them too.
     """
-    order = ["receipt_date", "gr_id", "gr_line_id"]
-    lines = running_total(posted_receipt_lines(sources), ["po_line_id"], order, "quantity_received", "so_far")
-
+    scans = OrderedGroups(posted_receipt_lines(sources), ["po_line_id"], ["receipt_date", "gr_id", "gr_line_id"])
     orders = keys.required(sources.latest("purchase_orders"), VENDOR, "vendor_id", "vendor_sk")
     orders = orders.select("po_id", "po_number", "po_date", "expected_delivery", "vendor_sk")
     ordered = sources.latest("purchase_order_lines").select("po_line_id", "po_id", "item_id", "quantity")
     ordered = lookup(lookup(ordered, orders, "po_id", "inner"), keys.received_items(), "item_id", "inner")
+    lines = scans.running_total(ordered, "quantity_received", "so_far")
     lines = keys.required(lines, EMPLOYEE, "received_by_id", "received_by_employee_sk")
-    lines = lookup(lines, ordered, "po_line_id", "inner")
 
     so_far, quantity = F.col("so_far"), F.col("quantity")
     return lines.select(
@@ -125,9 +123,9 @@ def receipt_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
         F.lit(POSTED).alias("gr_status"),
         quantity.alias("quantity_ordered"),
         F.col("quantity_received").alias("quantity_this_receipt"),
-        so_far.try_cast("decimal(10,3)").alias("cumulative_qty_received"),
-        (quantity - so_far).try_cast("decimal(10,3)").alias("quantity_outstanding"),
-        percentage(so_far, quantity, "decimal(5,2)").alias("receipt_completeness_pct"),
+        fitted(so_far, 10, 3).alias("cumulative_qty_received"),
+        fitted(quantity - so_far, 10, 3).alias("quantity_outstanding"),
+        percentage(so_far, quantity, 5, 2).alias("receipt_completeness_pct"),
         F.datediff("receipt_date", "po_date").alias("lead_time_days"),
         F.datediff("receipt_date", "expected_delivery").alias("delivery_variance_days"),
     )
@@ -168,7 +166,7 @@ def invoice_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
         line_amount("quantity_billed", "invoiced_unit_price").alias("invoice_line_total"),
         line_amount("quantity_billed", agreed).alias("po_line_amount"),
         line_amount("quantity_billed", overcharge).alias("price_variance"),
-        percentage(overcharge, agreed, "decimal(8,4)").alias("price_variance_pct"),
+        percentage(overcharge, agreed, 8, 4).alias("price_variance_pct"),
         F.datediff("due_date", "invoice_date").alias("days_until_due"),
         F.datediff("received_date", "invoice_date").alias("days_invoice_to_receive"),
     )

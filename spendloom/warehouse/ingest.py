@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup
 from spendloom.session import run_each
-from spendloom.sources.extracts import Sources, verify_columns
+from spendloom.sources.extracts import Sources, verify_sources
 from spendloom.sources.files import literal_table
 from spendloom.sources.schemas import EXTRACTS
 from spendloom.sources.store import TableStore
@@ -23,7 +23,7 @@ def ingest(store: TableStore, source_folder: str) -> DataFrame:
     earlier state of its id, quarantined or staged.
     """
     spark = store.spark
-    run_each(spark, partial(verify_columns, spark, source_folder), EXTRACTS)
+    verify_sources(spark, source_folder, EXTRACTS)
     sources = Sources.from_folder(spark, source_folder)
     return literal_table(spark, run_each(spark, partial(_ingest_table, store, sources), EXTRACTS), SUMMARY_SCHEMA)
 

@@ -1,11 +1,17 @@
 """Turning the ids on source rows into the surrogate keys of the stored dimensions."""
 
+from collections.abc import Collection, Mapping
+from concurrent.futures import Future
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup
+from spendloom.session import run_each, start
 from spendloom.sources.extracts import Sources
-from spendloom.warehouse.dimensions import PRODUCT, Dimension
+from spendloom.sources.scratch import stage
+from spendloom.warehouse.dimensions import DIMENSIONS, PRODUCT, Dimension
 from spendloom.warehouse.tables import Warehouse
 
 UNKNOWN_MEMBER = -1
@@ -31,14 +37,32 @@ def receiving_site() -> Column:
 class KeyResolver:
     """Looks up the current dimension version of the code that a master record has now.
 
-    Master and dimension are combined into a two-column map first, so each role costs the large table one
-    join on an integer rather than two, and the map is small enough to be broadcast for much longer.
+    Master and dimension are first combined into a map from id to key, which is written once and shared by
+    all facts and roles. A role then costs the large table one join on an integer rather than two, and
+    Spark knows the map's true size when it decides whether to broadcast it.
+
+    The maps for ``tables`` are made in the background. For a dimension that is still ``loading``, that
+    starts when it has been published, so a fact can meanwhile do the work that needs no keys.
     """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources):
-        self._warehouse = warehouse
-        self._sources = sources
-        self._maps: dict[str, DataFrame] = {}
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        sources: Sources,
+        tables: Collection[str],
+        loading: Mapping[str, Future] | None = None,
+    ):
+        self._warehouse, self._sources = warehouse, sources
+        self._tables, self._loading = tables, loading or {}
+        self._maps = {
+            dimension: start(warehouse.spark, partial(self._stage_map, dimension))
+            for dimension in DIMENSIONS
+            if dimension.name in tables
+        }
+
+    def wait(self) -> None:
+        """Return when all maps have been made, whether or not they were used."""
+        run_each(self._warehouse.spark, Future.result, self._maps.values())
 
     def date(self, day: str, key: str) -> Column:
         """The calendar key of the column ``day``, named ``key``."""
@@ -46,34 +70,35 @@ class KeyResolver:
 
     def required(self, rows: DataFrame, dimension: Dimension, id_column: str, key: str) -> DataFrame:
         """Add ``key``, and drop the rows whose id isn't in the master."""
-        return lookup(rows, self._map(dimension).toDF("_id", key), {id_column: "_id"}, "inner")
+        return lookup(rows, self._map(dimension, key), {id_column: "_id"}, "inner")
 
     def optional(self, rows: DataFrame, dimension: Dimension, id_column: str, key: str) -> DataFrame:
         """Add ``key``, which is ``UNKNOWN_MEMBER`` for a null id or one that isn't in the master."""
-        found = lookup(rows, self._map(dimension).toDF("_id", key), {id_column: "_id"})
-        return found.withColumn(key, _or_unknown(key))
+        return lookup(rows, self._map(dimension, key), {id_column: "_id"}).withColumn(key, _or_unknown(key))
 
     def received_items(self) -> DataFrame:
         """Every ``item_id`` with its ``product_sk`` and the ``location_sk`` of the site that receives it."""
-        current = self._warehouse.table("dim_location").where("is_current")
-        sites = current.groupBy("location_bk").agg(F.max("location_sk").alias("location_sk"))
-        items = lookup(self._members(PRODUCT).withColumn("location_bk", receiving_site()), sites, "location_bk")
-        return items.select("item_id", _or_unknown("product_sk"), _or_unknown("location_sk"))
-
-    def _map(self, dimension: Dimension) -> DataFrame:
-        if dimension.name not in self._maps:
-            keys = self._members(dimension).select(dimension.source_id, _or_unknown(dimension.surrogate_key))
-            self._maps[dimension.name] = keys
-        return self._maps[dimension.name]
-
-    def _members(self, dimension: Dimension) -> DataFrame:
-        """The master's latest rows with their code's current key, which is null if the dimension lags."""
-        current = self._warehouse.table(dimension.name).where("is_current")
-        return lookup(
-            self._sources.latest(dimension.master),
-            current.select(dimension.business_key, dimension.surrogate_key),
-            {dimension.source_code: dimension.business_key},
-        )
+        return self._maps[PRODUCT].result().select("item_id", "product_sk", "location_sk")
+
+    def _map(self, dimension: Dimension, key: str) -> DataFrame:
+        members = self._maps[dimension].result()
+        return members.selectExpr(f"{dimension.source_id} AS _id", f"{dimension.surrogate_key} AS {key}")
+
+    def _stage_map(self, dimension: Dimension) -> DataFrame:
+        keys = [dimension.surrogate_key]
+        current = self._current(dimension.name).select(dimension.business_key, *keys)
+        master = self._sources.latest(dimension.master)
+        members = lookup(master, current, {dimension.source_code: dimension.business_key})
+        if dimension is PRODUCT and "dim_location" in self._tables:
+            sites = self._current("dim_location").groupBy("location_bk").agg(F.max("location_sk").alias("location_sk"))
+            members = lookup(members.withColumn("location_bk", receiving_site()), sites, "location_bk")
+            keys.append("location_sk")
+        return stage(members.select(dimension.source_id, *map(_or_unknown, keys))).rows
+
+    def _current(self, table: str) -> DataFrame:
+        if table in self._loading:
+            self._loading[table].result()
+        return self._warehouse.table(table).where("is_current")
 
 
 def _or_unknown(key: str) -> Column:

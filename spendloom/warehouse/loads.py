@@ -1,7 +1,5 @@
 """Writing facts: a full reload, a merge from a high watermark, and the repair of unknown keys."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,13 @@ from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import UNKNOWN_MEMBER, KeyResolver
 from spendloom.warehouse.tables import LoadReport, Run, Warehouse, report_load
 
-log = logging.getLogger(__name__)
 
+def fact_view(warehouse: Warehouse, fact: Fact, sources: Sources, keys: KeyResolver | None = None) -> DataFrame:
+    """The fact's rows against the stored dimensions, without storing them.
 
-def fact_view(warehouse: Warehouse, fact: Fact, sources: Sources) -> DataFrame:
-    """The fact's rows against the stored dimensions, without storing them."""
-    return fact.build(sources, KeyResolver(warehouse, sources))
+    Here and in the loads below, several facts or batches can share their ``keys``.
+    """
+    return fact.build(sources, keys or KeyResolver(warehouse, sources, fact.lookup_tables))
 
 
 def stamped(rows: DataFrame, run: Run) -> DataFrame:
@@ -25,15 +24,22 @@ def stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns({"dw_load_datetime": instant(run.time), "run_id": F.lit(run.run_id)})
 
 
-def reload_fact(warehouse: Warehouse, fact: Fact, sources: Sources, run: Run) -> LoadReport:
-    """Replace the whole fact. The watermark is set too, so that merges can follow."""
+def reload_fact(
+    warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
+) -> LoadReport:
+    """Replace the whole fact, whatever its watermark. A new watermark is set, so that merges can follow."""
     notes = {"run_id": run.run_id, "watermark": sources.newest_arrival(fact.documents), "updated": 0}
-    rows = stamped(fact_view(warehouse, fact, sources), run)
+    rows = stamped(fact_view(warehouse, fact, sources, keys), run)
     return report_load(fact.name, warehouse.replace(fact.name, rows, notes, {"inserted": F.count("*")}))
 
 
 def merge_fact(
-    warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, full_refresh: bool = False
+    warehouse: Warehouse,
+    fact: Fact,
+    sources: Sources,
+    run: Run,
+    keys: KeyResolver | None = None,
+    full_refresh: bool = False,
 ) -> LoadReport:
     """Insert or replace the lines of the documents that arrived after the fact's watermark.
 
@@ -43,7 +49,7 @@ def merge_fact(
     everything. So does ``full_refresh``, which replaces the table.
     """
     if full_refresh:
-        return reload_fact(warehouse, fact, sources, run)
+        return reload_fact(warehouse, fact, sources, run, keys)
     head = warehouse.head(fact.name)
     watermark = head.notes.get("watermark") if head else None
     newest = sources.newest_arrival(fact.documents, after=watermark)
@@ -52,21 +58,23 @@ def merge_fact(
         return report_load(fact.name, warehouse.annotate(fact.name, notes))
     if watermark is not None:
         sources = fact.affected_by(sources, sources.arrived_after(fact.documents, watermark))
-    rows = stamped(fact_view(warehouse, fact, sources), run)
+    rows = stamped(fact_view(warehouse, fact, sources, keys), run)
     return report_load(fact.name, warehouse.merge(fact.name, rows, [fact.line_id], notes))
 
 
-def repair_unknown_keys(warehouse: Warehouse, fact: Fact, sources: Sources, run: Run) -> int:
+def repair_unknown_keys(
+    warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
+) -> LoadReport:
     """Fill in the keys of members that their dimension didn't hold when the fact was loaded.
 
-    Resolved keys and all measures stay as they are. Returns the number of rows repaired.
+    Resolved keys, measures and load stamps stay as they are. Only rows that gain a key are rewritten.
     """
     roles = [column for column, dimension in fact.foreign_keys.items() if dimension != "dim_date"]
     unknown = {role: F.col(role) == UNKNOWN_MEMBER for role in roles}
     pending = warehouse.table(fact.name).where(any_of(unknown.values()))
 
     pending_lines = sources.raw(fact.lines).join(pending.select(fact.line_id), fact.line_id, "semi")
-    rebuilt = fact_view(warehouse, fact, sources.with_table(fact.lines, pending_lines))
+    rebuilt = fact_view(warehouse, fact, sources.with_table(fact.lines, pending_lines), keys)
     current = F.col("_current")
     repaired = (
         pending.join(rebuilt.select(fact.line_id, F.struct(*roles).alias("_current")), fact.line_id)
@@ -75,6 +83,4 @@ def repair_unknown_keys(warehouse: Warehouse, fact: Fact, sources: Sources, run:
         .drop("_current")
     )
     notes = {"run_id": run.run_id, "watermark": warehouse.notes(fact.name).get("watermark")}
-    count = warehouse.merge(fact.name, repaired, [fact.line_id], notes).written
-    log.info("%s: %d rows repaired", fact.name, count)
-    return count
+    return report_load(fact.name, warehouse.merge(fact.name, repaired, [fact.line_id], notes))

@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from spendloom.operators.compare import diff_by_key
 from spendloom.sources.extracts import Sources
 from spendloom.sources.store import Version
-from spendloom.warehouse.facts import PURCHASE_ORDER, Fact
+from spendloom.warehouse.facts import Fact
+from spendloom.warehouse.keys import KeyResolver
 from spendloom.warehouse.loads import fact_view, stamped
 from spendloom.warehouse.tables import LOAD_STAMPS, Run, Warehouse
 
 BY_ORDER_DATE = "fact_purchase_order_by_order_date"
 
 
-def merge_by_order_date(warehouse: Warehouse, sources: Sources, run: Run, dated_after: date | None) -> Version:
-    """Merge the orders whose latest order date is after ``dated_after``, or all without it."""
-    if dated_after is not None:
-        orders = sources.latest("purchase_orders").where(F.col("po_date") > dated_after)
-        sources = PURCHASE_ORDER.affected_by(sources, orders)
-    rows = stamped(fact_view(warehouse, PURCHASE_ORDER, sources), run)
-    return warehouse.merge(BY_ORDER_DATE, rows, [PURCHASE_ORDER.line_id])
+def merge_by_order_date(
+    warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
+) -> Version:
+    """Merge the orders dated after the day of the previous run into ``BY_ORDER_DATE``; at first, all."""
+    previous_run_day = warehouse.notes(BY_ORDER_DATE).get("run_day")
+    if previous_run_day:
+        orders = sources.latest("purchase_orders").where(F.col("po_date") > date.fromisoformat(previous_run_day))
+        sources = fact.affected_by(sources, orders)
+    rows = stamped(fact_view(warehouse, fact, sources, keys), run)
+    return warehouse.merge(BY_ORDER_DATE, rows, [fact.line_id], {"run_day": run.time.date().isoformat()})
 
 
 def compare_with_reload(warehouse: Warehouse, table: str, fact: Fact, sources: Sources) -> DataFrame:

@@ -8,29 +8,33 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import QUANTITY_TOTAL, quantity_total
 from spendloom.operators.union import union_labelled
-from spendloom.session import run_each, run_together
-from spendloom.sources.extracts import Sources, verify_columns
+from spendloom.session import run_each, run_together, start
+from spendloom.sources.extracts import Sources, verify_sources
 from spendloom.sources.files import literal_table
 from spendloom.sources.schemas import EXTRACTS
 from spendloom.warehouse.calendar import UNKNOWN_DATE, Calendar
 from spendloom.warehouse.data_tests import run_data_tests
 from spendloom.warehouse.dimensions import DIMENSIONS, load_dimension
 from spendloom.warehouse.facts import FACTS, Fact
-from spendloom.warehouse.keys import UNKNOWN_MEMBER
+from spendloom.warehouse.keys import UNKNOWN_MEMBER, KeyResolver
 from spendloom.warehouse.loads import merge_fact, reload_fact
 from spendloom.warehouse.reports import register_views
 from spendloom.warehouse.tables import SCHEMAS, LoadReport, Run, Warehouse, report_load
 
+Loaded = TypeVar("Loaded")
+
 CONTROL_TABLE = "load_control"
 CONTROL_SCHEMA = (
     "run_id string, table_name string, inserted bigint, updated bigint, row_count bigint, watermark string"
 )
+WAREHOUSE_SOURCES = (*EXTRACTS, "dim_location")
 DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 
 
@@ -41,21 +45,19 @@ def full_load(
     run_time: datetime,
     run_id: str,
     calendar: Calendar = Calendar(),
-    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the dimensions up to date, reload the facts, offer the reports and run the data tests.
 
     Returns :func:`describe_tables`. A second run over the same sources gives the same rows and keys.
     """
-    run_each(spark, partial(verify_columns, spark, source_folder), [*EXTRACTS, "dim_location"])
+    verify_sources(spark, source_folder, WAREHOUSE_SOURCES)
     sources, run = Sources.from_folder(spark, source_folder), Run(run_id, run_time)
     warehouse = Warehouse(spark, warehouse_folder, calendar)
 
-    reports = load_dimension_tables(warehouse, sources, run, holidays=holidays)
-    reports += run_each(spark, lambda fact: reload_fact(warehouse, fact, sources, run), FACTS)
+    reports = load_star(warehouse, sources, run, FACTS, DIMENSION_TABLES)
     run_together(
         spark,
-        lambda: _record(warehouse, reports),
+        lambda: _record(warehouse, reports.values()),
         lambda: register_views(warehouse),
         lambda: run_data_tests(warehouse),
     )
@@ -69,42 +71,51 @@ def incremental_run(
     cutoff: datetime | None = None,
     facts: Sequence[Fact] = FACTS,
     full_refresh: bool = False,
-) -> list[LoadReport]:
+) -> dict[str, LoadReport]:
     """Apply what had arrived by ``cutoff`` to the dimensions and then to ``facts``.
 
     Tables that a run with this id has already published are skipped, which is how a stopped run resumes.
     ``full_refresh`` rebuilds the facts whatever their watermarks. Counts and watermarks are added to the
     control table.
     """
-    sources = sources.as_of(cutoff)
-
-    def once(table: str, load: Callable[[], LoadReport]) -> LoadReport:
-        head = warehouse.head(table)
-        return report_load(table, head) if head and head.notes.get("run_id") == run.run_id else load()
-
-    def merge(fact: Fact) -> LoadReport:
-        load = partial(merge_fact, warehouse, fact, sources, run, full_refresh)
-        return load() if full_refresh else once(fact.name, load)
-
-    loads = _dimension_loads(warehouse, sources, run)
-    if warehouse.head("dim_date"):
-        del loads["dim_date"]
-    reports = run_each(warehouse.spark, lambda table: once(table, loads[table]), loads)
-    reports += run_each(warehouse.spark, merge, facts)
-    _record(warehouse, reports)
+    heads = {table: warehouse.head(table) for table in SCHEMAS}
+    done = {
+        table: report_load(table, head)
+        for table, head in heads.items()
+        if head and head.notes.get("run_id") == run.run_id
+    }
+    fixed = {"dim_date"} if heads["dim_date"] else set()
+    due_dimensions = [table for table in DIMENSION_TABLES if table not in done and table not in fixed]
+    due_facts = [fact for fact in facts if full_refresh or fact.name not in done]
+    merge = partial(merge_fact, full_refresh=full_refresh)
+    reports = done | load_star(warehouse, sources.as_of(cutoff), run, due_facts, due_dimensions, merge)
+    _record(warehouse, reports.values())
     return reports
 
 
-def load_dimension_tables(
+def load_star(
     warehouse: Warehouse,
     sources: Sources,
     run: Run,
-    tables: Iterable[str] = DIMENSION_TABLES,
-    holidays: DataFrame | None = None,
-) -> list[LoadReport]:
-    """Load the named dimensions side by side."""
-    loads = _dimension_loads(warehouse, sources, run, holidays)
-    return run_together(warehouse.spark, *(loads[table] for table in dict.fromkeys(tables)))
+    facts: Sequence[Fact] = (),
+    dimensions: Iterable[str] = (),
+    load_fact: Callable[[Warehouse, Fact, Sources, Run, KeyResolver], Loaded] = reload_fact,
+) -> dict[str, LoadReport | Loaded]:
+    """Load ``facts``, the dimensions that they need and any other ``dimensions``; returns results by table.
+
+    All loads start together. A fact waits for a dimension to be published when it first needs its keys.
+    """
+    spark = warehouse.spark
+    needed = {table for fact in facts for table in fact.lookup_tables}
+    loading = {
+        table: start(spark, partial(_load_dimension_table, warehouse, table, sources, run))
+        for table in sorted(needed.union(dimensions))
+    }
+    keys = KeyResolver(warehouse, sources, needed, loading)
+    jobs = {table: future.result for table, future in loading.items()}
+    jobs |= {fact.name: partial(load_fact, warehouse, fact, sources, run, keys) for fact in facts}
+    *results, _ = run_together(spark, *jobs.values(), keys.wait)
+    return dict(zip(jobs, results))
 
 
 def control_table(warehouse: Warehouse) -> DataFrame:
@@ -132,18 +143,14 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return union_labelled({table: describe(table) for table in SCHEMAS}, "table_name")
 
 
-def _dimension_loads(
-    warehouse: Warehouse, sources: Sources, run: Run, holidays: DataFrame | None = None
-) -> dict[str, Callable[[], LoadReport]]:
-    def replace(table: str, rows: DataFrame) -> LoadReport:
-        notes = {"run_id": run.run_id, "watermark": None, "updated": 0}
-        return report_load(table, warehouse.replace(table, rows, notes, {"inserted": F.count("*")}))
-
-    return {
-        "dim_date": lambda: replace("dim_date", warehouse.calendar.days(warehouse.spark, holidays).hint("rebalance")),
-        "dim_location": lambda: replace("dim_location", sources.raw("dim_location")),
-        **{dimension.name: partial(load_dimension, warehouse, dimension, sources, run) for dimension in DIMENSIONS},
-    }
+def _load_dimension_table(warehouse: Warehouse, table: str, sources: Sources, run: Run) -> LoadReport:
+    """Continue a history, or replace the generated calendar or the hand-kept site list."""
+    for dimension in DIMENSIONS:
+        if dimension.name == table:
+            return load_dimension(warehouse, dimension, sources, run)
+    rows = warehouse.calendar.days(warehouse.spark).hint("rebalance") if table == "dim_date" else sources.raw(table)
+    notes = {"run_id": run.run_id, "watermark": None, "updated": 0}
+    return report_load(table, warehouse.replace(table, rows, notes, {"inserted": F.count("*")}))
 
 
 def _record(warehouse: Warehouse, reports: Iterable[LoadReport]) -> None:
