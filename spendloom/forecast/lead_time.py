@@ -73,7 +73,8 @@ def train(store: TableStore, examples: DataFrame) -> None:
     records, model = models.track_records(training, "vendor_id"), None
     if varies:
         rows = models.with_track_record(training, records, "vendor_id", overall, in_training=True)
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(rows.select("label", models.feature_vector(FEATURES)))
+        regression = LinearRegression(solver="normal", regParam=1e-3)
+        model = regression.fit(rows.select("label", models.feature_vector(FEATURES)))
     models.publish_model(store, MODEL, model, records, overall=overall, median_days=median)
 
 

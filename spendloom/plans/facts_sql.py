@@ -59,7 +59,8 @@ _FACTS = [
             requisition_number AS requisition_bk, {_date_key("po_date")} AS po_date_sk,
             {_date_key("expected_delivery")} AS expected_delivery_sk, vendor_sk, product_sk,
             staff.employee_sk AS buyer_employee_sk,
-            coalesce((SELECT employee_sk FROM staff WHERE employee_id = head.approved_by_id), -1) AS approver_employee_sk,
+            coalesce((SELECT employee_sk FROM staff WHERE employee_id = head.approved_by_id), -1)
+                AS approver_employee_sk,
             po_status, line.quantity AS quantity_ordered, agreed_unit_price,
             {_amount("line.quantity", "agreed_unit_price")} AS po_line_total, estimated_unit_price,
             {_amount("line.quantity", "estimated_unit_price::DECIMAL(19,4) - agreed_unit_price")}

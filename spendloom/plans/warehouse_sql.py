@@ -46,7 +46,8 @@ def _writes() -> Iterable[str]:
 
 def _row_accounts() -> Iterable[str]:
     for table, source in EXTRACTS.items():
-        links = (f"{name} IN (SELECT {EXTRACTS[parent].id_column} FROM {parent})" for name, parent in source.requires.items())
+        required = source.requires.items()
+        links = (f"{name} IN (SELECT {EXTRACTS[parent].id_column} FROM {parent})" for name, parent in required)
         intact = " AND ".join(links) or "true"
         read, distinct = f"(SELECT count(*) FROM {table})", f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
         yield f"""SELECT '{table}', {read}, {read} - {distinct}, {distinct} - count(*),
@@ -69,7 +70,8 @@ def _test_failures() -> Iterable[str]:
             strays = f"(SELECT DISTINCT {column} FROM {table} WHERE {column} NOT IN {list(values)})"
             yield count(table, "accepted_values", column, strays)
         for column, parent in tests.relationships.items():
-            valid = " UNION ALL SELECT ".join([f"SELECT {parent.column} FROM {parent.table}", *map(str, parent.ignored)])
+            members = f"SELECT {parent.column} FROM {parent.table}"
+            valid = " UNION ALL SELECT ".join([members, *map(str, parent.ignored)])
             yield count(table, "relationships", column, f"{table} WHERE {column} NOT IN ({valid})")
 
 

@@ -95,32 +95,27 @@ def load_dimension(
     published together.
     """
     name, head = dimension.name, warehouse.head(dimension.name)
-    notes = head.notes if head else {"watermark": None, "last_key": None}
+    notes = head.notes if head else {"watermark": None, "last_key": 0}
     newest = sources.newest_arrival(dimension.master, after=notes["watermark"])
     if head and newest is None:
-        unchanged = {**notes, "run_id": run.run_id, "inserted": 0, "updated": 0}
+        unchanged = {**notes, "run_id": run.run_id, "expired": 0}
         return report_load(name, warehouse.annotate(name, unchanged))
 
     stored = warehouse.table(name)
-    last_key, now = notes["last_key"] or 0, instant(run.time)
     history = scd2.apply_extracts(
         stored.withColumn("_expired", F.lit(False)) if head else None,
         sources.arrived_after(dimension.master, notes["watermark"]),
         dimension,
-        first_key=last_key + 1,
+        first_key=notes["last_key"] + 1,
         run_date=run_date,
         on_insert={**_stamps(run), "_expired": ~F.col("is_current")},
-        on_expire={"dw_update_date": now, "_expired": F.lit(True)},
+        on_expire={"dw_update_date": instant(run.time), "_expired": F.lit(True)},
     )
     version = warehouse.replace(
         name,
         history,
         notes={"run_id": run.run_id, "watermark": newest},
-        metrics={
-            "inserted": F.count_if(F.col(dimension.surrogate_key) > last_key),
-            "updated": F.count_if("_expired"),
-            "last_key": _last_key(dimension),
-        },
+        metrics={"expired": F.count_if("_expired"), "last_key": _last_key(dimension)},
         columns=stored.columns,
     )
     return report_load(name, version)
@@ -139,8 +134,8 @@ def adopt_dimension(
     version = warehouse.replace(
         dimension.name,
         rows,
-        notes={"run_id": run.run_id, "watermark": loaded_through.isoformat(), "updated": 0},
-        metrics={"inserted": F.count("*"), "last_key": _last_key(dimension)},
+        notes={"run_id": run.run_id, "watermark": loaded_through.isoformat(), "expired": 0},
+        metrics={"last_key": _last_key(dimension)},
     )
     return report_load(dimension.name, version)
 

@@ -28,9 +28,9 @@ def reload_fact(
     warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
 ) -> LoadReport:
     """Replace the whole fact, whatever its watermark. A new watermark is set, so that merges can follow."""
-    notes = {"run_id": run.run_id, "watermark": sources.newest_arrival(fact.documents), "updated": 0}
+    notes = {"run_id": run.run_id, "watermark": sources.newest_arrival(fact.documents)}
     rows = stamped(fact_view(warehouse, fact, sources, keys), run)
-    return report_load(fact.name, warehouse.replace(fact.name, rows, notes, {"inserted": F.count("*")}))
+    return report_load(fact.name, warehouse.replace(fact.name, rows, notes))
 
 
 def merge_fact(

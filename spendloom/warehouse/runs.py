@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import QUANTITY_TOTAL, quantity_total
 from spendloom.operators.union import union_labelled
-from spendloom.session import run_each, run_together, start
+from spendloom.quality.comparisons import equality
+from spendloom.session import run_together, start
 from spendloom.sources.extracts import Sources, verify_sources
 from spendloom.sources.files import literal_table
 from spendloom.sources.schemas import EXTRACTS
@@ -84,8 +85,7 @@ def incremental_run(
         for table, head in heads.items()
         if head and head.notes.get("run_id") == run.run_id
     }
-    fixed = {"dim_date"} if heads["dim_date"] else set()
-    due_dimensions = [table for table in DIMENSION_TABLES if table not in done and table not in fixed]
+    due_dimensions = [table for table in DIMENSION_TABLES if table not in done]
     due_facts = [fact for fact in facts if full_refresh or fact.name not in done]
     merge = partial(merge_fact, full_refresh=full_refresh)
     reports = done | load_star(warehouse, sources.as_of(cutoff), run, due_facts, due_dimensions, merge)
@@ -144,13 +144,15 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_dimension_table(warehouse: Warehouse, table: str, sources: Sources, run: Run) -> LoadReport:
-    """Continue a history, or replace the generated calendar or the hand-kept site list."""
+    """Continue a history, or replace the generated calendar or the hand-kept site list if it has changed."""
     for dimension in DIMENSIONS:
         if dimension.name == table:
             return load_dimension(warehouse, dimension, sources, run)
     rows = warehouse.calendar.days(warehouse.spark).hint("rebalance") if table == "dim_date" else sources.raw(table)
-    notes = {"run_id": run.run_id, "watermark": None, "updated": 0}
-    return report_load(table, warehouse.replace(table, rows, notes, {"inserted": F.count("*")}))
+    notes = {"run_id": run.run_id, "watermark": None}
+    if warehouse.head(table) and equality(rows, warehouse.table(table)).isEmpty():
+        return report_load(table, warehouse.annotate(table, notes))
+    return report_load(table, warehouse.replace(table, rows, notes))
 
 
 def _record(warehouse: Warehouse, reports: Iterable[LoadReport]) -> None:

@@ -91,7 +91,11 @@ class Run:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one run did to one table. For a dimension, ``updated`` counts the versions that expired."""
+    """What one run did to one table.
+
+    ``inserted`` is the number of rows by which the table grew. ``updated`` counts a history's versions
+    that expired, and in other tables the rows that were written again.
+    """
 
     run_id: str
     table_name: str
@@ -103,12 +107,12 @@ class LoadReport:
 
 def report_load(table: str, version: Version) -> LoadReport:
     """Log and return the counts of the load that published ``version``."""
-    notes = version.notes
+    notes, growth = version.notes, max(version.written - version.replaced, 0)
     report = LoadReport(
         run_id=notes["run_id"],
         table_name=table,
-        inserted=notes.get("inserted", version.written - version.replaced),
-        updated=notes.get("updated", version.replaced),
+        inserted=growth,
+        updated=notes.get("expired", version.written - growth),
         row_count=version.row_count,
         watermark=notes["watermark"],
     )

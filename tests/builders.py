@@ -185,7 +185,11 @@ def source_table(table: str, changes: list[dict]) -> pa.Table:
 
 def sources_with(spark: SparkSession, **changes: list[dict]) -> Sources:
     """Sources with the given rows in the named tables, and the ordinary row in all others."""
-    return Sources(lambda name: spark.createDataFrame(source_table(name, changes.get(name, [{}])), SOURCES[name].schema))
+
+    def read(table: str) -> DataFrame:
+        return spark.createDataFrame(source_table(table, changes.get(table, [{}])), SOURCES[table].schema)
+
+    return Sources(read)
 
 
 def write_sources(folder: Path, **changes: list[dict]) -> str:

@@ -33,10 +33,8 @@ def walked(parents):
             path.append(parents[path[-1]])
         paths[node] = path
     below = {node: [other for other, path in paths.items() if node in path] for node in parents}
-    return [
-        (node, node, len(path) - 1, None if parents[path[-1]] in parents else path[-1], len(below[node]), sum(below[node]))
-        for node, path in paths.items()
-    ]
+    tops = {node: None if parents[path[-1]] in parents else path[-1] for node, path in paths.items()}
+    return [(node, node, len(paths[node]) - 1, tops[node], len(below[node]), sum(below[node])) for node in parents]
 
 
 def ring(*nodes):
@@ -76,7 +74,8 @@ def test_nearest_site(spark, max_inline_sites):
     unusable = [(None, 0.0), (91.0, 0.0), (0.0, float("nan"))]
 
     def table(name, places):
-        return frame(spark, f"{name} int, latitude double, longitude double", *((n, *at) for n, at in enumerate(places)))
+        numbered = ((number, *place) for number, place in enumerate(places))
+        return frame(spark, f"{name} int, latitude double, longitude double", *numbered)
 
     found = nearest_site(table("id", points + unusable), "id", table("site_id", sites + unusable), max_inline_sites)
     best = [min((miles(point, site), number) for number, site in enumerate(sites)) for point in points]

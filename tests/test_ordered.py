@@ -67,6 +67,6 @@ def test_a_table_without_groups_is_spread_over_tasks(spark, configure):
 
 def test_rows_are_numbered_across_partitions_in_code_point_order(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    codes = [f"{letter}{number}" for letter in ("a", "B", "￮", "\U0001f600") for number in range(250)]
+    codes = [f"{letter}{number}" for letter in ("a", "B", "\uffee", "\U0001f600") for number in range(250)]
     numbered = number_rows(frame(spark, "code string", *codes), ["code"], "number", first=41)
     assert rows_of(numbered, "number", "code") == list(enumerate(sorted(codes), start=41))

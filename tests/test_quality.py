@@ -96,7 +96,8 @@ def test_equality_is_of_sets_at_a_precision(spark):
     b = frame(spark, "size double, ID int", (1.00002, 1), (2.0, None))
     assert comparisons.equality(a, b, exclude=["NOTE"], precision=4).isEmpty()
     assert comparisons.equality(a, b, compare=["id"]).isEmpty()
-    assert rows_of(comparisons.equality(a, b, exclude=["note"])) == [("a_minus_b", 1, 1.00001), ("b_minus_a", 1, 1.00002)]
+    unrounded = comparisons.equality(a, b, exclude=["note"])
+    assert rows_of(unrounded) == [("a_minus_b", 1, 1.00001), ("b_minus_a", 1, 1.00002)]
     with pytest.raises(ValueError, match="not both"):
         comparisons.equality(a, b, compare=["id"], exclude=["note"])
     for options in ({}, {"compare": ["id", "note"]}):

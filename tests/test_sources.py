@@ -158,6 +158,6 @@ def test_ingest_refuses_other_columns_and_names_them(store, tmp_path):
     folder = write_sources(tmp_path / "sources")
     renamed = source_table("invoices", [{}]).rename_columns({"due_date": "deadline"})
     pq.write_table(renamed, Path(folder, "invoices.parquet"))
-    with pytest.raises(ColumnMismatchError, match=r"invoices: missing columns \['due_date'\], extra columns \['deadline'\]"):
+    with pytest.raises(ColumnMismatchError, match="invoices: missing .*due_date.*extra .*deadline"):
         ingest(store, folder)
     assert store.names() == []
