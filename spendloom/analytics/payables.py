@@ -11,6 +11,7 @@ from spendloom.functions.text import alphanumeric_key
 from spendloom.operators.joins import lookup, with_group_totals
 from spendloom.operators.union import union_all
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import stage
 from spendloom.warehouse.facts import posted_receipt_lines
 
 OPEN_STATUSES = ("Pending", "Approved", "Disputed")
@@ -21,15 +22,15 @@ AGE_BANDS = {0: "not_due", 30: "1_30", 60: "31_60", 90: "61_90"}
 
 def duplicate_invoices(sources: Sources) -> DataFrame:
     """Invoices that share vendor, amount and number, however it is spelled, with another one."""
-    numbered = _valid_invoices(sources).withColumn("number_key", alphanumeric_key("invoice_number"))
     key = ["vendor_id", "number_key", "total_amount_claimed"]
+    numbered = _valid_invoices(sources).withColumn("number_key", alphanumeric_key("invoice_number"))
     repeated = with_group_totals(
-        numbered.where("number_key <> ''"),
+        stage(numbered.select("invoice_id", *key, "invoice_status", "created_at")).rows,
         key,
         F.min_by("invoice_id", F.struct("created_at", "invoice_id")).alias("first_invoice_id"),
         F.count("*").alias("group_size"),
         F.count_if(F.col("invoice_status") == "Paid").alias("paid_in_group"),
-        having="group_size > 1",
+        having="group_size > 1 AND number_key <> ''",
     )
     return repeated.select("invoice_id", *key, "first_invoice_id", "group_size", "paid_in_group")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.plans.catalog import QUERIES
 from spendloom.session import build_session
 from spendloom.sources.extracts import Sources, verify_sources
+from spendloom.sources.scratch import temporary_stages
 from spendloom.sources.seeds import load_seed
 from spendloom.streaming import counters, star
 from spendloom.streaming.arrivals import UNTIL_CAUGHT_UP, arriving_rows
@@ -187,4 +188,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{options.name} takes no --number")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)
-    return int(bool(options.method(_Command(build_session(), options))))
+    with temporary_stages():
+        failed = options.method(_Command(build_session(), options))
+    return 1 if failed else 0

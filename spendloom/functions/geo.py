@@ -30,15 +30,14 @@ def haversine_distance(
     longitude_b: ColumnOrName,
     unit: str = "mi",
 ) -> Column:
-    """The great-circle distance between two points."""
-    north = _haversine(as_column(latitude_b) - as_column(latitude_a))
-    east = _haversine(as_column(longitude_b) - as_column(longitude_a))
-    share = north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east
-    # Between opposite points the share can exceed 1 by a rounding error. Folding it back at 1 keeps the
-    # arc sine defined and, unlike least(), keeps a null null.
-    half_chord = F.sqrt(share)
-    folded = half_chord - F.greatest(half_chord - 1, F.lit(0.0))
-    return from_miles(F.asin(folded) * (2 * EARTH_RADIUS_MILES), unit)
+    """The great-circle distance between two points; null if a coordinate is null or NaN."""
+    north = as_column(latitude_b) - as_column(latitude_a)
+    east = as_column(longitude_b) - as_column(longitude_a)
+    share = _haversine(north) + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * _haversine(east)
+    # Between opposite points the share can exceed 1 by a rounding error.
+    half_angle = F.asin(F.least(F.sqrt(share), F.lit(1.0)))
+    is_known = F.isnotnull(north + east) & ~F.isnan(north + east)
+    return F.when(is_known, from_miles(half_angle * (2 * EARTH_RADIUS_MILES), unit))
 
 
 def _haversine(degrees: Column) -> Column:

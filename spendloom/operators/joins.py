@@ -3,8 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendloom.operators.columns import quoted
+from spendloom.sources.scratch import stage
+
+# About 100 MB as a hash table of integers.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def lookup(
@@ -30,6 +35,19 @@ def lookup(
     return keyed(rows, pairs).join(partners, keys, how).drop(*keys)
 
 
+def matching_rows(rows: DataFrame, others: DataFrame, id_column: str, only_if_cheap: bool = False) -> DataFrame:
+    """The rows whose integer ``id_column`` has a value that occurs in ``others``.
+
+    The distinct ids are written and counted first. Up to ``MAX_BROADCAST_IDS`` of them filter ``rows`` as
+    it is scanned; left to itself, Spark would have shuffled it before learning how few they are. More ids
+    take a shuffle, or with ``only_if_cheap`` leave ``rows`` whole.
+    """
+    ids = stage(others.select(id_column).distinct())
+    if ids.row_count <= MAX_BROADCAST_IDS:
+        return lookup(rows, F.broadcast(ids.rows), id_column, "semi")
+    return rows if only_if_cheap else lookup(rows, ids.rows, id_column, "semi")
+
+
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], *totals: Column, having: Column | str | None = None
 ) -> DataFrame:

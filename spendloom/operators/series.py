@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, ShortType
 
 from spendloom.functions import dates
+from spendloom.functions.arithmetic import or_zero
 
 
 def number_series(spark: SparkSession, upper_bound: int, name: str = "number") -> DataFrame:
@@ -35,17 +36,17 @@ def date_spine(spark: SparkSession, unit: str, start: date, end: date, name: str
     return periods.select((period.cast("date") if whole_days else period).alias(name))
 
 
-def count_per_period(rows: DataFrame, moment: str, unit: str, start: date, end: date, name: str) -> DataFrame:
-    """``period_start`` and the number of rows in each period of a date spine, with 0 for quiet ones."""
-    time = F.col(moment).cast("timestamp_ntz")
-    counted = (
-        rows.where((time >= dates.instant(start)) & (time < dates.instant(end)))
+def total_per_period(rows: DataFrame, moment: str, value: str, unit: str, start: date, end: date) -> DataFrame:
+    """``period_start`` and the sum of ``value`` for each period of a date spine, with 0 for quiet ones."""
+    time, origin = F.col(moment).cast("timestamp_ntz"), dates.instant(start)
+    totals = (
+        rows.where((time >= origin) & (time < dates.instant(end)))
         .groupBy(dates.periods_since(start, time, unit).alias("_period"))
-        .count()
-        .select(dates.add_periods(dates.instant(start), F.col("_period"), unit).alias("period_start"), "count")
+        .agg(F.sum(value).alias(value))
+        .withColumn("period_start", dates.add_periods(origin, F.col("_period"), unit))
     )
     spine = date_spine(rows.sparkSession, unit, dates.wall_clock(start), end)
-    return spine.join(counted, "period_start", "left").selectExpr("period_start", f"coalesce(count, 0) AS {name}")
+    return spine.join(totals, "period_start", "left").select("period_start", or_zero(value).alias(value))
 
 
 def missing_numbers(rows: DataFrame, key: str, number: str) -> DataFrame:

@@ -21,6 +21,7 @@ from spendloom.operators.reshape import count_by_discovered_columns, pivot_colum
 from spendloom.operators.union import union_labelled, union_tables
 from spendloom.plans.workspace import scratch_warehouse
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import stage
 
 
 def union_unlike_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,13 +132,14 @@ def unpivot_item_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 def date_spine_receipts(
     spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 1, 1), end: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """Receipts entered per hour, day and month, with 0 for quiet periods."""
-    receipts = _raw(spark, source_dir, "goods_receipts")
-    timelines = {
-        grain: series.count_per_period(receipts, "created_at", grain, start, end, "receipts")
-        for grain in ("hour", "day", "month")
+    """Receipts entered per hour, day and month, with 0 for quiet periods. Days and months add up hours."""
+    receipts = _raw(spark, source_dir, "goods_receipts").withColumn("receipts", F.lit(1))
+    hours = stage(series.total_per_period(receipts, "created_at", "receipts", "hour", start, end)).rows
+    coarser = {
+        grain: series.total_per_period(hours, "period_start", "receipts", grain, start, end)
+        for grain in ("day", "month")
     }
-    return union_labelled(timelines, "grain")
+    return union_labelled({"hour": hours, **coarser}, "grain")
 
 
 def number_series_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.extracts import Sources
-from spendloom.sources.scratch import scratch_folder
+from spendloom.sources.scratch import scratch_folder, temporary_stages
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import KeyResolver
 from spendloom.warehouse.loads import fact_view
 from spendloom.warehouse.reports import Tables
-from spendloom.warehouse.runs import DIMENSION_TABLES, load_star
+from spendloom.warehouse.runs import DIMENSION_TABLES, load_star, lookup_tables
 from spendloom.warehouse.tables import Run, Warehouse
 
 # Incremental loads are replayed as runs at two period closes, and a third that sees everything.
@@ -32,19 +32,20 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+@temporary_stages()
 def stored_star(
     spark: SparkSession, source_dir: str, facts: Sequence[Fact] = (), dimensions: Sequence[str] = ()
 ) -> Warehouse:
     """A warehouse holding the facts, the dimensions that they are built from, and any others named."""
-    warehouse = scratch_warehouse(spark)
-    load_star(warehouse, Sources.from_folder(spark, source_dir), Run(), facts, dimensions)
+    warehouse, sources = scratch_warehouse(spark), Sources.from_folder(spark, source_dir)
+    load_star(warehouse, sources, Run(), facts, [*lookup_tables(facts), *dimensions])
     return warehouse
 
 
 def viewed_star(spark: SparkSession, source_dir: str, facts: Sequence[Fact], dimensions: Sequence[str] = ()) -> Tables:
     """Like :func:`stored_star` with the facts as views, for analyses that read a few columns once."""
-    warehouse = scratch_warehouse(spark)
-    views = load_star(warehouse, Sources.from_folder(spark, source_dir), Run(), facts, dimensions, _as_view)
+    warehouse, sources = scratch_warehouse(spark), Sources.from_folder(spark, source_dir)
+    views = load_star(warehouse, sources, Run(), facts, [*lookup_tables(facts), *dimensions], _as_view)
     return cache(lambda name: warehouse.table(name) if name in DIMENSION_TABLES else views[name])
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -46,9 +48,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def start(spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:
-    """Start ``job`` in the background, in the caller's job group and scheduler pool."""
+    """Start ``job`` in the background."""
     pool = ThreadPoolExecutor(1)
-    future = pool.submit(inheritable_thread_target(spark)(job))
+    future = _submit(pool, spark, job)
     pool.shutdown(wait=False)
     return future
 
@@ -59,10 +61,15 @@ def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     Results come in the order of the items. Every call runs to its end before a failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [_submit(pool, spark, job, item) for item in items]
     return [future.result() for future in futures]
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Like :func:`run_each`, for jobs that differ from one another."""
     return run_each(spark, lambda job: job(), jobs)
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[..., Result], *arguments) -> Future[Result]:
+    """The job runs in the caller's job group, scheduler pool and context."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)

@@ -16,15 +16,22 @@ def unique_name() -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``; none if it doesn't exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last, by name, of the paths that match a glob pattern."""
+    file_system, path = locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -34,7 +41,7 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:
     """Make a small file appear complete or not at all. An existing file is never replaced."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     draft = path.suffix(f".{unique_name()}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -69,6 +76,7 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], sch
     return rows if records else rows.limit(0)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and the location as its path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

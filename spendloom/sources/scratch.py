@@ -1,11 +1,17 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendloom.sources.files import unique_name, write_parquet
+from spendloom.sources.files import locate, unique_name, write_parquet
+
+# The folders that stage() has written inside the innermost temporary_stages() block.
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged folders")
 
 
 class Staged(NamedTuple):
@@ -40,4 +46,23 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     row_count, values = write_parquet(rows, folder, metrics)
+    _written.get([]).append((spark, folder))
     return Staged(spark.read.schema(rows.schema).parquet(folder), row_count, values)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """On leaving, remove the folders that :func:`stage` created meanwhile. Also works as a decorator.
+
+    This is for jobs that have stored their results by then. Outside such a block staged tables stay,
+    since a returned DataFrame may still read them.
+    """
+    folders: list[tuple[SparkSession, str]] = []
+    token = _written.set(folders)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, folder in folders:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)

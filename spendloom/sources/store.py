@@ -62,15 +62,12 @@ class TableStore:
 
     def names(self) -> list[str]:
         """Names of the tables that have been published."""
-        return [name for name in files.list_names(self.spark, self.root) if self._version_files(name)]
+        return [name for name in files.list_names(self.spark, self.root) if self.head(name)]
 
     def head(self, table: str) -> Version | None:
         """The table's current version, if it has one."""
-        published = self._version_files(table)
-        if not published:
-            return None
-        text = files.read_text(self.spark, f"{self.root}/{table}/versions/{published[-1]}")
-        return Version(**json.loads(text))
+        file = files.last_match(self.spark, f"{self.root}/{table}/versions/*.json")
+        return Version(**json.loads(files.read_text(self.spark, file))) if file else None
 
     def notes(self, table: str) -> dict[str, Any]:
         """What the last write noted about the table; nothing for a missing table."""
@@ -175,10 +172,6 @@ class TableStore:
             if f"{table}/data/{name}" not in used
         ]
 
-    def _version_files(self, table: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.root}/{table}/versions")
-        return [name for name in names if name.endswith(".json")]
-
     def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)

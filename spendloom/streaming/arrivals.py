@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.sources.extracts import source_path
 from spendloom.sources.schemas import SOURCES
-from spendloom.sources.scratch import stage
+from spendloom.sources.scratch import stage, temporary_stages
 from spendloom.sources.store import TableStore
 
 # Work off what has arrived and then stop, as a scheduled job would.
@@ -36,8 +36,13 @@ def follow(
     trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start applying batches of ``rows``. Progress is kept beside ``table``, so a restart resumes."""
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_stages():
+            apply_batch(batch)
+
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/{table}/stream").trigger(**trigger)
-    return writer.foreachBatch(lambda batch, _: apply_batch(batch)).start()
+    return writer.foreachBatch(apply).start()
 
 
 def accumulate_once(

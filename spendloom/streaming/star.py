@@ -47,8 +47,10 @@ def merge_invoice_states(
         newer = newer.join(known, "invoice_id", "left").where("known_at IS NULL OR updated_at > known_at")
     newer = stage(newer.drop("known_at")).rows
 
-    rows = stamped(fact_view(warehouse, INVOICE, INVOICE.affected_by(sources, newer), keys), run)
-    their_lines = lookup(sources.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
+    is_first = warehouse.head(INVOICE.name) is None
+    due = sources.with_table(INVOICE.documents, newer) if is_first else INVOICE.affected_by(sources, newer)
+    rows = stamped(fact_view(warehouse, INVOICE, due, keys), run)
+    their_lines = lookup(due.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
     warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines.select(INVOICE.line_id).distinct())
     warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"])
 

@@ -9,6 +9,7 @@ from spendloom.quality.comparisons import orphan_keys
 from spendloom.quality.sequences import exclusive_ranges
 from spendloom.session import run_each
 from spendloom.sources.files import literal_table
+from spendloom.sources.scratch import temporary_stages
 from spendloom.warehouse.dimensions import DIMENSIONS
 from spendloom.warehouse.facts import FACTS, Fact
 from spendloom.warehouse.tables import Warehouse, surrogate_key_of
@@ -19,6 +20,7 @@ BUSINESS_KEYS = {
 }
 
 
+@temporary_stages()
 def audit_keys(warehouse: Warehouse) -> DataFrame:
     """The number of ``failures`` per ``table_name`` and ``check_name``; 0 where the table is clean.
 

@@ -13,6 +13,7 @@ from spendloom.operators import scd2
 from spendloom.operators.columns import mask_columns
 from spendloom.operators.union import union_labelled
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import temporary_stages
 from spendloom.warehouse.tables import LOAD_STAMPS, LoadReport, Run, Warehouse, report_load
 
 
@@ -86,6 +87,7 @@ EMPLOYEE = Dimension(
 DIMENSIONS = (VENDOR, PRODUCT, EMPLOYEE)
 
 
+@temporary_stages()
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, sources: Sources, run: Run, run_date: date | None = None
 ) -> LoadReport:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import fitted, line_amount, percentage
-from spendloom.operators.joins import lookup
+from spendloom.operators.joins import lookup, matching_rows
 from spendloom.operators.ordered import OrderedGroups
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
@@ -176,14 +176,16 @@ def invoice_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
 class Fact:
     """A fact table: how its rows are built, what they come from, and the keys that it declares.
 
-    ``documents`` is the source whose new rows make lines due for a rebuild. ``foreign_keys`` maps key
-    columns to their dimension.
+    ``documents`` is the source whose new rows make lines due for a rebuild. ``related`` lists the other
+    large sources, each with the column that ties it to an earlier one, and that source. ``foreign_keys``
+    maps key columns to their dimension.
     """
 
     name: str
     build: Callable[[Sources, KeyResolver], DataFrame]
     documents: str
     lines: str
+    related: Sequence[tuple[str, str, str]]
     natural_key: Sequence[str]
     foreign_keys: Mapping[str, str]
     control_measure: str
@@ -199,18 +201,27 @@ class Fact:
         return sorted(set(self.foreign_keys.values()) - {"dim_date"})
 
     def affected_by(self, sources: Sources, changed: DataFrame) -> Sources:
-        """The sources, narrowed to the lines that ``changed`` rows of ``documents`` make out of date."""
+        """The sources from which to rebuild the lines that ``changed`` rows of ``documents`` outdate.
+
+        Related tables are narrowed as well, so that a small change shuffles little.
+        """
+        sources = self._due(sources, changed)
+        for table, column, origin in self.related:
+            rows = matching_rows(sources.raw(table), sources.raw(origin), column, only_if_cheap=True)
+            sources = sources.with_table(table, rows)
+        return sources
+
+    def _due(self, sources: Sources, changed: DataFrame) -> Sources:
         return sources.with_table(self.documents, changed)
 
 
 class _RunningFact(Fact):
     """A back-dated receipt moves the running totals after it, so its order lines are rebuilt in full."""
 
-    def affected_by(self, sources: Sources, changed: DataFrame) -> Sources:
+    def _due(self, sources: Sources, changed: DataFrame) -> Sources:
         lines = sources.raw(self.lines)
-        entered = lookup(lines, changed.where(F.col("gr_status") == POSTED).select("gr_id"), "gr_id", "semi")
-        order_lines = entered.select("po_line_id").distinct()
-        return sources.with_table(self.lines, lookup(lines, order_lines, "po_line_id", "semi"))
+        entered = matching_rows(lines, changed.where(F.col("gr_status") == POSTED), "gr_id")
+        return sources.with_table(self.lines, matching_rows(lines, entered, "po_line_id"))
 
 
 REQUISITION = Fact(
@@ -218,6 +229,7 @@ REQUISITION = Fact(
     build=requisition_rows,
     documents="requisitions",
     lines="requisition_lines",
+    related=[("requisition_lines", "requisition_id", "requisitions")],
     natural_key=("requisition_bk", "requisition_line_id"),
     foreign_keys={
         "requisition_date_sk": "dim_date",
@@ -235,6 +247,11 @@ PURCHASE_ORDER = Fact(
     build=purchase_order_rows,
     documents="purchase_orders",
     lines="purchase_order_lines",
+    related=[
+        ("purchase_order_lines", "po_id", "purchase_orders"),
+        ("requisitions", "requisition_id", "purchase_orders"),
+        ("requisition_lines", "requisition_line_id", "purchase_order_lines"),
+    ],
     natural_key=("po_bk", "po_line_number"),
     foreign_keys={
         "po_date_sk": "dim_date",
@@ -252,6 +269,11 @@ RECEIPT = _RunningFact(
     build=receipt_rows,
     documents="goods_receipts",
     lines="goods_receipt_lines",
+    related=[
+        ("goods_receipts", "gr_id", "goods_receipt_lines"),
+        ("purchase_order_lines", "po_line_id", "goods_receipt_lines"),
+        ("purchase_orders", "po_id", "purchase_order_lines"),
+    ],
     natural_key=("gr_bk", "product_sk"),
     foreign_keys={
         "receipt_date_sk": "dim_date",
@@ -269,6 +291,11 @@ INVOICE = Fact(
     build=invoice_rows,
     documents="invoices",
     lines="invoice_lines",
+    related=[
+        ("invoice_lines", "invoice_id", "invoices"),
+        ("purchase_order_lines", "po_line_id", "invoice_lines"),
+        ("purchase_orders", "po_id", "purchase_order_lines"),
+    ],
     natural_key=("invoice_bk", "invoice_line_number"),
     foreign_keys={
         "invoice_date_sk": "dim_date",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.common import any_of
 from spendloom.functions.dates import instant
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import temporary_stages
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import UNKNOWN_MEMBER, KeyResolver
 from spendloom.warehouse.tables import LoadReport, Run, Warehouse, report_load
@@ -24,6 +25,7 @@ def stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns({"dw_load_datetime": instant(run.time), "run_id": F.lit(run.run_id)})
 
 
+@temporary_stages()
 def reload_fact(
     warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
 ) -> LoadReport:
@@ -33,6 +35,7 @@ def reload_fact(
     return report_load(fact.name, warehouse.replace(fact.name, rows, notes))
 
 
+@temporary_stages()
 def merge_fact(
     warehouse: Warehouse,
     fact: Fact,
@@ -62,6 +65,7 @@ def merge_fact(
     return report_load(fact.name, warehouse.merge(fact.name, rows, [fact.line_id], notes))
 
 
+@temporary_stages()
 def repair_unknown_keys(
     warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
 ) -> LoadReport:

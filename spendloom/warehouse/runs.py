@@ -20,6 +20,7 @@ from spendloom.session import run_together, start
 from spendloom.sources.extracts import Sources, verify_sources
 from spendloom.sources.files import literal_table
 from spendloom.sources.schemas import EXTRACTS
+from spendloom.sources.scratch import temporary_stages
 from spendloom.warehouse.calendar import UNKNOWN_DATE, Calendar
 from spendloom.warehouse.data_tests import run_data_tests
 from spendloom.warehouse.dimensions import DIMENSIONS, load_dimension
@@ -39,6 +40,7 @@ WAREHOUSE_SOURCES = (*EXTRACTS, "dim_location")
 DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 
 
+@temporary_stages()
 def full_load(
     spark: SparkSession,
     source_folder: str,
@@ -65,6 +67,7 @@ def full_load(
     return describe_tables(warehouse)
 
 
+@temporary_stages()
 def incremental_run(
     warehouse: Warehouse,
     sources: Sources,
@@ -98,18 +101,17 @@ def load_star(
     sources: Sources,
     run: Run,
     facts: Sequence[Fact] = (),
-    dimensions: Iterable[str] = (),
+    dimensions: Iterable[str] | None = None,
     load_fact: Callable[[Warehouse, Fact, Sources, Run, KeyResolver], Loaded] = reload_fact,
 ) -> dict[str, LoadReport | Loaded]:
-    """Load ``facts``, the dimensions that they need and any other ``dimensions``; returns results by table.
+    """Load ``facts`` and ``dimensions``, by default those that the facts need. Returns the results by table.
 
     All loads start together. A fact waits for a dimension to be published when it first needs its keys.
     """
-    spark = warehouse.spark
-    needed = {table for fact in facts for table in fact.lookup_tables}
+    spark, needed = warehouse.spark, lookup_tables(facts)
     loading = {
         table: start(spark, partial(_load_dimension_table, warehouse, table, sources, run))
-        for table in sorted(needed.union(dimensions))
+        for table in sorted(needed if dimensions is None else set(dimensions))
     }
     keys = KeyResolver(warehouse, sources, needed, loading)
     jobs = {table: future.result for table, future in loading.items()}
@@ -118,6 +120,11 @@ def load_star(
     return dict(zip(jobs, results))
 
 
+def lookup_tables(facts: Iterable[Fact]) -> set[str]:
+    """The dimensions that any of the facts looks keys up in."""
+    return {table for fact in facts for table in fact.lookup_tables}
+
+
 def control_table(warehouse: Warehouse) -> DataFrame:
     """One row per run and table, with the run's counts and the watermark that it reached."""
     return warehouse.read(CONTROL_TABLE, CONTROL_SCHEMA)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.operators import joins
 from spendloom.operators.dedup import latest_rows
 from spendloom.operators.joins import lookup, with_group_totals
 from spendloom.operators.ordered import OrderedGroups
@@ -66,6 +67,16 @@ def test_a_hot_group_is_spread_in_a_running_total(spark, nothing_is_small, skewe
     assert largest_task_share(totals) < 0.1
 
 
+def test_ids_are_broadcast_only_up_to_a_counted_limit(spark, nothing_is_small, skewed, plan_of, monkeypatch):
+    few, many = (spark.range(count).toDF("key") for count in (2, 3))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 2)
+    assert "hashpartitioning" not in plan_of(joins.matching_rows(skewed, few, "key"))
+    shuffled = joins.matching_rows(skewed, many, "key")
+    assert "Broadcast" not in plan_of(shuffled)
+    assert shuffled.count() == skewed.where("key < 3").count()
+    assert joins.matching_rows(skewed, many, "key", only_if_cheap=True) is skewed
+
+
 def test_deduplication_reduces_rows_before_the_shuffle(skewed, plan_of):
     plan = plan_of(latest_rows(skewed, ["key"], "id"))
     assert re.search(r"WindowGroupLimit\n[^\n]*\n[^\n]*Partial\n+\(\d+\) Exchange", plan)

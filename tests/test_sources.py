@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom.operators.columns import ColumnMismatchError
+from spendloom.session import run_each
 from spendloom.sources import discovery, files, seeds
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
-from spendloom.sources.scratch import scratch_folder
+from spendloom.sources.scratch import scratch_folder, stage, temporary_stages
 from spendloom.sources.store import MissingTableError, TableStore
 from spendloom.warehouse.ingest import ingest
 from tests.builders import frame, source_table, sources_with, write_sources
@@ -112,6 +113,17 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_folder(session({}), "x")
 
 
+def test_only_tables_staged_inside_a_temporary_block_are_removed(spark):
+    def exists(staged):
+        return files.last_match(spark, staged.rows.inputFiles()[0]) is not None
+
+    kept = stage(spark.range(3))
+    with temporary_stages():
+        passing = run_each(spark, stage, [kept.rows, spark.range(2)])
+        assert all(map(exists, passing))
+    assert exists(kept) and not any(map(exists, passing))
+
+
 def test_a_cutoff_includes_its_instant_and_leaves_lines_whole(spark):
     states = [{"updated_at": "2025-01-01"}, {"updated_at": "2025-01-01 00:00:00.000001", "po_status": "Closed"}]
     seen = sources_with(spark, purchase_orders=states).as_of(datetime(2025, 1, 1))

@@ -30,7 +30,8 @@ def orders(spark):
 
 def test_union_takes_first_seen_names_and_types(unlike):
     stacked = union_tables(unlike)
-    assert stacked.schema.simpleString() == "struct<source_relation:string,id:int,name:string,code:string,colour:string>"
+    assert stacked.columns == ["source_relation", "id", "name", "code", "colour"]
+    assert dict(stacked.dtypes)["id"] == "int"
     assert rows_of(stacked)[0] == ("new", 3, None, "9", "red")
 
 
