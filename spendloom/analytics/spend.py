@@ -143,14 +143,16 @@ def cycle_time_summary(tables: Tables) -> DataFrame:
 def spend_by_vendor_version(sources: Sources, vendor_history: DataFrame) -> DataFrame:
     """Orders totalled under the vendor version that was valid on their date; nulls where none was.
 
-    Orders are summed per vendor and day first, so a large vendor meets its versions once per day.
+    Orders are summed per code and day first, so a large vendor meets its versions once per day.
     """
-    daily = sources.latest("purchase_orders").groupBy("vendor_id", "po_date").agg(
-        F.count("*").alias("order_count"), F.sum("total_amount").alias("total_amount")
-    )
     codes = sources.latest("vendor_master").select("vendor_id", "vendor_code")
+    daily = (
+        lookup(sources.latest("purchase_orders"), codes, "vendor_id", "inner")
+        .groupBy("vendor_code", "po_date")
+        .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_amount"))
+    )
     valid = F.expr("vendor_code = vendor_bk AND po_date BETWEEN effective_start AND effective_end")
-    placed = lookup(daily, codes, "vendor_id", "inner").join(vendor_history, valid, "left")
+    placed = daily.join(vendor_history, valid, "left")
     version = ["effective_start", "vendor_name", "payment_terms", "vendor_status"]
     return placed.groupBy(F.col("vendor_code").alias("vendor_bk"), *version).agg(
         F.sum("order_count").alias("order_count"), money_total("total_amount").alias("total_amount")

@@ -13,7 +13,7 @@ from spendloom.sources.extracts import Sources, verify_sources
 from spendloom.sources.scratch import temporary_stages
 from spendloom.sources.seeds import load_seed
 from spendloom.streaming import counters, star
-from spendloom.streaming.arrivals import UNTIL_CAUGHT_UP, arriving_rows
+from spendloom.streaming.arrivals import FILES_PER_BATCH, UNTIL_CAUGHT_UP, arriving_rows
 from spendloom.warehouse import reports, runs
 from spendloom.warehouse.audit import audit_keys
 from spendloom.warehouse.data_tests import run_data_tests
@@ -108,7 +108,7 @@ class _Command:
         """Keep a table from a source's arriving files."""
         options = self.options
         table, follow = _STREAMS[options.name]
-        rows = arriving_rows(self.spark, options.sources, table, maxFilesPerTrigger=options.files_per_batch)
+        rows = arriving_rows(self.spark, options.sources, table, options.files_per_batch)
         trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
         follow(self.warehouse, rows, self.sources, trigger).awaitTermination()
 
@@ -169,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(_Command.stream, sources, warehouse)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, default=10_000)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     seed = add(_Command.seed, warehouse)
     seed.add_argument("table")
     seed.add_argument("--files", required=True)

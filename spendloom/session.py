@@ -16,7 +16,6 @@ MAX_CONCURRENT_JOBS = 12
 # Joins are planned from measured shuffle sizes: a small side is broadcast, a side whose partitions
 # all fit in memory is hashed, and a partition swollen by a hot key is split over several tasks.
 ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -39,7 +38,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.explainMode", "simple")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Sources:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         # Each table is opened once, so all steps of a job see the same files.
-        self._read = cache(read)
+        self._read, self._opening = cache(read), Lock()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
@@ -45,7 +46,8 @@ class Sources:
 
     def raw(self, table: str) -> DataFrame:
         """All rows, with repeats and earlier states."""
-        return self._read(table)
+        with self._opening:
+            return self._read(table)
 
     def latest(self, table: str) -> DataFrame:
         """One row per id: its newest state."""

@@ -20,12 +20,17 @@ from spendloom.sources.store import TableStore
 # Work off what has arrived and then stop, as a scheduled job would.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+FILES_PER_BATCH = 10_000
 
-def arriving_rows(spark: SparkSession, source_folder: str, table: str, **options: Any) -> DataFrame:
-    """The source as a stream with its declared schema. ``options`` such as ``maxFilesPerTrigger`` size batches."""
+
+def arriving_rows(
+    spark: SparkSession, source_folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The source's files as a stream with its declared schema."""
     # A file stream accepts a folder or a pattern. As a pattern, the path also serves a single file.
     pattern = source_path(source_folder, f"{{{table}}}")
-    return spark.readStream.schema(SOURCES[table].schema).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(SOURCES[table].schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def follow(

@@ -12,6 +12,7 @@ from spendloom.functions.hashing import redact
 from spendloom.operators import scd2
 from spendloom.operators.columns import mask_columns
 from spendloom.operators.union import union_labelled
+from spendloom.session import start
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import temporary_stages
 from spendloom.warehouse.tables import LOAD_STAMPS, LoadReport, Run, Warehouse, report_load
@@ -98,8 +99,8 @@ def load_dimension(
     """
     name, head = dimension.name, warehouse.head(dimension.name)
     notes = head.notes if head else {"watermark": None, "last_key": 0}
-    newest = sources.newest_arrival(dimension.master, after=notes["watermark"])
-    if head and newest is None:
+    newest = start(warehouse.spark, lambda: sources.newest_arrival(dimension.master, after=notes["watermark"]))
+    if head and newest.result() is None:
         unchanged = {**notes, "run_id": run.run_id, "expired": 0}
         return report_load(name, warehouse.annotate(name, unchanged))
 
@@ -116,7 +117,7 @@ def load_dimension(
     version = warehouse.replace(
         name,
         history,
-        notes={"run_id": run.run_id, "watermark": newest},
+        notes={"run_id": run.run_id, "watermark": newest.result()},
         metrics={"expired": F.count_if("_expired"), "last_key": _last_key(dimension)},
         columns=stored.columns,
     )

@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -139,6 +140,12 @@ def test_seeds_bring_every_value_back(spark, store, awkward_dir, tmp_path):
     assert_same_rows(store.read("seed").collect(), expected)
 
 
+def test_seeds_keep_every_short_run_of_troublesome_characters(spark, tmp_path):
+    texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('\0\r\n"\\, #\ufeff', repeat=length)]
+    seeds.write_seed(frame(spark, PAIRS, *enumerate(texts)), f"{tmp_path}/csv")
+    assert rows_of(seeds.read_seed(spark, f"{tmp_path}/csv", PAIRS)) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("content", ["id,other\n1,a\n", "value,id\na,1\n", "id,value\none,a\n", "id,value\n1,a,b\n"])
 def test_seeds_with_a_wrong_header_or_value_are_refused(store, tmp_path, content):
     # The faulty files are made up for the test.

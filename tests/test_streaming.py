@@ -68,7 +68,7 @@ def test_any_batches_and_stops_give_the_batch_result(
         pq.write_table(rows.take(positions[part::3]), inbox / f"part-{part}.parquet")
 
     def run():
-        follow(warehouse, arriving_rows(spark, str(tmp_path), source, maxFilesPerTrigger=1), sources).awaitTermination()
+        follow(warehouse, arriving_rows(spark, str(tmp_path), source, files_per_batch=1), sources).awaitTermination()
 
     deliver(0)
     run()
