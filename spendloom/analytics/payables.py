@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import MONEY_TOTAL, QUANTITY_TOTAL, money_total, quantity_total, safe_subtract
@@ -81,15 +81,31 @@ def received_not_invoiced(sources: Sources) -> DataFrame:
     )
     balance = F.sum("change").over(Window.partitionBy("po_line_id").orderBy("month_start"))
     balances = months.join(_agreed_prices(sources), "po_line_id").withColumn("balance", balance)
-    # Up to 19 digits the product with a price is exact; a wider type would make Spark drop a decimal.
-    amount = (F.col("balance").cast("decimal(19,3)") * F.col("agreed_unit_price")).cast(MONEY_TOTAL)
     return balances.select(
         "po_line_id",
         "month_start",
         "received",
         "billed",
         F.col("balance").cast(QUANTITY_TOTAL).alias("open_quantity"),
-        amount.alias("open_amount"),
+        _at_agreed_price(F.col("balance")).alias("open_amount"),
+    )
+
+
+def overdue_order_lines(sources: Sources, close: datetime) -> DataFrame:
+    """The lines of running orders that were past their delivery date at ``close`` and hadn't fully arrived."""
+    known, days_overdue = sources.as_of(close), F.datediff(instant(close).cast("date"), "expected_delivery")
+    running = known.latest("purchase_orders").where("po_status NOT IN ('Cancelled', 'Closed')")
+    late = running.select("po_id", "vendor_id", days_overdue.alias("days_overdue")).where("days_overdue > 0")
+    received = posted_receipt_lines(known).groupBy("po_line_id").agg(F.sum("quantity_received").alias("received"))
+    lines = lookup(known.latest("purchase_order_lines"), late, "po_id", "inner").join(received, "po_line_id", "left")
+    missing = safe_subtract(["quantity", "received"])
+    return lines.where(missing > 0).select(
+        "po_line_id",
+        "po_id",
+        "vendor_id",
+        "days_overdue",
+        missing.cast(QUANTITY_TOTAL).alias("open_quantity"),
+        _at_agreed_price(missing).alias("open_amount"),
     )
 
 
@@ -118,5 +134,10 @@ def _billed_lines(sources: Sources) -> DataFrame:
     return lookup(sources.latest("invoice_lines"), invoices, "invoice_id", "inner")
 
 
+def _at_agreed_price(quantity: Column) -> Column:
+    # Up to 19 digits the product with a price is exact; a wider type would make Spark drop a decimal.
+    return (quantity.cast("decimal(19,3)") * F.col("agreed_unit_price")).cast(MONEY_TOTAL)
+
+
 def _agreed_prices(sources: Sources) -> DataFrame:
     return sources.latest("purchase_order_lines").select("po_line_id", "agreed_unit_price")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.arithmetic import money_total, or_zero
+from spendloom.functions.arithmetic import MONEY_TOTAL, money_total, or_zero
 from spendloom.operators.joins import lookup
+from spendloom.operators.ordered import OrderedGroups
 from spendloom.sources.extracts import Sources
 from spendloom.warehouse.reports import (
     CYCLE_STAGES,
@@ -15,6 +16,8 @@ from spendloom.warehouse.reports import (
     with_dates,
 )
 
+ABC_PERCENTS = {"A": 80, "B": 95}
+
 
 def vendor_scorecard(tables: Tables) -> DataFrame:
     """Spend, savings, punctuality and billing of every current vendor, counting each fact row once."""
@@ -74,6 +77,28 @@ def spend_rollup(tables: Tables) -> DataFrame:
     return totals.select("rollup_level", *levels, "line_count", "vendor_count", "committed", "savings")
 
 
+def vendor_concentration(sources: Sources) -> DataFrame:
+    """Each year's vendors by falling order value, with the ``cumulative_amount`` so far and an ABC class.
+
+    A vendor is in the first class whose share of the year's total the vendors before it haven't reached.
+    """
+    orders = sources.latest("purchase_orders").where("po_status <> 'Cancelled'")
+    yearly = orders.groupBy(F.year("po_date").alias("order_year"), "vendor_id")
+    amounts = yearly.agg(F.sum("total_amount").alias("amount")).withColumn("falling", -F.col("amount"))
+    ranked = OrderedGroups(amounts, ["order_year"], ["falling", "vendor_id"])
+    totals = ranked.rows.groupBy("order_year").agg(F.sum("amount").alias("total"))
+    classes = (
+        F.when(F.expr(f"(so_far - amount) * 100 < total * {percent}"), name) for name, percent in ABC_PERCENTS.items()
+    )
+    return ranked.running_total(totals, "amount", "so_far").select(
+        "order_year",
+        "vendor_id",
+        F.col("amount").cast(MONEY_TOTAL),
+        F.col("so_far").cast(MONEY_TOTAL).alias("cumulative_amount"),
+        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+    )
+
+
 def requisition_funnel(tables: Tables) -> DataFrame:
     """Per department and month, how many requisitions were approved, rejected and converted, and how fast."""
     lines = with_attributes(tables("fact_requisition"), "requestor_employee_sk", tables("dim_employee"), "department")

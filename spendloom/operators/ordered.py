@@ -57,16 +57,16 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first
 
 
 class OrderedGroups:
-    """Rows in groups with an order, computed once and cut into segments where a group is large."""
+    """Rows in groups with an order, computed once into ``rows`` and cut into segments where a group is large."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
-        self._columns, self._group, self._order = rows.columns, list(group), list(order)
+        self._group, self._order = list(group), list(order)
         self._window = Window.partitionBy(*group, "_segment").orderBy(*order)
 
-        rows, row_count, _ = stage(rows)
+        self.rows, row_count, _ = stage(rows)
         key_columns = [*group, *order]
         group_hash = f"xxhash64({', '.join(['0', *map(quoted, group)])})"
-        chosen = _choose_cuts(rows, row_count, group_hash, key_columns)
+        chosen = _choose_cuts(self.rows, row_count, group_hash, key_columns)
         key_type = StructType([rows.schema[name] for name in key_columns])
         self._cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(key_type), _JSON_OPTIONS)
 
@@ -74,7 +74,8 @@ class OrderedGroups:
         hashes = ", ".join(f"{value}L" for value in set(chosen.values()))
         is_cut = F.expr(f"{group_hash} IN ({hashes})" if chosen else "false")
         position = _count_up_to(self._cuts, len(chosen), F.struct(*key_columns))
-        self._rows = rows.withColumns({"_is_cut": is_cut, "_segment": F.when(is_cut, position).otherwise(_UNCUT)})
+        segment = F.when(is_cut, position).otherwise(_UNCUT)
+        self._segmented = self.rows.withColumns({"_is_cut": is_cut, "_segment": segment})
 
     def running_total(self, groups: DataFrame, value: str, name: str) -> DataFrame:
         """The rows joined to their row in ``groups``, with ``name``: the group's sum of ``value`` so far.
@@ -84,12 +85,12 @@ class OrderedGroups:
         """
         salted_key, start = [*self._group, "_segment"], Window.unboundedPreceding
         earlier = Window.partitionBy(*self._group).orderBy("_segment").rowsBetween(start, -1)
-        subtotals = self._rows.where("_is_cut").groupBy(*salted_key).agg(F.sum(value).alias("_subtotal"))
+        subtotals = self._segmented.where("_is_cut").groupBy(*salted_key).agg(F.sum(value).alias("_subtotal"))
         carried = subtotals.select(*salted_key, F.sum("_subtotal").over(earlier).alias("_carried"))
 
         # The broadcast holds at most two rows per cut, and MAX_SEGMENTS limits the number of cuts.
         per_segment = groups.join(F.broadcast(carried), self._group, "left").fillna({"_segment": _UNCUT})
-        local = self._rows.withColumn("_local", F.sum(value).over(self._window.rowsBetween(start, 0)))
+        local = self._segmented.withColumn("_local", F.sum(value).over(self._window.rowsBetween(start, 0)))
         total = F.expr("coalesce(_local + _carried, _local, _carried)").cast(local.schema["_local"].dataType)
         joined = local.join(per_segment, salted_key).withColumn(name, total)
         return joined.drop("_is_cut", "_segment", "_local", "_carried")
@@ -100,8 +101,8 @@ class OrderedGroups:
         cut = F.get(self._cuts, F.col("_segment"))
         in_group = all_of([cut.isNotNull(), *(cut[column].eqNullSafe(F.col(column)) for column in self._group)])
         across = F.when(in_group, F.struct(*(cut[column].alias(column) for column in self._order)))
-        within = self._rows.withColumn(name, F.lead(F.struct(*self._order)).over(self._window))
-        return within.select(*self._columns, F.coalesce(name, across).alias(name))
+        within = self._segmented.withColumn(name, F.lead(F.struct(*self._order)).over(self._window))
+        return within.select(*self.rows.columns, F.coalesce(name, across).alias(name))
 
 
 def _count_up_to(ascending: Column, length: int, key: Column) -> Column:

@@ -18,7 +18,6 @@ from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import number_rows
 
 OPEN_END = date(9999, 12, 31)
-VALIDITY = ("effective_start", "effective_end", "is_current")
 HASH = "source_row_hash"
 
 
@@ -90,6 +89,11 @@ def opened_versions(
     )
 
 
+def versions(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history that the extracts make from nothing, lazily and without surrogate keys."""
+    return opened_versions(observations(extracts, spec), spec)
+
+
 def apply_extracts(
     history: DataFrame | None,
     extracts: DataFrame,
@@ -119,5 +123,20 @@ def apply_extracts(
     return kept.drop("_replaced_on").unionByName(inserted)
 
 
+def attribute_changes(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One row per version and ``attribute`` whose ``new_value``, as text, isn't the ``old_value`` before it."""
+    texts = F.expr(f"array({', '.join(f'string({name})' for name in spec.attributes)})")
+    before = F.lag(texts).over(Window.partitionBy(spec.business_key).orderBy("effective_start", "effective_end"))
+    both = history.select(
+        F.col(spec.business_key).alias("business_key"),
+        F.col("effective_start").alias("changed_on"),
+        F.lit(list(spec.attributes)).alias("attribute"),
+        before.alias("old_value"),
+        texts.alias("new_value"),
+    )
+    compared = both.select("business_key", "changed_on", F.inline(F.arrays_zip("attribute", "old_value", "new_value")))
+    return compared.where("NOT old_value <=> new_value")
+
+
 def _by_extract(spec: HistorySpec) -> WindowSpec:
     return Window.partitionBy(spec.business_key).orderBy("extract_date")

@@ -6,7 +6,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.analytics import estimates, organisations, payables, spend
+from spendloom.analytics import controls, estimates, organisations, payables, spend
 from spendloom.forecast import disputes, lead_time
 from spendloom.functions.dates import instant
 from spendloom.operators import scd2
@@ -15,7 +15,7 @@ from spendloom.plans.workspace import HALF_YEAR_CLOSE, scratch_warehouse, viewed
 from spendloom.quality.profile import profile_columns
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import stage
-from spendloom.warehouse.dimensions import VENDOR
+from spendloom.warehouse.dimensions import DIMENSIONS, VENDOR
 from spendloom.warehouse.facts import FACTS, INVOICE, PURCHASE_ORDER, RECEIPT, REQUISITION
 
 
@@ -39,6 +39,26 @@ def payables_aging(spark: SparkSession, source_dir: str, close: datetime = HALF_
     return payables.aging(Sources.from_folder(spark, source_dir), close)
 
 
+def overdue_order_lines(spark: SparkSession, source_dir: str, close: datetime = HALF_YEAR_CLOSE) -> DataFrame:
+    """The order lines that were overdue at a past close, with what was still to be delivered."""
+    return payables.overdue_order_lines(Sources.from_folder(spark, source_dir), close)
+
+
+def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which attribute of a vendor, product or employee changed when, and from what to what."""
+    sources = Sources.from_folder(spark, source_dir)
+    logs = {
+        dimension.name: controls.change_log(scd2.versions(sources.raw(dimension.master), dimension), dimension)
+        for dimension in DIMENSIONS
+    }
+    return union_labelled(logs, "dimension")
+
+
+def duty_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees who approved their own requisitions or orders, or received what they had ordered."""
+    return controls.duty_conflicts(Sources.from_folder(spark, source_dir))
+
+
 def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vendor's spend, savings, punctuality and billing."""
     return spend.vendor_scorecard(viewed_star(spark, source_dir, [PURCHASE_ORDER, RECEIPT, INVOICE]))
@@ -52,8 +72,12 @@ def spend_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_by_vendor_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders totalled under the vendor's name, terms and status on the day of the order."""
     sources = Sources.from_folder(spark, source_dir)
-    history = scd2.opened_versions(scd2.observations(sources.raw(VENDOR.master), VENDOR), VENDOR)
-    return spend.spend_by_vendor_version(sources, history)
+    return spend.spend_by_vendor_version(sources, scd2.versions(sources.raw(VENDOR.master), VENDOR))
+
+
+def vendor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's vendors in ABC classes, by their share of the value ordered."""
+    return spend.vendor_concentration(Sources.from_folder(spark, source_dir))
 
 
 def requisition_funnel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,6 +59,57 @@ PAYABLES_AGING = with_tables(
     WHERE invoice_status IN ('Pending', 'Approved', 'Disputed') GROUP BY ALL""",
 )
 
+OVERDUE_ORDER_LINES = with_tables(
+    source_tables("purchase_orders", "goods_receipts", "goods_receipt_lines", cutoff="2025-07-01"),
+    """SELECT po_line_id, po_id, vendor_id, (DATE '2025-07-01' - expected_delivery)::INT AS days_overdue,
+        quantity - arrived AS open_quantity, round(open_quantity * agreed_unit_price, 2)::DECIMAL(38,2) AS open_amount
+    FROM purchase_order_lines line JOIN latest_purchase_orders USING (po_id),
+    LATERAL (SELECT coalesce(sum(scan.quantity_received), 0) AS arrived
+             FROM latest_goods_receipt_lines scan JOIN seen_goods_receipts USING (gr_id)
+             WHERE gr_status = 'Posted' AND scan.po_line_id = line.po_line_id)
+    WHERE po_status NOT IN ('Cancelled', 'Closed') AND days_overdue > 0 AND quantity > arrived""",
+)
+
+DIMENSION_CHANGE_LOG = with_tables(
+    history_tables("vendor", "product", "employee"),
+    " UNION ALL ".join(
+        f"""SELECT 'dim_{kind}' AS dimension, business_key, changed_on::DATE AS changed_on, attribute,
+            if(is_personal, regexp_replace(was, '[^ @.-]', '*', 'g'), was) AS old_value,
+            if(is_personal, regexp_replace(now, '[^ @.-]', '*', 'g'), now) AS new_value
+        FROM (SELECT {kind}_bk AS business_key, effective_start AS changed_on, attribute, now,
+                  lag(now) OVER versions AS was,
+                  attribute IN ('contact_name', 'tax_id', 'full_name', 'email') AS is_personal
+              FROM (SELECT COLUMNS(* EXCLUDE ({kind}_sk, effective_end, is_current, source_row_hash))::VARCHAR
+                    FROM dim_{kind})
+              UNPIVOT INCLUDE NULLS (now FOR attribute IN (COLUMNS(* EXCLUDE ({kind}_bk, effective_start))))
+              WINDOW versions AS (PARTITION BY {kind}_bk, attribute ORDER BY effective_start)
+              QUALIFY row_number() OVER versions > 1 AND now IS DISTINCT FROM was)"""
+        for kind in ("vendor", "product", "employee")
+    ),
+)
+
+DUTY_CONFLICTS = with_tables(
+    source_tables("requisitions", "purchase_orders"),
+    """SELECT 'approved_own_requisition' AS conflict, requested_by_id AS employee_id, count(*) AS document_count,
+        sum(total_amount) AS total_amount
+    FROM latest_requisitions WHERE requested_by_id = approved_by_id GROUP BY ALL
+    UNION ALL SELECT 'approved_own_order', ordered_by_id, count(*), sum(total_amount)
+    FROM latest_purchase_orders WHERE ordered_by_id = approved_by_id GROUP BY ALL
+    UNION ALL SELECT 'received_own_order', ordered_by_id, count(*), sum(total_amount) FROM latest_purchase_orders
+    WHERE (po_id, ordered_by_id) IN (SELECT (po_id, received_by_id) FROM goods_receipts WHERE gr_status = 'Posted')
+    GROUP BY ALL""",
+)
+
+VENDOR_CONCENTRATION = with_tables(
+    source_tables("purchase_orders"),
+    """SELECT * EXCLUDE (total), CASE WHEN 5 * (cumulative_amount - amount) < 4 * total THEN 'A'
+        WHEN 20 * (cumulative_amount - amount) < 19 * total THEN 'B' ELSE 'C' END AS abc_class
+    FROM (SELECT *, sum(amount) OVER (PARTITION BY order_year ORDER BY amount DESC, vendor_id) AS cumulative_amount,
+              sum(amount) OVER (PARTITION BY order_year) AS total
+          FROM (SELECT year(po_date)::INT AS order_year, vendor_id, sum(total_amount) AS amount
+                FROM latest_purchase_orders WHERE po_status <> 'Cancelled' GROUP BY ALL))""",
+)
+
 VENDOR_SCORECARD = with_tables(
     star_tables(),
     """SELECT vendor_bk, vendor_name, count(po_line_id) AS order_lines,

@@ -141,7 +141,7 @@ class TableStore:
         if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
             raise ValueError(f"can't merge {rows.schema.simpleString()} into {schema.simpleString()}")
         width = head.ids_per_slice if head else self.ids_per_slice
-        folders, written = self._write_slices(table, rows, key[0], width)
+        folders, written = self._write_slices(table, rows, key, width)
         replaced = 0
         if head:
             keys = (self._scan(folders, schema) if replacing is None else replacing).select(*key)
@@ -149,7 +149,7 @@ class TableStore:
             folders += sorted(set(head.folders) - set(touched))
             if touched:
                 before = self._scan(touched, schema)
-                kept_folders, kept = self._write_slices(table, lookup(before, keys, key, "anti"), key[0], width)
+                kept_folders, kept = self._write_slices(table, lookup(before, keys, key, "anti"), key, width)
                 folders += kept_folders
                 replaced = (head.row_count if touched == head.folders else before.count()) - kept
         return self._publish(table, head, schema, folders, written, replaced, notes or {})
@@ -176,14 +176,14 @@ class TableStore:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)
 
-    def _write_slices(self, table: str, rows: DataFrame, id_column: str, width: int) -> tuple[list[str], int]:
-        folder = _new_folder(table)
+    def _write_slices(self, table: str, rows: DataFrame, key: Sequence[str], width: int) -> tuple[list[str], int]:
+        folder, id_column = _new_folder(table), key[0]
         path = f"{self.root}/{folder}"
         if not isinstance(rows.schema[id_column].dataType, IntegralType):
             return [folder], files.write_parquet(rows, path)[0]
-        lane = F.pmod(F.xxhash64(id_column), F.lit(LANES_PER_SLICE))
+        lane = F.pmod(F.xxhash64(*key), F.lit(LANES_PER_SLICE))
         placed = rows.withColumns({_SLICE: _slice_of_id(id_column, width), "_lane": lane})
-        sliced = placed.hint("rebalance", _SLICE, "_lane").drop("_lane")
+        sliced = placed.repartition(_SLICE, "_lane").drop("_lane")
         count, _ = files.write_parquet(sliced, path, partition_by=_SLICE)
         names = files.list_names(self.spark, path)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_SLICE}=")], count
