@@ -1,4 +1,4 @@
-"""Each point's nearest site on the globe, found exactly and without pairing all points with all sites."""
+"""Each point's nearest site on the globe, found exactly and without a cross join."""
 
 import json
 from itertools import product

@@ -51,47 +51,53 @@ def observations(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
 def mark_changes(observed: DataFrame, spec: HistorySpec, history: DataFrame | None = None) -> DataFrame:
     """Add ``is_new``, for a key without a current version, and ``opens_version``.
 
-    A current version in ``history`` without a hash can't be compared, and is therefore never replaced.
+    ``history`` has at most one current version per key. If that has no hash it can't be compared, and is
+    therefore never replaced.
     """
-    previous = F.lag(HASH).over(_by_extract(spec))
-    comparable = F.lit(True)
+    previous, comparable = F.lag(HASH).over(_by_extract(spec)), "true"
+    compared = observed
     if history is not None:
-        current = history.where("is_current").groupBy(spec.business_key)
-        stored = current.agg(F.max_by(HASH, spec.surrogate_key).alias("_hash"), F.lit(True).alias("_stored"))
-        observed = observed.join(stored, spec.business_key, "left")
-        previous = F.coalesce(previous, "_hash")
-        comparable = F.expr("_stored IS NULL OR _hash IS NOT NULL")
-    flags = {
-        "is_new": comparable & F.isnull("_previous"),
-        "opens_version": comparable & ~F.col(HASH).eqNullSafe(F.col("_previous")),
-    }
-    return observed.withColumn("_previous", previous).withColumns(flags).drop("_previous", "_hash", "_stored")
+        current = history.where("is_current").selectExpr(spec.business_key, f"{HASH} AS _hash", "true AS _stored")
+        compared = observed.join(current, spec.business_key, "left")
+        previous, comparable = F.coalesce(previous, "_hash"), "(_stored IS NULL OR _hash IS NOT NULL)"
+    return compared.withColumn("_previous", previous).selectExpr(
+        *observed.columns,
+        f"{comparable} AND _previous IS NULL AS is_new",
+        f"{comparable} AND NOT {HASH} <=> _previous AS opens_version",
+    )
 
 
 def opened_versions(
     observed: DataFrame, spec: HistorySpec, history: DataFrame | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """The versions that the observations add to ``history``, still without surrogate keys.
+    """The versions that the observations add to ``history``, with their ``extract_date`` but no keys yet.
 
     A version starts on its extract's date, or on ``run_date`` if one is given, and ends the day before
     the next one starts. Of two versions with one start, the first therefore ends before it starts.
+    ``is_first`` marks the earliest that a business key gains.
     """
-    start = F.col("extract_date") if run_date is None else F.lit(run_date)
+    start, by_extract = F.col("extract_date") if run_date is None else F.lit(run_date), _by_extract(spec)
+    dates = {
+        "effective_start": start,
+        "_next": F.lead(start).over(by_extract),
+        "_before": F.lag(start).over(by_extract),
+    }
     changes = mark_changes(observed, spec, history).where("opens_version")
-    return changes.withColumn("_next", F.lead(start).over(_by_extract(spec))).select(
+    return changes.withColumns(dates).selectExpr(
         spec.business_key,
         *spec.attributes,
-        start.alias("effective_start"),
-        F.expr(f"coalesce(date_sub(_next, 1), DATE '{OPEN_END}') AS effective_end"),
-        F.expr("_next IS NULL AS is_current"),
+        "effective_start",
+        f"coalesce(date_sub(_next, 1), DATE '{OPEN_END}') AS effective_end",
+        "_next IS NULL AS is_current",
         HASH,
         "extract_date",
+        "_before IS NULL AS is_first",
     )
 
 
-def versions(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The history that the extracts make from nothing, lazily and without surrogate keys."""
-    return opened_versions(observations(extracts, spec), spec)
+def versions(observed: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history that the observations make from nothing, lazily and without surrogate keys."""
+    return opened_versions(observed, spec).drop("extract_date", "is_first")
 
 
 def apply_extracts(
@@ -110,12 +116,12 @@ def apply_extracts(
     """
     opened = opened_versions(observations(extracts, spec), spec, history, run_date)
     numbered = number_rows(opened, ["extract_date", spec.business_key], spec.surrogate_key, first_key)
-    inserted = numbered.drop("extract_date").withColumns(dict(on_insert or {}))
+    inserted = numbered.drop("extract_date", "is_first").withColumns(dict(on_insert or {}))
     if history is None:
         return inserted
 
-    successors = numbered.groupBy(spec.business_key).agg(F.min("effective_start").alias("_replaced_on"))
-    expires = F.col("is_current") & F.col("_replaced_on").isNotNull()
+    successors = numbered.where("is_first").selectExpr(spec.business_key, "effective_start AS _replaced_on")
+    expires = F.expr("is_current AND _replaced_on IS NOT NULL")
     ended = {"effective_end": F.date_sub("_replaced_on", 1), "is_current": F.lit(False), **(on_expire or {})}
     kept = lookup(history, successors, spec.business_key).withColumns(
         {name: F.when(expires, value).otherwise(F.col(name)) for name, value in ended.items()}

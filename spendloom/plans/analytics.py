@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from spendloom.analytics import controls, estimates, organisations, payables, spend
 from spendloom.forecast import disputes, lead_time
 from spendloom.functions.dates import instant
-from spendloom.operators import scd2
 from spendloom.operators.union import union_labelled
 from spendloom.plans.workspace import HALF_YEAR_CLOSE, scratch_warehouse, viewed_star
 from spendloom.quality.profile import profile_columns
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import stage
-from spendloom.warehouse.dimensions import DIMENSIONS, VENDOR
+from spendloom.warehouse.dimensions import DIMENSIONS, VENDOR, history_view
 from spendloom.warehouse.facts import FACTS, INVOICE, PURCHASE_ORDER, RECEIPT, REQUISITION
 
 
@@ -47,10 +46,7 @@ def overdue_order_lines(spark: SparkSession, source_dir: str, close: datetime =
 def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which attribute of a vendor, product or employee changed when, and from what to what."""
     sources = Sources.from_folder(spark, source_dir)
-    logs = {
-        dimension.name: controls.change_log(scd2.versions(sources.raw(dimension.master), dimension), dimension)
-        for dimension in DIMENSIONS
-    }
+    logs = {each.name: controls.change_log(history_view(sources, each), each) for each in DIMENSIONS}
     return union_labelled(logs, "dimension")
 
 
@@ -72,7 +68,7 @@ def spend_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_by_vendor_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders totalled under the vendor's name, terms and status on the day of the order."""
     sources = Sources.from_folder(spark, source_dir)
-    return spend.spend_by_vendor_version(sources, scd2.versions(sources.raw(VENDOR.master), VENDOR))
+    return spend.spend_by_vendor_version(sources, history_view(sources, VENDOR))
 
 
 def vendor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:

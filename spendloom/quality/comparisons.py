@@ -54,7 +54,8 @@ def cardinality_equality(a: DataFrame, b: DataFrame, column: str, column_b: str
 def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Every group with ``count_a``, ``count_b``, their ``diff_count`` and whether it ``failed``.
 
-    A side without rows has a null count, and such a group passes.
+    A side without rows has a null count, and such a group passes. The check's failure value, as given by
+    :func:`spendloom.quality.suite.failure_value`, is the sum of ``diff_count``.
     """
     counts = _counts_by_side(a.select(*group_by), b.select(*group_by))
     return counts.selectExpr(
@@ -65,7 +66,8 @@ def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) ->
 def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Every group with ``count_a``, ``count_b`` and ``row_count_delta``, which is 0 where it passes.
 
-    The delta is the surplus of ``a``, or 1 for equal counts. A group on one side only passes.
+    The delta is the surplus of ``a``, or 1 for equal counts. A group on one side only passes. The check's
+    failure value is the sum of the deltas.
     """
     counts = _counts_by_side(a.select(*group_by), b.select(*group_by))
     return counts.selectExpr("*", "if(count_a >= count_b, greatest(count_a - count_b, 1), 0) AS row_count_delta")

@@ -32,9 +32,13 @@ def verify_sources(spark: SparkSession, folder: str, tables: Iterable[str]) -> N
 
 
 class Sources:
-    """The source tables, supplied by a function from table name to rows."""
+    """The source tables, supplied by a function from table name to rows.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``reduced`` names the tables that are known to have one row per id already.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], reduced: Iterable[str] = ()):
+        self._reduced = frozenset(reduced)
         # Each table is opened once, so all steps of a job see the same files.
         self._read, self._opening = cache(read), Lock()
 
@@ -52,9 +56,11 @@ class Sources:
     def latest(self, table: str) -> DataFrame:
         """One row per id: its newest state."""
         source, rows = SOURCES[table], self.raw(table)
+        if table in self._reduced or not source.resent:
+            return rows
         if source.version:
             return latest_rows(rows, [source.id_column], source.version)
-        return rows.dropDuplicates([source.id_column]) if source.resent else rows
+        return rows.dropDuplicates([source.id_column])
 
     def earliest(self, table: str) -> DataFrame:
         """One row per id of a table with states: the record as it was first captured."""
@@ -85,8 +91,9 @@ class Sources:
                 return rows
             return rows.where(F.col(arrival) <= instant(cutoff).cast(rows.schema[arrival].dataType))
 
-        return Sources(read)
+        return Sources(read, self._reduced)
 
-    def with_table(self, table: str, rows: DataFrame) -> "Sources":
+    def with_table(self, table: str, rows: DataFrame, reduced: bool = False) -> "Sources":
         """The same sources with other rows for one table."""
-        return Sources(lambda name: rows if name == table else self.raw(name))
+        now_reduced = self._reduced | {table} if reduced else self._reduced - {table}
+        return Sources(lambda name: rows if name == table else self.raw(name), now_reduced)

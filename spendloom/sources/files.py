@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def unique_name() -> str:
@@ -68,10 +69,11 @@ def write_parquet(
     return values.pop("_rows"), values
 
 
-def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few records as a constant in the plan, which needs no Python workers to be read."""
     records = list(records)
-    parsed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{schema}>>")
+    list_type = f"array<struct<{schema}>>" if isinstance(schema, str) else ArrayType(schema)
+    parsed = F.from_json(F.lit(json.dumps(records, default=str)), list_type)
     rows = spark.range(0, 1, 1, 1).select(F.inline(parsed))
     return rows if records else rows.limit(0)
 

@@ -29,7 +29,7 @@ IDS_PER_SLICE = 100_000_000
 MAX_SLICES = 16_384
 
 # A slice's rows are brought together for writing, but in this many lanes, so that no slice is one task.
-LANES_PER_SLICE = 64
+LANES_PER_SLICE = 256
 
 _SLICE = "_slice"
 
@@ -84,7 +84,7 @@ class TableStore:
         if head is None:
             if schema is None:
                 raise MissingTableError(f"no table {table!r} in {self.root}")
-            return files.literal_table(self.spark, [], schema)
+            return self._scan([], schema)
         folders = head.folders if near is None else self._folders_near(head, near)
         return self._scan(folders, schema or StructType.fromJson(head.schema))
 
@@ -173,8 +173,9 @@ class TableStore:
         ]
 
     def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return files.literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _write_slices(self, table: str, rows: DataFrame, key: Sequence[str], width: int) -> tuple[list[str], int]:
         folder, id_column = _new_folder(table), key[0]

@@ -24,7 +24,10 @@ INVOICE_STATES = "invoice_states"
 def follow_invoices(
     warehouse: Warehouse, invoices: DataFrame, sources: Sources, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the invoice fact current from a stream of invoice states; all other tables are static."""
+    """Keep the invoice fact current from a stream of invoice states; all other tables are static.
+
+    The stream must be the only writer of the fact, since it goes by the states that it has seen itself.
+    """
     keys = KeyResolver(warehouse, sources, INVOICE.lookup_tables)
 
     def apply_batch(batch: DataFrame) -> None:
@@ -47,8 +50,10 @@ def merge_invoice_states(
         newer = newer.join(known, "invoice_id", "left").where("known_at IS NULL OR updated_at > known_at")
     newer = stage(newer.drop("known_at")).rows
 
-    is_first = warehouse.head(INVOICE.name) is None
-    due = sources.with_table(INVOICE.documents, newer) if is_first else INVOICE.affected_by(sources, newer)
+    if warehouse.head(INVOICE.name):
+        due = INVOICE.affected_by(sources, newer)
+    else:
+        due = sources.with_table(INVOICE.documents, newer, reduced=True)
     rows = stamped(fact_view(warehouse, INVOICE, due, keys), run)
     their_lines = lookup(due.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
     warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines.select(INVOICE.line_id).distinct())
@@ -78,5 +83,5 @@ def merge_master_rows(store: TableStore, table: str, batch: DataFrame, spec: scd
         earlier = store.read(observed_table).join(observed.select(key), key, "semi")
         observed = latest_rows(earlier.unionByName(observed), [key, "extract_date"], spec.source_id)
     observed = stage(observed).rows
-    store.merge(table, scd2.opened_versions(observed, spec).drop("extract_date"), [key])
+    store.merge(table, scd2.versions(observed, spec), [key])
     store.merge(observed_table, observed, [key])

@@ -12,6 +12,7 @@ from spendloom.functions.hashing import redact
 from spendloom.operators import scd2
 from spendloom.operators.columns import mask_columns
 from spendloom.operators.union import union_labelled
+from spendloom.quality.checks import unique
 from spendloom.session import start
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import temporary_stages
@@ -129,8 +130,12 @@ def adopt_dimension(
 ) -> LoadReport:
     """Take over a history that was kept elsewhere and reflects the extracts up to ``loaded_through``.
 
-    Its keys may have gaps and its hashes may be missing. Load stamps that it lacks are filled in.
+    Its keys may have gaps and its hashes may be missing. Load stamps that it lacks are filled in. A history
+    with two current versions of one business key is refused, since it would double fact rows.
     """
+    doubled = unique(history.where("is_current"), dimension.business_key).first()
+    if doubled:
+        raise ValueError(f"{dimension.name} has {doubled.row_count} current versions of {doubled[0]!r}")
     missing = {name: stamp for name, stamp in _stamps(run).items() if name not in history.columns}
     declared = warehouse.table(dimension.name).schema
     rows = history.withColumns(missing).select(*(F.col(field.name).cast(field.dataType) for field in declared))
@@ -164,14 +169,15 @@ def publish_masked(warehouse: Warehouse, dimension: Dimension, mask: Callable[[C
     return name
 
 
+def history_view(sources: Sources, dimension: Dimension) -> DataFrame:
+    """The dimension's versions straight from its master, for analyses that need no surrogate keys."""
+    return scd2.versions(_observations(sources, dimension), dimension)
+
+
 def extract_counts(sources: Sources, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
     """Per ``dimension`` and ``extract_date``, what that extract does to a history that started empty."""
-    marked = {
-        dimension.name: scd2.mark_changes(
-            scd2.observations(sources.raw(dimension.master), dimension), dimension
-        ).select("extract_date", "is_new", "opens_version")
-        for dimension in dimensions
-    }
+    flags = ("extract_date", "is_new", "opens_version")
+    marked = {each.name: scd2.mark_changes(_observations(sources, each), each).select(*flags) for each in dimensions}
     counts = (
         union_labelled(marked, "dimension")
         .groupBy("dimension", "extract_date")
@@ -194,6 +200,10 @@ def extract_counts(sources: Sources, dimensions: Iterable[Dimension] = DIMENSION
     )
 
 
+def _observations(sources: Sources, dimension: Dimension) -> DataFrame:
+    return scd2.observations(sources.raw(dimension.master), dimension)
+
+
 def _stamps(run: Run) -> dict[str, Column]:
     now = instant(run.time)
     return {"dw_insert_date": now, "dw_update_date": now, "run_id": F.lit(run.run_id)}

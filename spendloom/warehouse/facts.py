@@ -201,7 +201,7 @@ class Fact:
         return sorted(set(self.foreign_keys.values()) - {"dim_date"})
 
     def affected_by(self, sources: Sources, changed: DataFrame) -> Sources:
-        """The sources from which to rebuild the lines that ``changed`` rows of ``documents`` outdate.
+        """The sources from which to rebuild the lines that the ``changed`` documents, one row each, outdate.
 
         Related tables are narrowed as well, so that a small change shuffles little.
         """
@@ -212,7 +212,7 @@ class Fact:
         return sources
 
     def _due(self, sources: Sources, changed: DataFrame) -> Sources:
-        return sources.with_table(self.documents, changed)
+        return sources.with_table(self.documents, changed, reduced=True)
 
 
 class _RunningFact(Fact):

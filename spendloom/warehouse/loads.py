@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.common import any_of
 from spendloom.functions.dates import instant
 from spendloom.sources.extracts import Sources
-from spendloom.sources.scratch import temporary_stages
+from spendloom.sources.scratch import stage, temporary_stages
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import UNKNOWN_MEMBER, KeyResolver
 from spendloom.warehouse.tables import LoadReport, Run, Warehouse, report_load
@@ -60,7 +60,8 @@ def merge_fact(
     if head and newest is None:
         return report_load(fact.name, warehouse.annotate(fact.name, notes))
     if watermark is not None:
-        sources = fact.affected_by(sources, sources.arrived_after(fact.documents, watermark))
+        arrived = sources.with_table(fact.documents, sources.arrived_after(fact.documents, watermark))
+        sources = fact.affected_by(sources, stage(arrived.latest(fact.documents).drop("notes")).rows)
     rows = stamped(fact_view(warehouse, fact, sources, keys), run)
     return report_load(fact.name, warehouse.merge(fact.name, rows, [fact.line_id], notes))
 

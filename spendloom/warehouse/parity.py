@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.compare import diff_by_key
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import stage, temporary_stages
 from spendloom.sources.store import Version
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import KeyResolver
@@ -20,6 +21,7 @@ from spendloom.warehouse.tables import LOAD_STAMPS, Run, Warehouse
 BY_ORDER_DATE = "fact_purchase_order_by_order_date"
 
 
+@temporary_stages()
 def merge_by_order_date(
     warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
 ) -> Version:
@@ -27,11 +29,12 @@ def merge_by_order_date(
     previous_run_day = warehouse.notes(BY_ORDER_DATE).get("run_day")
     if previous_run_day:
         orders = sources.latest("purchase_orders").where(F.col("po_date") > date.fromisoformat(previous_run_day))
-        sources = fact.affected_by(sources, orders)
+        sources = fact.affected_by(sources, stage(orders.drop("notes")).rows)
     rows = stamped(fact_view(warehouse, fact, sources, keys), run)
     return warehouse.merge(BY_ORDER_DATE, rows, [fact.line_id], {"run_day": run.time.date().isoformat()})
 
 
+@temporary_stages()
 def compare_with_reload(warehouse: Warehouse, table: str, fact: Fact, sources: Sources) -> DataFrame:
     """The rows in which a stored ``table`` differs from a fresh build of ``fact``, load stamps aside.
 

@@ -106,6 +106,22 @@ def test_an_inherited_history_takes_a_backlog_on_one_day(spark, warehouse):
     ]
 
 
+def test_an_inherited_history_with_two_current_versions_is_refused(spark, warehouse):
+    load(warehouse, [{}, {"extract_date": JULY, "city": "Southby"}])
+    inherited = warehouse.table("dim_vendor").withColumn("is_current", F.lit(True))
+    with pytest.raises(ValueError, match="2 current versions of 'V1'"):
+        catch_up(warehouse, VENDOR, inherited, JULY, sources_with(spark), JULY)
+
+
+def test_a_key_whose_versions_have_all_expired_gets_a_new_one(spark, warehouse):
+    load(warehouse, [{}])
+    ended = {"is_current": F.lit(False), "effective_end": F.lit(JANUARY)}
+    inherited = warehouse.table("dim_vendor").withColumns(ended)
+    unchanged = sources_with(spark, vendor_master=[{"extract_date": JULY}])
+    history = catch_up(warehouse, VENDOR, inherited, JANUARY, unchanged, JULY)
+    assert rows_of(history, *VALIDITY) == [(JANUARY, JANUARY, False), (JULY, OPEN_END, True)]
+
+
 def test_masking_changes_only_the_flagged_columns(warehouse):
     load(warehouse, [{}])
     masked, plain = warehouse.read(publish_masked(warehouse, VENDOR)), warehouse.table("dim_vendor")
