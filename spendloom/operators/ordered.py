@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from spendloom.functions.common import ColumnOrName, all_of
 from spendloom.operators.columns import quoted
+from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import stage
 
 SEGMENTS_PER_SHUFFLE_PARTITION = 8
@@ -74,7 +75,7 @@ class OrderedGroups:
         hashes = ", ".join(f"{value}L" for value in set(chosen.values()))
         is_cut = F.expr(f"{group_hash} IN ({hashes})" if chosen else "false")
         position = _count_up_to(self._cuts, len(chosen), F.struct(*key_columns))
-        segment = F.when(is_cut, position).otherwise(_UNCUT)
+        segment = F.coalesce(F.when(is_cut, position), F.lit(_UNCUT))
         self._segmented = self.rows.withColumns({"_is_cut": is_cut, "_segment": segment})
 
     def running_total(self, groups: DataFrame, value: str, name: str) -> DataFrame:
@@ -120,8 +121,7 @@ def _choose_cuts(rows: DataFrame, row_count: int, group_hash: str, columns: Sequ
 
     Whatever the size of the table, at most ``2 * SAMPLES_PER_SEGMENT * MAX_SEGMENTS`` keys are fetched.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = shuffle_partitions * SEGMENTS_PER_SHUFFLE_PARTITION
+    wanted = shuffle_partitions(rows.sparkSession) * SEGMENTS_PER_SHUFFLE_PARTITION
     segment_count = min(wanted, MAX_SEGMENTS, row_count // MIN_SEGMENT_ROWS)
     if segment_count < 2:
         return {}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.common import ColumnOrName, as_column
 from spendloom.functions.text import slugify_name
 from spendloom.operators.columns import pick_columns, quoted
+from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import stage
 
 MAX_PIVOT_COLUMNS = 10_000
@@ -85,6 +86,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """
     starts = F.expr(f"sequence(0, {times} - 1, {COPIES_PER_BLOCK})")
     blocks = rows.where(f"{times} > 0").withColumn("_start", F.explode(starts))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most, total = rows.agg(F.max(times), F.sum(times)).first()
+    if most and most > COPIES_PER_BLOCK:
+        blocks = blocks.repartition(min(total // COPIES_PER_BLOCK + 1, shuffle_partitions(rows.sparkSession)))
     copies = F.expr(f"sequence(1, least({times} - _start, {COPIES_PER_BLOCK}))")
-    return blocks.repartition(partitions).withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
+    return blocks.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")

@@ -46,16 +46,11 @@ def sequential_values(
         in_step = following.eqNullSafe(F.try_add(value.cast("bigint") if integral else value, F.lit(step)))
 
     counted = rows.where(F.isnotnull(column)).groupBy(*group_by, F.col(column).alias("_value")).count()
-
-    def failure(current: Column, times: Column) -> Column:
-        return F.struct(current.alias("current_value"), value.alias("previous_value"), times.alias("_times"))
-
-    failures = F.array(
-        failure(following, (following.isNotNull() & ~in_step).cast("bigint")),
-        failure(value, F.col("count") - 1),
-    )
-    neighbours = OrderedGroups(counted, group_by, ["_value"]).with_next("_following")
-    return repeat_rows(neighbours.select(*group_by, F.inline(failures)), "_times")
+    values = OrderedGroups(counted, group_by, ["_value"])
+    jumps = values.with_next("_following").where(following.isNotNull() & ~in_step)
+    copies = repeat_rows(values.rows.withColumn("count", F.col("count") - 1), "count")
+    failures = jumps.select(*group_by, following, value).union(copies.select(*group_by, value, value))
+    return failures.toDF(*group_by, "current_value", "previous_value")
 
 
 def exclusive_ranges(

@@ -1,5 +1,6 @@
 """Spark settings that the jobs are designed for, and running independent jobs side by side."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
@@ -25,12 +26,25 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
 }
 
+# Beyond this many shuffle partitions Spark tracks only the average size of shuffle blocks, which hides hot
+# keys from the settings above. The setting that keeps outliers exact can only be made at start-up.
+EXACTLY_TRACKED_PARTITIONS = 2_000
+SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in those of ``ADAPTIVE_SETTINGS`` for which the session has no value of its own."""
     for name, value in ADAPTIVE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if shuffle_partitions(spark) > EXACTLY_TRACKED_PARTITIONS and spark.conf.get(SKEWED_BLOCK_FACTOR, None) is None:
+        warnings.warn(f"joins on hot keys won't be split unless the session starts with {SKEWED_BLOCK_FACTOR}=5")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +55,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(SKEWED_BLOCK_FACTOR, "5")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
