@@ -14,12 +14,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
-# Joins are planned from measured shuffle sizes: a small side is broadcast, a side whose partitions
-# all fit in memory is hashed, and a partition swollen by a hot key is split over several tasks.
-# Such a partition is cut to the size of the ordinary ones, but never below the two byte limits. These are
-# low because fact rows compress to about 15 bytes: 4 MB of them keep a task busy for seconds.
+# With these, a join partition swollen by a hot key is split over several tasks. It is cut to the size of
+# the ordinary partitions, but never below the two byte limits. Those are low because fact rows compress to
+# about 15 bytes, so that 4 MB of them keep a task busy for seconds.
 ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",

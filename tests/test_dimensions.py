@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +75,23 @@ def test_loading_extract_by_extract_equals_loading_the_backlog_at_once(spark, wa
     assert_matches_sql(warehouse.table("dim_vendor").drop(*LOAD_STAMPS), DIM_VENDOR_LOAD, awkward_dir)
 
 
+def test_a_backlog_gives_what_expiring_and_inserting_row_by_row_would(spark, warehouse, awkward_dir):
+    sources, tracked = Sources.from_folder(spark, awkward_dir), list(EMPLOYEE.attributes)
+    rows = sorted(sources.raw(EMPLOYEE.master).collect(), key=lambda row: row.employee_id)
+    states = {(row.extract_date, row.employee_code): [row[name] for name in tracked] for row in rows}
+    history, current = [], {}
+    for (day, code), values in sorted(states.items()):
+        if code in current and current[code][5:] != values:
+            current.pop(code)[3:5] = day - timedelta(days=1), False
+        if code not in current:
+            current[code] = [len(history) + 1, code, day, OPEN_END, True, *values]
+            history.append(current[code])
+
+    load_dimension(warehouse, EMPLOYEE, sources, Run())
+    stored = rows_of(warehouse.table(EMPLOYEE.name), "employee_sk", "employee_bk", *VALIDITY, *tracked)
+    assert stored == list(map(tuple, history))
+
+
 def test_a_stopped_load_shows_neither_expiry_nor_insert(warehouse, stop_before_publishing):
     load(warehouse, [{}])
     changed = [{"extract_date": JULY, "city": "Southby"}]
