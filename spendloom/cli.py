@@ -176,7 +176,10 @@ def build_parser() -> argparse.ArgumentParser:
     seed.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
     seed.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
     add(_Command.unused, warehouse)
-    add(_Command.query, sources, output).add_argument("name", choices=QUERIES, metavar="name")
+    query = add(_Command.query, sources, output)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

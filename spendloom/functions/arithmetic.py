@@ -37,8 +37,9 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def fitted(value: Column, precision: int, scale: int) -> Column:
     """A decimal rounded half away from zero to ``scale`` digits; null if it is then too big for the type."""
     # try_cast would do the same by catching an exception per row, which is ruinous when many overflow.
-    largest = "9" * (precision - scale) + "." + "9" * scale
-    return F.when(F.abs(value) < F.expr(f"{largest}5"), value.cast(f"decimal({precision},{scale})"))
+    # With two comparisons rather than abs(), Spark sees a common subexpression and computes it only once.
+    limit = F.expr("9" * (precision - scale) + "." + "9" * scale + "5")
+    return F.when((value > -limit) & (value < limit), value.cast(f"decimal({precision},{scale})"))
 
 
 def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:

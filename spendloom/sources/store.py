@@ -102,7 +102,7 @@ class TableStore:
         """
         head, folder, schema = self.head(table), _new_folder(table), rows.select(*columns).schema
         count, measured = files.write_parquet(rows, f"{self.root}/{folder}", metrics, columns=columns)
-        return self._publish_whole(table, head, schema, [folder], count, {**(notes or {}), **measured})
+        return self._publish(table, head, schema, [folder], {**(notes or {}), **measured}, count)
 
     def replace_routed(
         self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
@@ -120,7 +120,7 @@ class TableStore:
         for table, shown in columns.items():
             schema = StructType([rows.schema[name] for name in shown])
             folders = [f"{folder}/_table={table}"] if counts[table] else []
-            versions[table] = self._publish_whole(table, heads[table], schema, folders, counts[table], {})
+            versions[table] = self._publish(table, heads[table], schema, folders, {}, counts[table])
         return versions
 
     def merge(
@@ -152,14 +152,14 @@ class TableStore:
                 kept_folders, kept = self._write_slices(table, lookup(before, keys, key, "anti"), key, width)
                 folders += kept_folders
                 replaced = (head.row_count if touched == head.folders else before.count()) - kept
-        return self._publish(table, head, schema, folders, written, replaced, notes or {})
+        return self._publish(table, head, schema, folders, notes or {}, written, replaced)
 
     def annotate(self, table: str, notes: Mapping[str, Any]) -> Version:
         """Publish new notes for an existing table and leave its rows alone."""
         head = self.head(table)
         if head is None:
             raise MissingTableError(f"no table {table!r} in {self.root}")
-        return self._publish(table, head, StructType.fromJson(head.schema), head.folders, 0, 0, notes)
+        return self._publish(table, head, StructType.fromJson(head.schema), head.folders, notes, written=0, replaced=0)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current version reads, for a retention job to dispose of."""
@@ -197,16 +197,25 @@ class TableStore:
         wanted = {str(number) for (number,) in numbers.take(MAX_SLICES)}
         return [folder for folder, number in slices.items() if not number or number in wanted]
 
-    def _publish_whole(self, table, head, schema, folders, row_count, notes) -> Version:
-        return self._publish(table, head, schema, folders, row_count, head.row_count if head else 0, notes)
-
-    def _publish(self, table, head, schema, folders, written, replaced, notes) -> Version:
+    def _publish(
+        self,
+        table: str,
+        head: Version | None,
+        schema: StructType,
+        folders: Sequence[str],
+        notes: Mapping[str, Any],
+        written: int,
+        replaced: int | None = None,
+    ) -> Version:
+        """Publish the version after ``head``. Unless ``replaced`` says otherwise, no earlier row is left."""
+        before = head.row_count if head else 0
+        replaced = before if replaced is None else replaced
         version = Version(
             number=head.number + 1 if head else 1,
             schema=schema.jsonValue(),
             folders=list(folders),
             ids_per_slice=head.ids_per_slice if head else self.ids_per_slice,
-            row_count=(head.row_count if head else 0) + written - replaced,
+            row_count=before + written - replaced,
             written=written,
             replaced=replaced,
             notes=dict(notes),

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ class Calendar:
         if not 1 <= self.fiscal_start_month <= 12:
             raise ValueError(f"no month has the number {self.fiscal_start_month}")
 
+    def to_notes(self) -> dict[str, Any]:
+        """The calendar as plain values, to be kept with the date dimension."""
+        holidays = {day.isoformat(): name for day, name in self.holidays.items()}
+        span = [self.first_day.isoformat(), self.last_day.isoformat()]
+        return {"span": span, "fiscal_start_month": self.fiscal_start_month, "holidays": holidays}
+
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> "Calendar":
+        """The reverse of :meth:`to_notes`."""
+        holidays = {date.fromisoformat(day): name for day, name in notes["holidays"].items()}
+        return cls(*map(date.fromisoformat, notes["span"]), notes["fiscal_start_month"], holidays)
+
     def key(self, day: ColumnOrName) -> Column:
         """The day's key, yyyymmdd; ``UNKNOWN_DATE`` if it is null or outside the calendar.
 

@@ -33,9 +33,7 @@ from spendloom.warehouse.tables import SCHEMAS, LoadReport, Run, Warehouse, repo
 Loaded = TypeVar("Loaded")
 
 CONTROL_TABLE = "load_control"
-CONTROL_SCHEMA = (
-    "run_id string, table_name string, inserted bigint, updated bigint, row_count bigint, watermark string"
-)
+CONTROL_SCHEMA = "run_id string, table_name string, inserted bigint, updated bigint, row_count bigint, watermark string"
 WAREHOUSE_SOURCES = (*EXTRACTS, "dim_location")
 DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 
@@ -47,7 +45,7 @@ def full_load(
     warehouse_folder: str,
     run_time: datetime,
     run_id: str,
-    calendar: Calendar = Calendar(),
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Bring the dimensions up to date, reload the facts, offer the reports and run the data tests.
 
@@ -155,8 +153,12 @@ def _load_dimension_table(warehouse: Warehouse, table: str, sources: Sources, ru
     for dimension in DIMENSIONS:
         if dimension.name == table:
             return load_dimension(warehouse, dimension, sources, run)
-    rows = warehouse.calendar.days(warehouse.spark).hint("rebalance") if table == "dim_date" else sources.raw(table)
     notes = {"run_id": run.run_id, "watermark": None}
+    if table == "dim_date":
+        rows = warehouse.calendar.days(warehouse.spark).hint("rebalance")
+        notes["calendar"] = warehouse.calendar.to_notes()
+    else:
+        rows = sources.raw(table)
     if warehouse.head(table) and equality(rows, warehouse.table(table)).isEmpty():
         return report_load(table, warehouse.annotate(table, notes))
     return report_load(table, warehouse.replace(table, rows, notes))

@@ -68,13 +68,17 @@ def surrogate_key_of(dimension: str) -> str:
 
 
 class Warehouse(TableStore):
-    """A table store that holds the star schema, together with the calendar that its date keys follow."""
+    """A table store that holds the star schema, together with the calendar that its date keys follow.
+
+    Without a ``calendar``, that is the one from which the stored date dimension was made, or the default.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, calendar: Calendar = Calendar(), ids_per_slice: int = IDS_PER_SLICE
+        self, spark: SparkSession, root: str, calendar: Calendar | None = None, ids_per_slice: int = IDS_PER_SLICE
     ):
         super().__init__(spark, root, ids_per_slice)
-        self.calendar = calendar
+        stored = self.notes("dim_date").get("calendar")
+        self.calendar = calendar or (Calendar.from_notes(stored) if stored else Calendar())
 
     def table(self, name: str) -> DataFrame:
         """A dimension or fact, read with its declared schema; empty if it hasn't been loaded yet."""

@@ -17,6 +17,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

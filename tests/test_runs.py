@@ -1,10 +1,11 @@
 """Loads that follow one another: merges, repeats, stops and repairs."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from spendloom.warehouse.audit import audit_keys
+from spendloom.warehouse.calendar import Calendar
 from spendloom.warehouse.data_tests import RESULTS_TABLE
 from spendloom.warehouse.facts import INVOICE, PURCHASE_ORDER, RECEIPT
 from spendloom.warehouse.loads import merge_fact, reload_fact, repair_unknown_keys
@@ -87,6 +88,12 @@ def test_stopping_resuming_idling_and_refreshing(spark, warehouse, stop_before_p
     assert rows_of(warehouse.table(PURCHASE_ORDER.name), "vendor_sk", "run_id") == [(2, "refresh")]
 
 
+def test_later_runs_remember_the_calendar(spark, warehouse):
+    calendar = Calendar(date(2024, 1, 1), date(2024, 12, 31), 4, {date(2024, 5, 1): "May Day"})
+    load_star(Warehouse(spark, warehouse.root, calendar), sources_with(spark), Run(), dimensions=["dim_date"])
+    assert Warehouse(spark, warehouse.root).calendar == calendar
+
+
 def test_facts_are_not_written_if_a_dimension_fails(spark, warehouse, stop_before_publishing):
     stop_before_publishing("dim_vendor")
     with pytest.raises(InterruptedError):
