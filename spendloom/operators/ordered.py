@@ -23,7 +23,7 @@ from spendloom.sources.scratch import stage
 
 SEGMENTS_PER_SHUFFLE_PARTITION = 8
 MAX_SEGMENTS = 16_384
-MIN_SEGMENT_ROWS = 128
+MIN_SEGMENT_ROWS = 1_000
 SAMPLES_PER_SEGMENT = 16
 
 _UNCUT = -1

@@ -20,7 +20,9 @@ def _descriptions() -> Iterable[str]:
     for table in BUSINESS_KEYS:
         yield f"SELECT '{table}', count(*), count(*) FILTER (is_current), NULL, NULL FROM {table}"
     for fact in FACTS:
-        yield f"""SELECT '{fact.name}', count(*), NULL, count(*) FILTER (least({", ".join(fact.foreign_keys)}) <= 0),
+        dates = ", ".join(key for key, dimension in fact.foreign_keys.items() if dimension == "dim_date")
+        members = ", ".join(key for key, dimension in fact.foreign_keys.items() if dimension != "dim_date")
+        yield f"""SELECT '{fact.name}', count(*), NULL, count(*) FILTER (0 IN ({dates}) OR -1 IN ({members})),
             coalesce(sum({fact.control_measure}), 0)::DECIMAL(38,3) FROM {fact.name}"""
 
 

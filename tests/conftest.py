@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from spendloom.operators import ordered
 from spendloom.session import build_session
 from spendloom.sources import files
 from spendloom.warehouse.tables import Warehouse
@@ -24,6 +25,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_segments():
+    """Lets the large groups of even the small test tables be cut, as they would be in production."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SEGMENT_ROWS", 64)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
