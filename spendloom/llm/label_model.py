@@ -13,6 +13,7 @@ from spendloom.llm.learning import sigmoid
 
 MAX_ITERATIONS = 50
 PSEUDO_COUNT = 0.05
+MIN_ANCHORED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,15 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of ``votes``, with how often each was seen and its label, which is NaN if unknown.
 
-    The first guess is that any vote means 1, which also settles which of the two classes is which.
+    The first guess is that each vote halves the chance of a 0. Where labels cover less than ``MIN_ANCHORED_SHARE``,
+    that guess stands in for the rest of it. Unanchored, the model could explain any agreement by dependence alone.
     """
     known = ~np.isnan(labels)
-    belief = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
+    belief = guess = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
+    trust = np.where(known, 1, max(MIN_ANCHORED_SHARE - counts[known].sum() / max(counts.sum(), 1), 0))
     for _ in range(MAX_ITERATIONS):
         model = _best_model(votes, np.array([counts * (1 - belief), counts * belief]))
-        belief, before = np.where(known, labels, model.posterior(votes)), belief
+        belief, before = trust * guess + (1 - trust) * model.posterior(votes), belief
         if np.allclose(belief, before, atol=1e-4):
             break
     return model

@@ -6,6 +6,7 @@ digits, so that punctuation and letter case don't hide a term.
 
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -26,6 +27,14 @@ _WEIGHT = "decimal(5, 4)"
 _SEPARATOR = re.compile(r"[^\w ]")
 
 
+class Match(NamedTuple):
+    """A term's index, the number of characters before it, and the word at which it begins."""
+
+    term: int
+    place: int
+    word: str
+
+
 class TermFinder:
     """Finds any number of terms in one pass over a text."""
 
@@ -36,13 +45,13 @@ class TermFinder:
             self._automaton.add_word(needle, (index, len(needle)))
         self._automaton.make_automaton()
 
-    def find(self, words: list[str]) -> Iterator[tuple[int, int, str]]:
-        """For each match, the term's index, a number for the place, and the word at which it begins."""
+    def find(self, words: list[str]) -> Iterator[Match]:
+        """All matches, overlapping ones included."""
         if len(self._automaton):
             line = f" {' '.join(words)} "
             for end, (index, length) in self._automaton.iter(line):
                 start = end - length + 2
-                yield index, start, line[start : line.index(" ", start)]
+                yield Match(index, start, line[start : line.index(" ", start)])
 
 
 def plain_words(text: bytes) -> list[str]:

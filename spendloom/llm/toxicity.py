@@ -41,7 +41,7 @@ FAMILY_SHINGLE_WORDS = 5
 TERM_VARIANCE = 1.0
 SUMMARY_VARIANCE = 100.0
 
-_SUMMARY_FEATURES = ("bias", "any_flagged", "several_flagged", "flagged", "flagged_per_100_words")
+_SUMMARY_FEATURES = ("bias", "any_flagged", "several_flagged", "flagged", "flagged_per_1000_characters")
 _FEATURE = pa.struct({"index": pa.int32(), "value": pa.float32()})
 
 
@@ -146,8 +146,8 @@ def _posteriors(texts: pa.Array, voters: Voters, label_model: LabelModel) -> pa.
 
 def _features(found: Findings) -> list[tuple[int, float]]:
     """The non-zero features of a text, by index: those of ``_SUMMARY_FEATURES``, then one per term."""
-    flagged = found.n_flagged
-    summary = 1, flagged > 0, flagged > 1, math.log1p(flagged), math.log1p(100 * flagged / max(found.n_words, 1))
+    flagged, density = found.n_flagged, 1_000 * found.n_flagged / max(found.n_characters, 1)
+    summary = 1, flagged > 0, flagged > 1, math.log1p(flagged), math.log1p(density)
     by_term = ((len(summary) + term, math.log1p(count)) for term, count in sorted(found.matches.items()))
     return [(at, float(value)) for at, value in (*enumerate(summary), *by_term) if value]
 

@@ -1,6 +1,11 @@
-"""Cheap and noisy signs that a text is toxic. Each voter either fires or stays silent."""
+"""Cheap and noisy signs that a text is toxic. Each voter either fires or stays silent.
+
+The whole text is searched, and terms are then counted in its worst passage. Length thus neither dilutes abuse nor
+lets stray words add up to it.
+"""
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,7 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spendloom.llm.lexicons import TermFinder, plain_words
+from spendloom.llm.lexicons import Match, TermFinder, plain_words
 from spendloom.llm.workers import utf8_texts
 
 # Common English abuse, by kind. Other languages' terms are learned from labels, or passed in.
@@ -29,16 +34,17 @@ PATTERNS = {
 }
 
 LEARNED_LEXICONS = 4
-DENSE_WORDS_PER_HIT = 200
+PASSAGE_CHARACTERS = 3_000
+DENSE_CHARACTERS_PER_HIT = 1_200
 
 
 class Findings(NamedTuple):
-    """A text's votes, its matches by index in ``Voters.terms``, its words that match any term, and all its words."""
+    """A text's votes, and its worst passage's matches by index in ``Voters.terms``, flagged words and length."""
 
     votes: list[bool]
     matches: Counter[int]
     n_flagged: int
-    n_words: int
+    n_characters: int
 
 
 @dataclass(frozen=True)
@@ -69,14 +75,22 @@ class Voters:
         by_pattern = (pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in self.patterns.values())
         for text, *pattern_votes in zip(utf8_texts(texts), *(votes.to_pylist() for votes in by_pattern)):
             words = plain_words(text)
-            found = list(finder.find(words))
+            found, length = _worst_passage(list(finder.find(words))), min(len(" ".join(words)), PASSAGE_CHARACTERS)
             matches, n_flagged = Counter(term for term, _, _ in found), len({place for _, place, _ in found})
             dealt = {zlib.crc32(word.encode()) % LEARNED_LEXICONS for term, _, word in found if term in learned}
             votes = [
                 *(not lexicon.isdisjoint(matches) for lexicon in given),
                 *(number in dealt for number in range(LEARNED_LEXICONS)),
                 n_flagged > 1,
-                n_flagged * DENSE_WORDS_PER_HIT > len(words),
+                n_flagged * DENSE_CHARACTERS_PER_HIT > length,
                 *pattern_votes,
             ]
-            yield Findings(votes, matches, n_flagged, len(words))
+            yield Findings(votes, matches, n_flagged, length)
+
+
+def _worst_passage(found: list[Match]) -> list[Match]:
+    """The matches in the first stretch of ``PASSAGE_CHARACTERS`` that has the most flagged words."""
+    places = sorted({match.place for match in found})
+    flagged = {place: bisect_left(places, place + PASSAGE_CHARACTERS) - at for at, place in enumerate(places)}
+    start = max(flagged, key=flagged.get, default=0)
+    return [match for match in found if 0 <= match.place - start < PASSAGE_CHARACTERS]

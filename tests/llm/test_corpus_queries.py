@@ -62,7 +62,8 @@ def test_toxicity_is_right_on_held_out_samples(spark, data_dir):
 
 def test_sample_neighbours_reach_their_recall(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    vectors = np.array([row.embedding for row in queries.read_table(spark, folder, "embeddings").sort("vec_id").collect()])
+    embeddings = queries.read_table(spark, folder, "embeddings").sort("vec_id")
+    vectors = np.array([row.embedding for row in embeddings.collect()])
     wanted = {(query, found) for query, _, found, _ in brute_force(vectors, 50, 5)}
     found = rows_of(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")
     assert len(found) == len(wanted) and len(wanted.intersection(found)) >= 0.95 * len(wanted)
