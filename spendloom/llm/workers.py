@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -19,10 +18,14 @@ from spendloom.sources.scratch import scratch_folder
 
 Item = TypeVar("Item")
 
+_applications_with_library: set[str] = set()
+
 
-@cache
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_library:
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, module in _modules(resources.files("spendloom"), "spendloom"):
@@ -33,7 +36,8 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(bytearray(content.getvalue()))
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
+    context.addPyFile(file_system.makeQualified(path).toUri().toString())
+    _applications_with_library.add(context.applicationId)
 
 
 def batchwise(function: Callable[..., pa.Array], result_type: str, *columns: ColumnOrName) -> Column:
