@@ -56,12 +56,12 @@ class VectorIndex:
             raise ValueError("k must be at least 1")
         enough = int(np.searchsorted(np.cumsum(sorted(self.sizes)), k + 1)) + 1
         routes = _routes(self.router, min(max(probes, enough), self.router.partitions))
-        routed = stage(_usable(queries, self.router.dimension).withColumn("routes", routes))
-        batches = max(math.ceil(routed.row_count / QUERIES_PER_CELL), 1)
-        slice_counts = ", ".join(str(max(math.ceil(size / VECTORS_PER_CELL), 1)) for size in self.sizes)
-        slices = f"array({slice_counts})[partition]"
+        routed = stage(_usable(queries, self.router.dimension).withColumn("routes", routes)).rows
+        visits = routed.selectExpr("vec_id", "embedding", "posexplode(routes) AS (probe, partition)")
 
-        visits = routed.rows.selectExpr("vec_id", "embedding", "posexplode(routes) AS (probe, partition)")
+        # A partition's vectors are cut into slices and its visitors into batches. Each pair of those is a cell.
+        slices = _parts_per_partition(self.sizes, VECTORS_PER_CELL)
+        batches = _parts_per_partition(_partition_sizes(visits, self.router), QUERIES_PER_CELL)
         asking = visits.selectExpr("*", _one_of(batches, "batch"), _each_of(slices, "slice"))
         offered = self.vectors.selectExpr("*", _each_of(batches, "batch"), _one_of(slices, "slice"))
         cell = ("partition", "slice", "batch")
@@ -94,8 +94,16 @@ def build_index(embeddings: DataFrame, partitions: int | None = None, sample_row
     wanted = partitions or min(math.isqrt(usable.row_count) // 2, len(sample) // MIN_SAMPLES_PER_PARTITION)
     router = learn_router(sample, wanted)
     vectors = stage(usable.rows.withColumn("partition", _routes(router, 1)[0])).rows
-    sizes = dict(vectors.groupBy("partition").count().collect())
-    return VectorIndex(router, vectors, tuple(sizes.get(partition, 0) for partition in range(router.partitions)))
+    return VectorIndex(router, vectors, _partition_sizes(vectors, router))
+
+
+def _partition_sizes(rows: DataFrame, router: Router) -> tuple[int, ...]:
+    sizes = dict(rows.groupBy("partition").count().collect())
+    return tuple(sizes.get(partition, 0) for partition in range(router.partitions))
+
+
+def _parts_per_partition(sizes: tuple[int, ...], part_size: int) -> str:
+    return f"array({', '.join(str(max(math.ceil(size / part_size), 1)) for size in sizes)})[partition]"
 
 
 def _is_valid() -> Column:
@@ -112,11 +120,11 @@ def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size)
 
 
-def _one_of(count: int | str, name: str) -> str:
+def _one_of(count: str, name: str) -> str:
     return f"int(pmod(xxhash64(vec_id), {count})) AS {name}"
 
 
-def _each_of(count: int | str, name: str) -> str:
+def _each_of(count: str, name: str) -> str:
     return f"explode(sequence(0, {count} - 1)) AS {name}"
 
 
