@@ -78,7 +78,7 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    return sequence_layout(_texts(spark, source_dir))
+    return pack_pieces(document_pieces(_texts(spark, source_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +123,11 @@ def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "labels").where(~_is_held_out())
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with a CRC-32 in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of token ids to be packed, each with its ``ids_crc32``. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Every window of consecutive words gets a Rabin-Karp hash. Spark brings equal has
 first document of each; in all later ones the window is a repeat. A document's repeated windows then merge
 into maximal intervals, which are cut out.
 
-Hashes cross the shuffle in blocks, at 9 to 12 bytes each. A portion of documents sends each hash once and
-settles its other occurrences on the spot, so a passage that is in every document burdens no task.
+Hashes cross the shuffle in blocks, at 9 bytes each, or a few more with thousands of partitions. A portion of
+documents sends each hash once and settles its other occurrences on the spot, so a passage that is in every
+document burdens no task.
 
 A second, independent hash picks a window's shuffle partition. A window can thus be mistaken only for another
 one of its partition: with a hundred million there, that happens to one window in 2 * 10**11.
