@@ -8,7 +8,7 @@ empty table passes through every stage as an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm import mixing, queries, simhash, substring_dedup, toxicity
+from spendloom.llm import mixing, packing, queries, simhash, substring_dedup, toxicity
 from spendloom.sources.scratch import scratch_folder, temporary_stages
 
 
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies and null texts included, and give each of its pieces a place in a sequence."""
-    return queries.sequence_layout(docs)
+    """Tokenize every row, copies and null texts included, and give each piece of ids its place in a sequence."""
+    return packing.pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
