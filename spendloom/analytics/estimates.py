@@ -7,7 +7,8 @@ from spendloom.functions.dates import month_key
 from spendloom.functions.sketches import distinct_sketch, merged_estimate
 from spendloom.operators.joins import lookup
 from spendloom.sources.extracts import Sources
-from spendloom.warehouse.reports import Tables, with_attributes
+from spendloom.warehouse.reports import with_attributes
+from spendloom.warehouse.tables import Tables
 
 QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 

@@ -8,8 +8,28 @@ from pyspark.sql import functions as F
 from spendloom.operators.columns import quoted
 from spendloom.sources.scratch import stage
 
-# About 100 MB as a hash table of integers.
-MAX_BROADCAST_IDS = 2_000_000
+# About 25 MB as a hash table of integers. A longer key counts as one id more per _BYTES_PER_ID of its text.
+MAX_BROADCAST_IDS = 500_000
+_BYTES_PER_ID = 50
+
+
+class KeySet:
+    """Distinct keys, written and measured once, by which other tables are filtered.
+
+    Up to ``MAX_BROADCAST_IDS`` of them filter a table as it is scanned; left to itself, Spark would have
+    shuffled it before learning how few they are. More keys give the same rows through a shuffle.
+    """
+
+    def __init__(self, keys: DataFrame):
+        text = f"concat_ws('', {', '.join(f'string({quoted(name)})' for name in keys.columns)})"
+        staged = stage(keys.distinct(), weight=F.expr(f"sum(1 + octet_length({text}) div {_BYTES_PER_ID})"))
+        self.keys, self.count = staged.rows, staged.row_count
+        self.is_broadcast = (staged.metrics["weight"] or 0) <= MAX_BROADCAST_IDS
+
+    def filter(self, rows: DataFrame, keep: bool = True) -> DataFrame:
+        """The rows that have one of the keys, or with ``keep=False`` the others."""
+        keys = F.broadcast(self.keys) if self.is_broadcast else self.keys
+        return lookup(rows, keys, self.keys.columns, "semi" if keep else "anti")
 
 
 def lookup(
@@ -23,6 +43,7 @@ def lookup(
     partitions of hot keys. It can split them only where both sides come straight from a shuffle, which
     isn't so for a side that was just grouped by the key, as lookup tables usually are. Joining on copies
     of the keys, which the planner doesn't recognise as existing partitioning, guarantees those shuffles.
+    A key that is hot in ``table`` is split only in an inner join; see :func:`fan_out`.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
     keys = [f"_key_{position}" for position in range(len(pairs))]
@@ -35,17 +56,27 @@ def lookup(
     return keyed(rows, pairs).join(partners, keys, how).drop(*keys)
 
 
-def matching_rows(rows: DataFrame, others: DataFrame, id_column: str, only_if_cheap: bool = False) -> DataFrame:
-    """The rows whose integer ``id_column`` has a value that occurs in ``others``.
+def matching_rows(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose ``id_column`` has a value that occurs in ``others``."""
+    return KeySet(others.select(id_column)).filter(rows)
+
+
+def with_missing_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose key has no null, and a row of nulls for each of ``keys`` that they lack."""
+    rows = table.dropna(subset=keys.columns)
+    both = rows.select(*keys.columns, F.lit(True).alias("_found")).union(keys.select("*", F.lit(False)))
+    missing = both.groupBy(*keys.columns).agg(F.max("_found").alias("_found")).where("NOT _found").drop("_found")
+    return rows.unionByName(missing, allowMissingColumns=True)
+
+
+def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once per row of ``table`` with its key, where null equals null.
 
-    The distinct ids are written and counted first. Up to ``MAX_BROADCAST_IDS`` of them filter ``rows`` as
-    it is scanned; left to itself, Spark would have shuffled it before learning how few they are. More ids
-    take a shuffle, or with ``only_if_cheap`` leave ``rows`` whole.
+    Spark splits a hot key on both sides of an inner join, but never on the right of a left join. On a table
+    from :func:`with_missing_keys`, this inner join gives the rows of a left one.
     """
-    ids = stage(others.select(id_column).distinct())
-    if ids.row_count <= MAX_BROADCAST_IDS:
-        return lookup(rows, F.broadcast(ids.rows), id_column, "semi")
-    return rows if only_if_cheap else lookup(rows, ids.rows, id_column, "semi")
+    whole = F.struct(*key).alias("_whole")
+    return lookup(rows.select("*", whole), table.select("*", whole).drop(*key), "_whole", "inner").drop("_whole")
 
 
 def with_group_totals(

@@ -8,7 +8,7 @@ only balances the work: the results are exact wherever the cuts fall.
 Order columns sort ascending with nulls first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby, islice
 from operator import attrgetter
 
@@ -74,27 +74,36 @@ class OrderedGroups:
         # In a group that is cut, a row's segment is the number of cuts at or before it.
         hashes = ", ".join(f"{value}L" for value in set(chosen.values()))
         is_cut = F.expr(f"{group_hash} IN ({hashes})" if chosen else "false")
-        position = _count_up_to(self._cuts, len(chosen), F.struct(*key_columns))
+        position = count_up_to(self._cuts, len(chosen), F.struct(*key_columns))
         segment = F.coalesce(F.when(is_cut, position), F.lit(_UNCUT))
         self._segmented = self.rows.withColumns({"_is_cut": is_cut, "_segment": segment})
 
     def running_total(self, groups: DataFrame, value: str, name: str) -> DataFrame:
-        """The rows joined to their row in ``groups``, with ``name``: the group's sum of ``value`` so far.
+        """The rows joined to their row in ``groups``, with ``name``: the group's sum of ``value`` so far."""
+        return self.running_totals(groups, {name: value})
 
-        The row of a group that is cut is copied to each of its segments, carrying the total of the
+    def running_totals(self, groups: DataFrame, values: Mapping[str, ColumnOrName]) -> DataFrame:
+        """Like :meth:`running_total`, for several values by the name of their total.
+
+        The row of a group that is cut is copied to each of its segments, carrying the totals of the
         segments before it. The segment thus salts the join too, and join and window share one shuffle.
         """
         salted_key, start = [*self._group, "_segment"], Window.unboundedPreceding
         earlier = Window.partitionBy(*self._group).orderBy("_segment").rowsBetween(start, -1)
-        subtotals = self._segmented.where("_is_cut").groupBy(*salted_key).agg(F.sum(value).alias("_subtotal"))
-        carried = subtotals.select(*salted_key, F.sum("_subtotal").over(earlier).alias("_carried"))
+        carry = {name: f"_carried_{name}" for name in values}
+        sums = (F.sum(value).alias(name) for name, value in values.items())
+        subtotals = self._segmented.where("_is_cut").groupBy(*salted_key).agg(*sums)
+        carried = subtotals.select(*salted_key, *(F.sum(name).over(earlier).alias(carry[name]) for name in values))
 
         # The broadcast holds at most two rows per cut, and MAX_SEGMENTS limits the number of cuts.
         per_segment = groups.join(F.broadcast(carried), self._group, "left").fillna({"_segment": _UNCUT})
-        local = self._segmented.withColumn("_local", F.sum(value).over(self._window.rowsBetween(start, 0)))
-        total = F.expr("coalesce(_local + _carried, _local, _carried)").cast(local.schema["_local"].dataType)
-        joined = local.join(per_segment, salted_key).withColumn(name, total)
-        return joined.drop("_is_cut", "_segment", "_local", "_carried")
+        so_far = self._window.rowsBetween(start, 0)
+        local = self._segmented.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        totals = {
+            name: F.coalesce(F.col(name) + F.col(carry[name]), name, carry[name]).cast(local.schema[name].dataType)
+            for name in values
+        }
+        return local.join(per_segment, salted_key).withColumns(totals).drop("_is_cut", "_segment", *carry.values())
 
     def with_next(self, name: str) -> DataFrame:
         """The rows with ``name``: the order columns of the group's following row; null for the last."""
@@ -106,7 +115,7 @@ class OrderedGroups:
         return within.select(*self.rows.columns, F.coalesce(name, across).alias(name))
 
 
-def _count_up_to(ascending: Column, length: int, key: Column) -> Column:
+def count_up_to(ascending: Column, length: int, key: Column) -> Column:
     """The number of array elements at or before ``key``, by binary search."""
 
     def advance(count: Column, stride: Column) -> Column:

@@ -11,9 +11,8 @@ from spendloom.sources.scratch import scratch_folder, temporary_stages
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import KeyResolver
 from spendloom.warehouse.loads import fact_view
-from spendloom.warehouse.reports import Tables
 from spendloom.warehouse.runs import DIMENSION_TABLES, load_star, lookup_tables
-from spendloom.warehouse.tables import Run, Warehouse
+from spendloom.warehouse.tables import Run, Tables, Warehouse
 
 # Incremental loads are replayed as runs at two period closes, and a third that sees everything.
 YEAR_CLOSE = datetime(2025, 1, 1)

@@ -1,17 +1,18 @@
 """Access to the source tables: raw, reduced to one row per id, or as they were known at some time."""
 
+import operator
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import instant
 from spendloom.operators.columns import require_columns
 from spendloom.operators.dedup import deduplicate, latest_rows
-from spendloom.session import apply_defaults, run_each
+from spendloom.session import run_each
 from spendloom.sources.schemas import SOURCES
 
 
@@ -44,8 +45,7 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Parquet sources, read with their declared schemas in a session set up for the jobs."""
-        apply_defaults(spark)
+        """Parquet sources, read with their declared schemas."""
         return cls(lambda table: spark.read.schema(SOURCES[table].schema).parquet(source_path(folder, table)))
 
     def raw(self, table: str) -> DataFrame:
@@ -67,18 +67,17 @@ class Sources:
         source = SOURCES[table]
         return deduplicate(self.raw(table), [source.id_column], [source.version])
 
-    def newest_arrival(self, table: str, after: str | None = None) -> str | None:
-        """The greatest arrival time, as text; ``None`` if no row arrived later than ``after``."""
-        newest = F.max(SOURCES[table].arrival).cast("string")
-        return self.arrived_after(table, after).agg(newest).first()[0]
+    def newest_arrival(self, table: str) -> str | None:
+        """The greatest arrival time, as text; ``None`` for a table without rows."""
+        return self.raw(table).agg(F.max(SOURCES[table].arrival).cast("string")).first()[0]
 
     def arrived_after(self, table: str, watermark: str | None) -> DataFrame:
         """The rows that arrived later than ``watermark``; all rows without one."""
-        rows = self.raw(table)
-        if watermark is None:
-            return rows
-        arrival = SOURCES[table].arrival
-        return rows.where(F.col(arrival) > F.lit(watermark).cast(rows.schema[arrival].dataType))
+        return self.raw(table) if watermark is None else self._arrived(table, operator.gt, watermark)
+
+    def arrived_at(self, table: str, watermark: str | None) -> DataFrame:
+        """The rows that arrived exactly at ``watermark``; no rows without one."""
+        return self._arrived(table, operator.eq, watermark)
 
     def as_of(self, cutoff: date | None) -> "Sources":
         """Only the rows that had arrived at ``cutoff``, a date or a time; all rows without one."""
@@ -97,3 +96,7 @@ class Sources:
         """The same sources with other rows for one table."""
         now_reduced = self._reduced | {table} if reduced else self._reduced - {table}
         return Sources(lambda name: rows if name == table else self.raw(name), now_reduced)
+
+    def _arrived(self, table: str, compare: Callable[[Column, Column], Column], watermark: str | None) -> DataFrame:
+        rows, arrival = self.raw(table), SOURCES[table].arrival
+        return rows.where(compare(F.col(arrival), F.lit(watermark).cast(rows.schema[arrival].dataType)))

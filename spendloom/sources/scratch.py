@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,14 +27,16 @@ class Staged(NamedTuple):
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
 
-    Only a local session without a checkpoint folder falls back to a temporary one.
+    Only a local session without a checkpoint folder falls back to a temporary one, which goes with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
+        own_folder = tempfile.mkdtemp(prefix="spendloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/spendloom-{context.applicationId}/{label}-{unique_name()}"
 

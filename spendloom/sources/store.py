@@ -12,24 +12,25 @@ write a table.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from spendloom.operators.joins import lookup
+from spendloom.operators.joins import KeySet
 from spendloom.sources import files
+from spendloom.sources.scratch import stage, temporary_stages
+from spendloom.sources.slices import FIRST_SLICE, MAX_SLICES, ROWS_PER_SLICE, Slicing
 
-# Merged tables are laid out in slices of consecutive ids. Documents that change are mostly recent ones,
-# so a merge rewrites a few slices. Slice numbers wrap around, which bounds the number of folders.
-IDS_PER_SLICE = 100_000_000
-MAX_SLICES = 16_384
+# A slice's new rows are brought together for writing, but in this many lanes, so that no slice is one task.
+LANES_PER_SLICE = 8
 
-# A slice's rows are brought together for writing, but in this many lanes, so that no slice is one task.
-LANES_PER_SLICE = 256
+# Each append adds a folder to the slices that it reaches. When a slice has this many, they are written as one.
+MAX_FOLDERS_PER_SLICE = 32
 
 _SLICE = "_slice"
 
@@ -40,25 +41,41 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table, with the counts of the change that led to it."""
-
-    number: int
-    schema: dict[str, Any]
-    folders: list[str]
-    ids_per_slice: int
-    row_count: int
-    written: int
-    replaced: int
-    notes: dict[str, Any]
+    """One published state of a table, with the counts of the change that led to it.
+
+    ``folders`` tells for each data folder to which slice it belongs.
+    """
+
+    number: int = 0
+    schema: dict[str, Any] | None = None
+    folders: dict[str, int] = field(default_factory=dict)
+    sliced_by: str | None = None
+    cuts: Sequence[int] = ()
+    row_count: int = 0
+    written: int = 0
+    replaced: int = 0
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def slicing(self, column: str) -> Slicing:
+        """How the table is cut by a column: not at all, unless it is the one that it was sliced by."""
+        return Slicing(column, tuple(self.cuts) if column == self.sliced_by else ())
+
+    def folders_near(self, keys: DataFrame) -> list[str]:
+        """The folders in which any value of the first column of ``keys`` can be."""
+        slicing = self.slicing(keys.columns[0])
+        if not slicing.cuts:
+            return list(self.folders)
+        wanted = {start for (start,) in keys.select(slicing.start(keys)).distinct().collect()}
+        return [folder for folder, start in self.folders.items() if start in wanted]
 
 
 class TableStore:
     """The tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, ids_per_slice: int = IDS_PER_SLICE):
+    def __init__(self, spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.ids_per_slice = ids_per_slice
+        self.rows_per_slice = rows_per_slice
 
     def names(self) -> list[str]:
         """Names of the tables that have been published."""
@@ -77,15 +94,15 @@ class TableStore:
     def read(self, table: str, schema: str | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes don't change the returned rows.
 
-        With a ``schema``, a missing table reads as empty. ``near`` holds ids of the merge key's first
-        column, and leaves out the slices in which none of them can be.
+        With a ``schema``, a missing table reads as empty. ``near`` holds the merge key's first column,
+        and leaves out the slices in which none of its values can be.
         """
         head = self.head(table)
         if head is None:
             if schema is None:
                 raise MissingTableError(f"no table {table!r} in {self.root}")
             return self._scan([], schema)
-        folders = head.folders if near is None else self._folders_near(head, near)
+        folders = head.folders if near is None else head.folders_near(near)
         return self._scan(folders, schema or StructType.fromJson(head.schema))
 
     def replace(
@@ -102,7 +119,21 @@ class TableStore:
         """
         head, folder, schema = self.head(table), _new_folder(table), rows.select(*columns).schema
         count, measured = files.write_parquet(rows, f"{self.root}/{folder}", metrics, columns=columns)
-        return self._publish(table, head, schema, [folder], {**(notes or {}), **measured}, count)
+        content = Version(schema=schema.jsonValue(), folders={folder: FIRST_SLICE}, row_count=count)
+        return self._publish(table, head, content, {**(notes or {}), **measured}, count)
+
+    def replace_sliced(
+        self, table: str, rows: DataFrame, ids: DataFrame, notes: Mapping[str, Any] | None = None
+    ) -> Version:
+        """Make ``rows`` the whole table, laid out for merges on the one column of ``ids``.
+
+        ``ids`` only places the cuts, so it may come from whatever has roughly the same values and is cheap to read.
+        """
+        head = self.head(table)
+        slicing = self._refined(Version(), ids, ids.count())
+        folders, count, _ = self._write_slices(table, slicing, rows)
+        content = Version(0, rows.schema.jsonValue(), folders, slicing.column, slicing.cuts, count)
+        return self._publish(table, head, content, notes, count)
 
     def replace_routed(
         self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
@@ -119,10 +150,12 @@ class TableStore:
         versions = {}
         for table, shown in columns.items():
             schema = StructType([rows.schema[name] for name in shown])
-            folders = [f"{folder}/_table={table}"] if counts[table] else []
-            versions[table] = self._publish(table, heads[table], schema, folders, {}, counts[table])
+            folders = {f"{folder}/_table={table}": FIRST_SLICE} if counts[table] else {}
+            content = Version(schema=schema.jsonValue(), folders=folders, row_count=counts[table])
+            versions[table] = self._publish(table, heads[table], content, {}, counts[table])
         return versions
 
+    @temporary_stages()
     def merge(
         self,
         table: str,
@@ -133,38 +166,60 @@ class TableStore:
     ) -> Version:
         """Add ``rows`` in place of the stored rows with the same ``key``.
 
-        ``replacing`` lists the keys to replace, for when some of them get no new row. If the key starts
-        with an integer column, only the slices holding those keys are rewritten.
+        ``replacing`` lists all keys to replace, for when some of them get no new row. The table is sliced by the
+        key's first column, and only the slices that hold one of those keys are rewritten.
         """
-        head = self.head(table)
-        schema = StructType.fromJson(head.schema) if head else rows.schema
-        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
-            raise ValueError(f"can't merge {rows.schema.simpleString()} into {schema.simpleString()}")
-        width = head.ids_per_slice if head else self.ids_per_slice
-        folders, written = self._write_slices(table, rows, key, width)
-        replaced = 0
-        if head:
-            keys = (self._scan(folders, schema) if replacing is None else replacing).select(*key)
-            touched = self._folders_near(head, keys) if written or replacing is not None else []
-            folders += sorted(set(head.folders) - set(touched))
-            if touched:
-                before = self._scan(touched, schema)
-                kept_folders, kept = self._write_slices(table, lookup(before, keys, key, "anti"), key, width)
-                folders += kept_folders
-                replaced = (head.row_count if touched == head.folders else before.count()) - kept
-        return self._publish(table, head, schema, folders, notes or {}, written, replaced)
-
-    def annotate(self, table: str, notes: Mapping[str, Any]) -> Version:
+        head = self._head_for(table, rows)
+        if replacing is None:
+            rows = replacing = stage(rows).rows
+        outdated = KeySet(replacing.select(*key))
+        if head.number and not outdated.count:
+            return self.annotate(table, notes)
+        touched = head.folders_near(outdated.keys)
+        before, count = self._counted(head, touched)
+        kept = outdated.filter(before, keep=False)
+        slicing = self._refined(head, kept.select(key[0]).union(replacing.select(key[0])), count + outdated.count)
+        folders, new, old = self._write_slices(table, slicing, rows, kept if touched else None, outdated.is_broadcast)
+        return self._publish(table, head, _with_folders(head, slicing, touched, folders, new + old - count), notes, new)
+
+    def append(self, table: str, rows: DataFrame, sliced_by: str) -> Version:
+        """Add ``rows``, which are read more than once, and leave the stored ones where they are.
+
+        A slice is rewritten only when it is cut, or has gathered ``MAX_FOLDERS_PER_SLICE`` folders.
+        """
+        head, ids = self._head_for(table, rows), rows.select(sliced_by)
+        if head.cuts and head.sliced_by != sliced_by:
+            raise ValueError(f"{table} is sliced by {head.sliced_by}, not {sliced_by}")
+        near, near_count = self._counted(head, head.folders_near(ids))
+        slicing = self._refined(head, near.select(sliced_by).union(ids), near_count + ids.count())
+        due = {start for start, depth in Counter(head.folders.values()).items() if depth >= MAX_FOLDERS_PER_SLICE}
+        due.update(map(head.slicing(sliced_by).start_at, set(slicing.cuts).difference(head.cuts)))
+        moved = [folder for folder, start in head.folders.items() if start in due]
+        folders, new, _ = self._write_slices(table, slicing, rows, self._scan(moved, rows.schema) if moved else None)
+        return self._publish(table, head, _with_folders(head, slicing, moved, folders, new), head.notes, new)
+
+    def annotate(self, table: str, notes: Mapping[str, Any] | None) -> Version:
         """Publish new notes for an existing table and leave its rows alone."""
         head = self.head(table)
         if head is None:
             raise MissingTableError(f"no table {table!r} in {self.root}")
-        return self._publish(table, head, StructType.fromJson(head.schema), head.folders, notes, written=0, replaced=0)
+        return self._publish(table, head, head, notes, written=0)
+
+    def attach(self, table: str, rows: DataFrame) -> str:
+        """Write rows that are too many for a table's notes, and return the name by which to note them instead."""
+        folder = _new_folder(table)
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def attached(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows that :meth:`attach` wrote."""
+        return self._scan([name], schema)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no current version reads, for a retention job to dispose of."""
-        heads = {table: self.head(table) for table in files.list_names(self.spark, self.root)}
-        used = {"/".join(path.split("/")[:3]) for head in heads.values() if head for path in head.folders}
+        """Data folders that no current version reads or notes, for a retention job to dispose of."""
+        heads = {table: self.head(table) or Version() for table in files.list_names(self.spark, self.root)}
+        named = (str(name) for head in heads.values() for name in (*head.folders, *head.notes.values()))
+        used = {"/".join(name.split("/")[:3]) for name in named}
         return [
             f"{self.root}/{table}/data/{name}"
             for table in heads
@@ -172,54 +227,61 @@ class TableStore:
             if f"{table}/data/{name}" not in used
         ]
 
-    def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-        if not folders:
-            return files.literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
-    def _write_slices(self, table: str, rows: DataFrame, key: Sequence[str], width: int) -> tuple[list[str], int]:
-        folder, id_column = _new_folder(table), key[0]
-        path = f"{self.root}/{folder}"
-        if not isinstance(rows.schema[id_column].dataType, IntegralType):
-            return [folder], files.write_parquet(rows, path)[0]
-        lane = F.pmod(F.xxhash64(*key), F.lit(LANES_PER_SLICE))
-        placed = rows.withColumns({_SLICE: _slice_of_id(id_column, width), "_lane": lane})
-        sliced = placed.repartition(_SLICE, "_lane").drop("_lane")
-        count, _ = files.write_parquet(sliced, path, partition_by=_SLICE)
-        names = files.list_names(self.spark, path)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_SLICE}=")], count
-
-    def _folders_near(self, head: Version, ids: DataFrame) -> list[str]:
-        slices = {folder: folder.partition(f"/{_SLICE}=")[2] for folder in head.folders}
-        if len(set(slices.values())) <= 1:
-            return head.folders
-        numbers = ids.select(_slice_of_id(ids.columns[0], head.ids_per_slice)).distinct()
-        wanted = {str(number) for (number,) in numbers.take(MAX_SLICES)}
-        return [folder for folder, number in slices.items() if not number or number in wanted]
+    def _scan(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else files.literal_table(self.spark, [], schema)
+
+    def _head_for(self, table: str, rows: DataFrame) -> Version:
+        """The version to which ``rows`` can be added; an empty one of their schema if the table is missing."""
+        head = self.head(table) or Version(schema=rows.schema.jsonValue())
+        schema = StructType.fromJson(head.schema)
+        if sorted(rows.dtypes) != sorted((column.name, column.dataType.simpleString()) for column in schema):
+            raise ValueError(f"can't merge {rows.schema.simpleString()} into {schema.simpleString()}")
+        return head
+
+    def _counted(self, head: Version, folders: Sequence[str]) -> tuple[DataFrame, int]:
+        rows = self._scan(folders, StructType.fromJson(head.schema))
+        if len(folders) == len(head.folders):
+            return rows, head.row_count
+        return rows, rows.count() if folders else 0
+
+    def _refined(self, head: Version, ids: DataFrame, count: int) -> Slicing:
+        slice_rows = max(self.rows_per_slice, max(head.row_count, count) // MAX_SLICES)
+        return head.slicing(ids.columns[0]).refined(ids, count, slice_rows)
+
+    def _write_slices(
+        self, table: str, slicing: Slicing, rows: DataFrame, kept: DataFrame | None = None, kept_in_place: bool = True
+    ) -> tuple[dict[str, int], int, int]:
+        """Write new and kept rows to a folder per slice. Returns those folders, and the two counts.
+
+        Kept rows that come straight from their scan lie by slice already, and aren't shuffled.
+        """
+
+        def placed(part: DataFrame, is_new: bool) -> DataFrame:
+            part = part.withColumn("_is_new", F.lit(is_new))
+            if not slicing.cuts:
+                return part
+            part = part.withColumn(_SLICE, slicing.start(part))
+            lane = F.pmod(F.xxhash64(slicing.column), F.lit(LANES_PER_SLICE))
+            return part.repartition(_SLICE, lane) if is_new or not kept_in_place else part
+
+        parts = placed(rows, True) if kept is None else placed(rows, True).unionByName(placed(kept, False))
+        folder, columns = _new_folder(table), parts.drop("_is_new").columns
+        path, by = f"{self.root}/{folder}", _SLICE if slicing.cuts else None
+        count, counted = files.write_parquet(parts, path, {"new": F.count_if("_is_new")}, by, columns)
+        folders = {folder: FIRST_SLICE}
+        if slicing.cuts:
+            names = (name for name in files.list_names(self.spark, path) if name.startswith(f"{_SLICE}="))
+            folders = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+        return folders, counted["new"], count - counted["new"]
 
     def _publish(
-        self,
-        table: str,
-        head: Version | None,
-        schema: StructType,
-        folders: Sequence[str],
-        notes: Mapping[str, Any],
-        written: int,
-        replaced: int | None = None,
+        self, table: str, head: Version | None, content: Version, notes: Mapping[str, Any] | None, written: int
     ) -> Version:
-        """Publish the version after ``head``. Unless ``replaced`` says otherwise, no earlier row is left."""
-        before = head.row_count if head else 0
-        replaced = before if replaced is None else replaced
-        version = Version(
-            number=head.number + 1 if head else 1,
-            schema=schema.jsonValue(),
-            folders=list(folders),
-            ids_per_slice=head.ids_per_slice if head else self.ids_per_slice,
-            row_count=before + written - replaced,
-            written=written,
-            replaced=replaced,
-            notes=dict(notes),
-        )
+        """Publish ``content``, of which ``written`` rows are new, as the version after ``head``."""
+        head = head or Version()
+        replaced = head.row_count + written - content.row_count
+        version = replace(content, number=head.number + 1, written=written, replaced=replaced, notes=dict(notes or {}))
         file = f"{self.root}/{table}/versions/{version.number:08d}.json"
         files.publish_text(self.spark, file, json.dumps(asdict(version)))
         return version
@@ -229,5 +291,6 @@ def _new_folder(table: str) -> str:
     return f"{table}/data/{files.unique_name()}"
 
 
-def _slice_of_id(column: str, width: int) -> Column:
-    return F.expr(f"pmod(coalesce(`{column}`, 0) div {width}, {MAX_SLICES})")
+def _with_folders(head: Version, slicing: Slicing, gone: Iterable[str], new: dict[str, int], growth: int) -> Version:
+    remaining = {folder: head.folders[folder] for folder in sorted(head.folders.keys() - set(gone))}
+    return Version(0, head.schema, remaining | new, slicing.column, slicing.cuts, head.row_count + growth)

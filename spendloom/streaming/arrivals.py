@@ -78,4 +78,4 @@ def accumulate_once(
         groups = fresh.select(group_key).distinct()
         stored = store.read(table, near=groups).join(groups, group_key, "semi") if ledger_head else None
         store.merge(table, add(fresh, stored), [group_key], progress)
-    store.merge(ledger, fresh.select(*row_key), row_key)
+    store.append(ledger, fresh.select(*row_key), sliced_by=row_key[0])

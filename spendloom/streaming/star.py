@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import scd2
 from spendloom.operators.dedup import latest_rows
-from spendloom.operators.joins import lookup
+from spendloom.operators.joins import KeySet, lookup
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import stage
 from spendloom.sources.store import TableStore
@@ -56,8 +56,8 @@ def merge_invoice_states(
         due = sources.with_table(INVOICE.documents, newer, reduced=True)
     rows = stamped(fact_view(warehouse, INVOICE, due, keys), run)
     their_lines = lookup(due.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
-    warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines.select(INVOICE.line_id).distinct())
-    warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"])
+    warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines)
+    warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"], replacing=newer)
 
 
 def follow_history(
@@ -80,8 +80,9 @@ def merge_master_rows(store: TableStore, table: str, batch: DataFrame, spec: scd
     observed_table, key = f"{table}_observations", spec.business_key
     observed = scd2.observations(batch, spec)
     if store.head(observed_table):
-        earlier = store.read(observed_table).join(observed.select(key), key, "semi")
+        codes = KeySet(observed.select(key))
+        earlier = codes.filter(store.read(observed_table, near=codes.keys))
         observed = latest_rows(earlier.unionByName(observed), [key, "extract_date"], spec.source_id)
     observed = stage(observed).rows
-    store.merge(table, scd2.versions(observed, spec), [key])
-    store.merge(observed_table, observed, [key])
+    store.merge(table, scd2.versions(observed, spec), [key], replacing=observed)
+    store.merge(observed_table, observed, [key], replacing=observed)

@@ -95,30 +95,37 @@ def load_dimension(
 ) -> LoadReport:
     """Apply the extracts dated after the last one applied, so that repeating a load changes nothing.
 
+    If further rows of that last extract have arrived, it is applied again, which changes only their codes.
     Versions start on their extract's date unless a ``run_date`` is given. Expired and new versions are
     published together.
     """
     name, head = dimension.name, warehouse.head(dimension.name)
     notes = head.notes if head else {"watermark": None, "last_key": 0}
-    newest = start(warehouse.spark, lambda: sources.newest_arrival(dimension.master, after=notes["watermark"]))
-    if head and newest.result() is None:
-        unchanged = {**notes, "run_id": run.run_id, "expired": 0}
-        return report_load(name, warehouse.annotate(name, unchanged))
+    watermark, extracts = notes["watermark"], sources.arrived_after(dimension.master, notes["watermark"])
+    with_last = extracts.unionByName(sources.arrived_at(dimension.master, watermark))
+    checksums = start(warehouse.spark, lambda: _extract_checksums(with_last, dimension))
+    if head:
+        applied, now = notes.get("checksum"), checksums.result().get(watermark)
+        if applied and now and now != applied:
+            extracts = with_last
+        elif checksums.result().keys() <= {watermark}:
+            return report_load(name, warehouse.annotate(name, {**notes, "run_id": run.run_id, "expired": 0}))
 
     stored = warehouse.table(name)
     history = scd2.apply_extracts(
         stored.withColumn("_expired", F.lit(False)) if head else None,
-        sources.arrived_after(dimension.master, notes["watermark"]),
+        extracts,
         dimension,
         first_key=notes["last_key"] + 1,
         run_date=run_date,
         on_insert={**_stamps(run), "_expired": ~F.col("is_current")},
         on_expire={"dw_update_date": instant(run.time), "_expired": F.lit(True)},
     )
+    newest = max(checksums.result(), default=None)
     version = warehouse.replace(
         name,
         history,
-        notes={"run_id": run.run_id, "watermark": newest.result()},
+        notes={"run_id": run.run_id, "watermark": newest, "checksum": checksums.result().get(newest)},
         metrics={"expired": F.count_if("_expired"), "last_key": _last_key(dimension)},
         columns=stored.columns,
     )
@@ -200,6 +207,12 @@ def extract_counts(sources: Sources, dimensions: Iterable[Dimension] = DIMENSION
     )
 
 
+def _extract_checksums(master: DataFrame, dimension: Dimension) -> dict[str, str]:
+    """By extract date, a text that changes when the extract gains a row."""
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(dimension.source_id)))
+    return {day.isoformat(): text for day, text in master.groupBy("extract_date").agg(checksum).collect()}
+
+
 def _observations(sources: Sources, dimension: Dimension) -> DataFrame:
     return scd2.observations(sources.raw(dimension.master), dimension)
 

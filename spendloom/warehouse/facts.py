@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import fitted, line_amount, percentage
+from spendloom.functions.common import any_of
 from spendloom.operators.joins import lookup, matching_rows
 from spendloom.operators.ordered import OrderedGroups
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
+from spendloom.sources.scratch import stage
 from spendloom.warehouse.dimensions import EMPLOYEE, PRODUCT, VENDOR
 from spendloom.warehouse.keys import KeyResolver
 
 POSTED = "Posted"
+APPROVED_STATUSES = ("Approved", "Converted")
 
 
 def requisition_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
@@ -32,7 +35,7 @@ def requisition_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
 
     status = F.col("requisition_status")
     converted, rejected = status.eqNullSafe("Converted"), status.eqNullSafe("Rejected")
-    approved = status.eqNullSafe("Approved") | converted
+    approved = any_of(map(status.eqNullSafe, APPROVED_STATUSES))
     days_open = F.datediff(F.col("updated_at").cast("date"), "requisition_date")
     return lines.select(
         "requisition_line_id",
@@ -203,12 +206,13 @@ class Fact:
     def affected_by(self, sources: Sources, changed: DataFrame) -> Sources:
         """The sources from which to rebuild the lines that the ``changed`` documents, one row each, outdate.
 
-        Related tables are narrowed as well, so that a small change shuffles little.
+        Related tables are narrowed as well, so that the work follows the change. One that narrows another in
+        turn is staged, and so each source is scanned once.
         """
-        sources = self._due(sources, changed)
+        sources, origins = self._due(sources, changed), {origin for _, _, origin in self.related}
         for table, column, origin in self.related:
-            rows = matching_rows(sources.raw(table), sources.raw(origin), column, only_if_cheap=True)
-            sources = sources.with_table(table, rows)
+            rows = matching_rows(sources.raw(table), sources.raw(origin), column)
+            sources = sources.with_table(table, stage(rows.drop("notes")).rows if table in origins else rows)
         return sources
 
     def _due(self, sources: Sources, changed: DataFrame) -> Sources:
@@ -221,7 +225,7 @@ class _RunningFact(Fact):
     def _due(self, sources: Sources, changed: DataFrame) -> Sources:
         lines = sources.raw(self.lines)
         entered = matching_rows(lines, changed.where(F.col("gr_status") == POSTED), "gr_id")
-        return sources.with_table(self.lines, matching_rows(lines, entered, "po_line_id"))
+        return sources.with_table(self.lines, stage(matching_rows(lines, entered, "po_line_id").drop("notes")).rows)
 
 
 REQUISITION = Fact(

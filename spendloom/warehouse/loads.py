@@ -1,11 +1,15 @@
 """Writing facts: a full reload, a merge from a high watermark, and the repair of unknown keys."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.common import any_of
 from spendloom.functions.dates import instant
+from spendloom.session import run_together
 from spendloom.sources.extracts import Sources
+from spendloom.sources.schemas import SOURCES
 from spendloom.sources.scratch import stage, temporary_stages
 from spendloom.warehouse.facts import Fact
 from spendloom.warehouse.keys import UNKNOWN_MEMBER, KeyResolver
@@ -30,9 +34,14 @@ def reload_fact(
     warehouse: Warehouse, fact: Fact, sources: Sources, run: Run, keys: KeyResolver | None = None
 ) -> LoadReport:
     """Replace the whole fact, whatever its watermark. A new watermark is set, so that merges can follow."""
-    notes = {"run_id": run.run_id, "watermark": sources.newest_arrival(fact.documents)}
-    rows = stamped(fact_view(warehouse, fact, sources, keys), run)
-    return report_load(fact.name, warehouse.replace(fact.name, rows, notes))
+
+    def progress() -> dict[str, Any]:
+        newest = sources.newest_arrival(fact.documents)
+        return _progress(warehouse, fact, run, newest, sources.arrived_at(fact.documents, newest))
+
+    notes, rows = run_together(warehouse.spark, progress, lambda: fact_view(warehouse, fact, sources, keys))
+    line_ids = sources.raw(fact.lines).select(fact.line_id)
+    return report_load(fact.name, warehouse.replace_sliced(fact.name, stamped(rows, run), line_ids, notes))
 
 
 @temporary_stages()
@@ -44,25 +53,37 @@ def merge_fact(
     keys: KeyResolver | None = None,
     full_refresh: bool = False,
 ) -> LoadReport:
-    """Insert or replace the lines of the documents that arrived after the fact's watermark.
+    """Insert or replace the lines of the documents with a row that the fact hasn't seen.
+
+    Those are the rows that arrived after its watermark, or at that very instant for a document that wasn't noted
+    with it. The watermark is the newest arrival time seen in the source, never a business date or a load time,
+    so back-dated documents aren't lost. Nothing is deleted, and lines that aren't rebuilt keep their keys.
 
-    The watermark is the newest arrival time seen in the source, never a business date or a load time,
-    so back-dated documents aren't lost. Nothing is deleted, and lines that aren't rebuilt keep their
-    keys. A fact that is missing, has been emptied or has seen no documents has no watermark and takes
-    everything. So does ``full_refresh``, which replaces the table.
+    A fact without rows or without a watermark takes everything. So does ``full_refresh``, which replaces the table.
     """
-    if full_refresh:
+    head, documents = warehouse.head(fact.name), fact.documents
+    if full_refresh or not head or not head.row_count:
         return reload_fact(warehouse, fact, sources, run, keys)
-    head = warehouse.head(fact.name)
-    watermark = head.notes.get("watermark") if head else None
-    newest = sources.newest_arrival(fact.documents, after=watermark)
-    notes = {"run_id": run.run_id, "watermark": newest or watermark}
-    if head and newest is None:
-        return report_load(fact.name, warehouse.annotate(fact.name, notes))
+
+    source, watermark = SOURCES[documents], head.notes.get("watermark")
+    unseen, ties = sources.arrived_after(documents, watermark), sources.arrived_at(documents, watermark)
+    seen = ties.select(source.id_column)
     if watermark is not None:
-        arrived = sources.with_table(fact.documents, sources.arrived_after(fact.documents, watermark))
-        sources = fact.affected_by(sources, stage(arrived.latest(fact.documents).drop("notes")).rows)
-    rows = stamped(fact_view(warehouse, fact, sources, keys), run)
+        seen = warehouse.attached(head.notes["seen_at_watermark"], seen.schema)
+        unseen = unseen.unionByName(ties.join(seen, source.id_column, "anti"))
+    latest = sources.with_table(documents, unseen).latest(documents).drop("notes")
+    changed = stage(latest, newest=F.max(source.arrival).cast("string"))
+    if not changed.row_count:
+        unchanged = {"watermark": None, **head.notes, "run_id": run.run_id}
+        return report_load(fact.name, warehouse.annotate(fact.name, unchanged))
+
+    def progress() -> dict[str, Any]:
+        newest = changed.metrics["newest"]
+        ids = sources.with_table(documents, changed.rows).arrived_at(documents, newest).select(source.id_column)
+        return _progress(warehouse, fact, run, newest, ids.union(seen) if newest == watermark else ids)
+
+    notes, due = run_together(warehouse.spark, progress, lambda: fact.affected_by(sources, changed.rows))
+    rows = stamped(fact_view(warehouse, fact, due, keys), run)
     return report_load(fact.name, warehouse.merge(fact.name, rows, [fact.line_id], notes))
 
 
@@ -87,5 +108,11 @@ def repair_unknown_keys(
         .withColumns({role: F.when(unknown[role], current[role]).otherwise(F.col(role)) for role in roles})
         .drop("_current")
     )
-    notes = {"run_id": run.run_id, "watermark": warehouse.notes(fact.name).get("watermark")}
+    notes = {"watermark": None, **warehouse.notes(fact.name), "run_id": run.run_id}
     return report_load(fact.name, warehouse.merge(fact.name, repaired, [fact.line_id], notes))
+
+
+def _progress(warehouse: Warehouse, fact: Fact, run: Run, watermark: str | None, seen: DataFrame) -> dict[str, Any]:
+    """A load's notes. ``seen`` holds the documents that arrived at the watermark itself, which may be many."""
+    ids = seen.select(SOURCES[fact.documents].id_column)
+    return {"run_id": run.run_id, "watermark": watermark, "seen_at_watermark": warehouse.attach(fact.name, ids)}

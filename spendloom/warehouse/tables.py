@@ -1,14 +1,20 @@
 """The warehouse's tables, their declared schemas, and the records that loads leave behind."""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cache
+from threading import RLock
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.files import unique_name
+from spendloom.sources.files import locate, unique_name
 from spendloom.sources.schemas import SOURCES
-from spendloom.sources.store import IDS_PER_SLICE, TableStore, Version
+from spendloom.sources.slices import ROWS_PER_SLICE
+from spendloom.sources.store import TableStore, Version
 from spendloom.warehouse.calendar import Calendar
 
 log = logging.getLogger(__name__)
@@ -61,6 +67,19 @@ SCHEMAS = {
         days_until_due int, days_invoice_to_receive int, {_FACT_STAMPS}""",
 }
 
+# Gives a dimension or fact by name, such as Warehouse.table.
+Tables = Callable[[str], DataFrame]
+
+
+class _View(NamedTuple):
+    define: Callable[[Tables], DataFrame]
+    table_folders: set[str]
+
+
+# Each session's views by name. They are kept here because any Warehouse object on their folder may publish.
+_views: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
+_changing_views = RLock()
+
 
 def surrogate_key_of(dimension: str) -> str:
     """The key column of a dimension, which is its first."""
@@ -74,9 +93,9 @@ class Warehouse(TableStore):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, calendar: Calendar | None = None, ids_per_slice: int = IDS_PER_SLICE
+        self, spark: SparkSession, root: str, calendar: Calendar | None = None, rows_per_slice: int = ROWS_PER_SLICE
     ):
-        super().__init__(spark, root, ids_per_slice)
+        super().__init__(spark, root, rows_per_slice)
         stored = self.notes("dim_date").get("calendar")
         self.calendar = calendar or (Calendar.from_notes(stored) if stored else Calendar())
 
@@ -84,6 +103,35 @@ class Warehouse(TableStore):
         """A dimension or fact, read with its declared schema; empty if it hasn't been loaded yet."""
         return self.read(name, SCHEMAS[name])
 
+    def offer_views(self, definitions: Mapping[str, Callable[[Tables], DataFrame]]) -> None:
+        """Make temporary SQL views, each of which is renewed whenever this session publishes one of its tables."""
+        stored = cache(self.table)
+
+        def offer(name: str, view: _View) -> None:
+            def read(table: str) -> DataFrame:
+                view.table_folders.add(self._folder_of(table))
+                return stored(table)
+
+            view.define(read).createOrReplaceTempView(name)
+            _views.setdefault(self.spark, {})[name] = view
+
+        with _changing_views:
+            for name, define in definitions.items():
+                offer(name, _View(define, set()))
+
+    def _publish(self, table: str, *change, **options) -> Version:
+        version, folder = super()._publish(table, *change, **options), self._folder_of(table)
+        if table in SCHEMAS:
+            with _changing_views:
+                views = _views.get(self.spark, {}).items()
+                self.offer_views({name: view.define for name, view in views if folder in view.table_folders})
+        return version
+
+    def _folder_of(self, table: str) -> str:
+        """The same text however the warehouse's path was spelled."""
+        file_system, path = locate(self.spark, f"{self.root}/{table}")
+        return file_system.makeQualified(path).toString()
+
 
 @dataclass(frozen=True)
 class Run:

@@ -9,12 +9,17 @@ from spendloom.operators import joins
 from spendloom.operators.dedup import latest_rows
 from spendloom.operators.joins import lookup, with_group_totals
 from spendloom.operators.ordered import OrderedGroups
+from spendloom.plans.catalog import QUERIES
+from spendloom.session import run_each
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import stage
 from spendloom.warehouse.facts import FACTS
 from spendloom.warehouse.loads import fact_view
 from spendloom.warehouse.reports import REPORTS
 from spendloom.warehouse.runs import DIMENSION_TABLES, load_star
 from spendloom.warehouse.tables import Run
+from tests.comparing import assert_matches_sql
+from tests.test_queries import sql_of
 
 ROWS = 240_000
 
@@ -74,7 +79,45 @@ def test_ids_are_broadcast_only_up_to_a_counted_limit(spark, nothing_is_small, s
     shuffled = joins.matching_rows(skewed, many, "key")
     assert "Broadcast" not in plan_of(shuffled)
     assert shuffled.count() == skewed.where("key < 3").count()
-    assert joins.matching_rows(skewed, many, "key", only_if_cheap=True) is skewed
+
+
+def test_merges_give_the_same_rows_when_no_ids_can_be_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 1)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
+
+    run_each(spark, compare, [f"{fact.name}_merge" for fact in FACTS])
+
+
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_a_change_narrows_every_related_table_when_no_ids_can_be_broadcast(spark, awkward_dir, monkeypatch, fact):
+    sources = Sources.from_folder(spark, awkward_dir)
+    changed = stage(sources.latest(fact.documents).limit(6)).rows
+
+    def sizes(given: Sources) -> list[int]:
+        return run_each(spark, lambda related: given.raw(related[0]).count(), fact.related)
+
+    usual = sizes(fact.affected_by(sources, changed))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 1)
+    assert sizes(fact.affected_by(sources, changed)) == usual
+    assert all(0 < narrowed < whole for narrowed, whole in zip(usual, sizes(sources)))
+
+
+@pytest.mark.parametrize("hot_fact", ["fact_invoice", "fact_requisition"])
+def test_the_lifecycle_splits_a_key_with_a_third_of_the_lines(spark, warehouse, nothing_is_small, skewed, hot_fact):
+    one_each = spark.range(5003).selectExpr("id", "id AS key", "id AS noise")
+
+    def tables(name):
+        given = {"po_bk": "key", "requisition_bk": "key", "product_sk": "key", "vendor_sk": "key"}
+        declared = warehouse.table(name)
+        if name in ("dim_date", "dim_location", "dim_employee", "fact_receipt"):
+            return declared
+        given.setdefault(declared.columns[0], "noise")
+        lines = skewed if name == hot_fact else one_each
+        return lines.selectExpr(*(f"CAST({given.get(n, 'NULL')} AS {kind}) AS {n}" for n, kind in declared.dtypes))
+
+    assert largest_task_share(REPORTS["report_lifecycle"](tables)) < 0.1
 
 
 def test_deduplication_reduces_rows_before_the_shuffle(skewed, plan_of):

@@ -3,12 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom.warehouse.audit import audit_keys
 from spendloom.warehouse.calendar import Calendar
 from spendloom.warehouse.data_tests import RESULTS_TABLE
+from spendloom.warehouse.dimensions import VENDOR, load_dimension
 from spendloom.warehouse.facts import INVOICE, PURCHASE_ORDER, RECEIPT
-from spendloom.warehouse.loads import merge_fact, reload_fact, repair_unknown_keys
+from spendloom.warehouse.loads import fact_view, merge_fact, reload_fact, repair_unknown_keys
 from spendloom.warehouse.runs import control_table, full_load, incremental_run, load_star
 from spendloom.warehouse.tables import LOAD_STAMPS, SCHEMAS, Run, Warehouse
 from tests.builders import sources_with, write_sources
@@ -60,6 +62,59 @@ def test_an_emptied_fact_takes_everything_again(spark, warehouse):
     assert merge(warehouse, INVOICE, sources, "second") == (1, 0)
 
 
+def test_a_fact_that_stayed_empty_ignores_its_watermark(spark, warehouse):
+    sources = sources_with(spark, vendor_master=[{"extract_date": JUNE}])
+    assert merge(warehouse, INVOICE, sources.as_of(APRIL), "before its vendor") == (0, 0)
+    assert warehouse.notes(INVOICE.name)["watermark"]
+    assert merge(warehouse, INVOICE, sources, "june") == (1, 0)
+
+
+def test_later_rows_with_the_watermarks_own_stamp_are_loaded_once(spark, warehouse):
+    def delivered(*ids):
+        lines = [{"invoice_line_id": number, "invoice_id": number} for number in (1, 2, 3)]
+        return sources_with(spark, invoices=[{"invoice_id": number} for number in ids], invoice_lines=lines)
+
+    deliveries = {"a": (1,), "b": (2,), "c": (1, 2, 3), "d": (1, 2, 3)}
+    counts = [merge(warehouse, INVOICE, delivered(*ids), run_id) for run_id, ids in deliveries.items()]
+    assert counts == [(1, 0), (1, 0), (1, 0), (0, 0)]
+    assert rows_of(warehouse.table(INVOICE.name), "invoice_line_id", "run_id") == [(1, "a"), (2, "b"), (3, "c")]
+    assert f"{warehouse.root}/{warehouse.notes(INVOICE.name)['seen_at_watermark']}" not in warehouse.unused_folders()
+
+
+def test_the_second_part_of_an_extract_is_applied_once(spark, warehouse):
+    whole = [{}, {"vendor_id": 2, "vendor_code": "V2"}]
+    parts = (sources_with(spark, vendor_master=rows) for rows in (whole[:1], whole, whole))
+    reports = [load_dimension(warehouse, VENDOR, sources, Run()) for sources in parts]
+    assert [(report.inserted, report.updated) for report in reports] == [(1, 0), (1, 0), (0, 0)]
+    stored = rows_of(warehouse.table(VENDOR.name), "vendor_sk", "vendor_bk", "effective_start", "is_current")
+    assert stored == [(1, "V1", date(2024, 1, 1), True), (2, "V2", date(2024, 1, 1), True)]
+
+
+def test_a_member_whose_versions_have_all_expired_is_unknown(spark, warehouse):
+    sources = sources_with(spark)
+    load_star(warehouse, sources, Run(), dimensions=RECEIPT.lookup_tables)
+    for table in RECEIPT.lookup_tables:
+        warehouse.replace(table, warehouse.table(table).withColumn("is_current", F.lit(False)))
+    keys = ("vendor_sk", "product_sk", "location_sk", "received_by_employee_sk")
+    assert rows_of(fact_view(warehouse, RECEIPT, sources), *keys) == [(-1, -1, -1, -1)]
+    assert rows_of(fact_view(warehouse, INVOICE, sources), *keys[:2]) == [(-1, -1)]
+
+
+def test_views_follow_later_loads_and_never_show_a_stopped_one(spark, warehouse, tmp_path, stop_before_publishing):
+    def shown():
+        return rows_of(spark.sql("SELECT vendor_name, total_qty_received, invoice_status FROM report_lifecycle"))
+
+    full_load(spark, write_sources(tmp_path / "sources"), warehouse.root, APRIL, "april")
+    assert shown() == [("Oakline Supply", 10, "Pending")]
+    same_folder, later = Warehouse(spark, f"file://{warehouse.root}/"), sources_with(spark, **LATER)
+    stop_before_publishing(INVOICE.name)
+    with pytest.raises(InterruptedError):
+        incremental_run(same_folder, later, Run("june"))
+    assert shown() == [("Oakline Supply", 13, "Pending")]
+    incremental_run(same_folder, later, Run("refresh"), full_refresh=True)
+    assert shown() == [("Oakline Group", 13, "Paid")]
+
+
 def test_stopping_resuming_idling_and_refreshing(spark, warehouse, stop_before_publishing):
     sources = sources_with(spark, **LATER)
     incremental_run(warehouse, sources, Run("april"), APRIL)

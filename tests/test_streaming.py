@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendloom.operators import joins
 from spendloom.plans import streams_sql
 from spendloom.sources.extracts import Sources
 from spendloom.streaming import counters, star
@@ -54,7 +55,7 @@ def follow_vendors(store, rows, _):
 def test_any_batches_and_stops_give_the_batch_result(
     spark, awkward_dir, tmp_path, stop_before_publishing, source, follow, table, state_table, sql
 ):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), ids_per_slice=100)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), rows_per_slice=25)
     sources = Sources.from_folder(spark, awkward_dir)
     if table == INVOICE.name:
         load_star(warehouse, sources, Run(), dimensions=INVOICE.lookup_tables)
@@ -81,7 +82,9 @@ def test_any_batches_and_stops_give_the_batch_result(
     assert_matches_sql(warehouse.read(table).drop(*LOAD_STAMPS), sql, awkward_dir)
 
 
-def test_an_invoice_whose_vendor_is_gone_loses_its_rows_for_good(spark, warehouse):
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_IDS, 0], ids=["broadcast", "shuffled"])
+def test_an_invoice_whose_vendor_is_gone_loses_its_rows_for_good(spark, warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_limit)
     sources = sources_with(spark)
     load_star(warehouse, sources, Run(), dimensions=INVOICE.lookup_tables)
 
