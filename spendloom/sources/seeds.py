@@ -1,7 +1,14 @@
-"""CSV seeds: hand-kept or exported files with a header line, loaded with declared column types."""
+"""CSV seeds: hand-kept or exported files with a header line, loaded with declared or inferred column types.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's own parser is lenient: it reads ``1,5`` as 15, rounds surplus decimals and takes ``2024`` for a date.
+Fields are therefore read as text, and cast only if the whole of each has the form of its type.
+"""
 
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from spendloom.operators.columns import quoted
 from spendloom.sources.store import TableStore, Version
 
 # RFC 4180 quoting, under which a backslash is an ordinary character, and no trimming of values.
@@ -16,27 +23,153 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_MAX_DIGITS = 38
+
+# The types that a seed may have, each with the name of its kind and the form of its fields.
+_KINDS = {
+    T.IntegralType: ("integer", "-?[0-9]+"),
+    T.DecimalType: ("decimal", _NUMBER),
+    T.FractionalType: ("float", f"{_NUMBER}([eE][-+]?[0-9]+)?|NaN|-?Infinity"),
+    T.DateType: ("date", _DATE),
+    T.TimestampNTZType: ("timestamp", f"{_DATE} {_TIME}"),
+    T.TimestampType: ("timestamp", f"{_DATE} {_TIME}(Z|[-+][0-9]{{2}}:[0-9]{{2}})?"),
+    T.BooleanType: ("boolean", "(?i)true|false"),
+    T.StringType: ("text", None),
+}
+
+# An undeclared column takes the first of these that all its fields fit. A decimal gets the digits that it needs.
+_INFERRED = (T.LongType(), T.DecimalType(), T.DateType(), T.TimestampNTZType(), T.BooleanType())
+
 
 def write_seed(rows: DataFrame, folder: str) -> None:
     """Export rows to a new CSV folder, from which :func:`read_seed` gets every value back.
 
     The one exception is empty text, which comes back as null.
     """
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(folder, lineSep="\n", quoteAll=True)
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType)]
+    without_exponents = rows.withColumns({name: F.col(quoted(name)).try_cast("string") for name in decimals})
+    formats = {"timestampNTZFormat": _TIME_FORMAT, "timestampFormat": f"{_TIME_FORMAT}XXX"}
+    without_exponents.write.options(**_DIALECT, **formats).csv(folder, lineSep="\n", quoteAll=True)
 
 
-def read_seed(spark: SparkSession, path: str, schema: str, line_ending: str = "\n") -> DataFrame:
+def read_seed(spark: SparkSession, path: str, schema: T.StructType | str, line_ending: str = "\n") -> DataFrame:
     """Read CSV files; an empty field is null.
 
-    Reading fails on a header that differs from ``schema`` and on a value that doesn't fit its type.
-    Values may hold line breaks, so each file is one task: spread a large seed over many files. The line
-    ending is stated rather than detected, since detection also rewrites line breaks inside values.
+    Reading fails on a header that differs from ``schema``, and on a value that its type can't hold exactly, which
+    is named with its file and column. Values may hold line breaks, so each file is one task: spread a large seed
+    over many files. The line ending is stated rather than detected, since detection also rewrites line breaks
+    inside values.
+    """
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in declared.names])
+    return _read_text(spark, path, line_ending, as_text).select(*map(_typed_or_refused, declared))
+
+
+def infer_schema(spark: SparkSession, path: str, declared: str = "", line_ending: str = "\n") -> T.StructType:
+    """The columns of CSV files, with the types ``declared`` for some and the others' found from all their values.
+
+    That is the first that fits of bigint, decimal, date, timestamp and boolean. Otherwise, and without any value,
+    a column is text.
+    """
+    texts = _read_text(spark, path, line_ending)
+    types = {field.name: field.dataType for field in (T.StructType.fromDDL(declared) if declared else ())}
+    if absent := sorted(set(types) - set(texts.columns)):
+        raise ValueError(f"{path} doesn't have the declared columns {absent}")
+    if undeclared := [name for name in texts.columns if name not in types]:
+        evidence = texts.agg(*(_evidence(F.col(quoted(name))) for name in undeclared)).first()
+        types.update(zip(undeclared, map(_first_fitting, evidence)))
+    return T.StructType([T.StructField(name, types[name]) for name in texts.columns])
+
+
+def load_seed(
+    store: TableStore, table: str, path: str, schema: str, line_ending: str = "\n", infer_others: bool = False
+) -> Version:
+    """Replace ``table`` with the content of CSV files. If they are refused, the table stays as it was.
+
+    With ``infer_others``, ``schema`` need list only some of the columns, or none. The table's notes say which.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, lineSep=line_ending, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    whole = infer_schema(store.spark, path, schema, line_ending) if infer_others else schema
+    notes = {"declared": T.StructType.fromDDL(schema).names if schema else []}
+    return store.replace(table, read_seed(store.spark, path, whole, line_ending), notes)
+
+
+def describe_seed(store: TableStore, table: str) -> DataFrame:
+    """Per column of a loaded seed: its kind, whether that was declared, and its rows, nulls and distinct values."""
+    rows, declared = store.read(table), store.notes(table)["declared"]
+    cells = rows.select(F.posexplode(F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns))))
+    values = cells.groupBy("pos", "col").count()
+
+    def described(position: int, field: T.StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(_kind_and_form(field.dataType)[0]).alias("column_kind"),
+            F.lit(field.name in declared).alias("is_declared"),
+            F.expr(f"coalesce(sum(count) FILTER (WHERE pos = {position}), 0) AS row_count"),
+            F.expr(f"coalesce(sum(count) FILTER (WHERE pos = {position} AND col IS NULL), 0) AS null_count"),
+            F.expr(f"count(col) FILTER (WHERE pos = {position}) AS distinct_count"),
+        )
+
+    columns = values.agg(F.array(*(described(*numbered) for numbered in enumerate(rows.schema))).alias("columns"))
+    return columns.select(F.inline("columns"))
+
+
+def _read_text(spark: SparkSession, path: str, line_ending: str, schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.options(**_DIALECT)
+    return reader.csv(path, schema, lineSep=line_ending, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _kind_and_form(data_type: T.DataType) -> tuple[str, str | None]:
+    for family, described in _KINDS.items():
+        if isinstance(data_type, family):
+            return described
+    raise ValueError(f"a seed can't have a column of type {data_type.simpleString()}")
+
+
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A(?:{form})\z")
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """The value of a field; null unless the type holds it exactly."""
+    _, form = _kind_and_form(data_type)
+    if isinstance(data_type, T.DecimalType):
+        form = rf"(?!.*\.[0-9]{{{data_type.scale},}}[1-9]){form}"
+    return F.when(_has_form(text, form), text.try_cast(data_type)) if form else text
+
+
+def _typed_or_refused(field: T.StructField) -> Column:
+    text, fault = F.col(quoted(field.name)), f"column {field.name} of type {field.dataType.simpleString()} can't hold"
+    refusal = F.raise_error(F.format_string("%s: %s '%s'", "_metadata.file_name", F.lit(fault), text))
+    return F.coalesce(_typed(text, field.dataType), F.when(text.isNotNull(), refusal)).alias(field.name)
+
+
+def _evidence(text: Column) -> Column:
+    """Aggregate: which of the inferred types all fields fit, and the most digits on either side of a point."""
+
+    def fits(data_type: T.DataType) -> Column:
+        if isinstance(data_type, T.DecimalType):
+            return _has_form(text, _NUMBER)
+        return F.when(text.isNotNull(), _typed(text, data_type).isNotNull())
+
+    def longest(digits: str) -> Column:
+        return F.max(F.length(F.regexp_extract(text, digits, 1)))
+
+    return F.struct(
+        F.array(*(F.bool_and(fits(data_type)) for data_type in _INFERRED)).alias("fits"),
+        longest(r"\A-?0*([0-9]*)").alias("whole"),
+        longest(r"\A-?[0-9]+\.([0-9]*)").alias("written"),
+        longest(r"\A-?[0-9]+\.([0-9]*[1-9])").alias("significant"),
+    )
 
 
-def load_seed(store: TableStore, table: str, path: str, schema: str, line_ending: str = "\n") -> Version:
-    """Replace ``table`` with the content of CSV files. If they are refused, the table stays as it was."""
-    return store.replace(table, read_seed(store.spark, path, schema, line_ending))
+def _first_fitting(evidence: Row) -> T.DataType:
+    for data_type, fits in zip(_INFERRED, evidence.fits):
+        if fits and not isinstance(data_type, T.DecimalType):
+            return data_type
+        if fits and evidence.whole + evidence.significant <= _MAX_DIGITS:
+            return T.DecimalType(_MAX_DIGITS, min(evidence.written, _MAX_DIGITS - evidence.whole))
+    return T.StringType()

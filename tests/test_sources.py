@@ -1,4 +1,5 @@
 from datetime import datetime
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from spendloom.operators.columns import ColumnMismatchError
 from spendloom.session import run_each
 from spendloom.sources import discovery, files, seeds
+from spendloom.sources import store as store_module
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
 from spendloom.sources.scratch import scratch_folder, stage, temporary_stages
@@ -23,7 +25,7 @@ PAIRS = "id bigint, value string"
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "store"), ids_per_slice=10)
+    return TableStore(spark, str(tmp_path / "store"), rows_per_slice=10)
 
 
 def test_a_missing_table_is_an_error_unless_its_schema_is_known(store):
@@ -67,6 +69,39 @@ def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, store):
     assert store.read("t", near=frame(spark, "id bigint", 12)).count() == 10
 
 
+def test_sparse_ids_make_no_more_folders_than_dense_ones(spark, tmp_path):
+    sparse = spark.range(500).selectExpr("xxhash64(id) AS id", "'old' AS value")
+    assert len(TableStore(spark, f"{tmp_path}/usual").merge("t", sparse, ["id"]).folders) == 1
+    assert 3 <= len(TableStore(spark, f"{tmp_path}/fine", rows_per_slice=100).merge("t", sparse, ["id"]).folders) <= 7
+
+
+@pytest.mark.parametrize("key", ["id", "value"], ids=["integer key", "text key"])
+def test_untouched_slices_survive_a_merge_after_a_reload(spark, store, key):
+    rows = spark.range(100).selectExpr("id * id AS id", "string(id) AS value")
+    first = store.replace_sliced("t", rows, rows.select(key))
+    second = store.merge("t", frame(spark, PAIRS, (49, "7")), [key])
+    assert len(first.folders) == 10 and len(first.folders.keys() & second.folders.keys()) == 9
+    assert rows_of(store.read("t")) == rows_of(rows)
+
+
+def test_a_slice_that_has_grown_is_cut_and_another_key_slices_anew(spark, store):
+    rows = spark.range(60).selectExpr("id", "string(id) AS value")
+    assert len(store.merge("t", rows.where("id < 15"), ["id"]).folders) == 1
+    assert len(store.merge("t", rows.where("id >= 15"), ["id"]).folders) == 6
+    store.merge("t", frame(spark, PAIRS, (-1, "59")), ["value"])
+    assert rows_of(store.read("t"), "id") == [(number,) for number in range(-1, 59)]
+
+
+def test_appends_leave_stored_folders_alone_until_they_pile_up_or_are_cut(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_SLICE", 3)
+    batches = [(0, 30), (30, 31), (31, 32), (32, 33), (33, 60)]
+    folders = [store.append("t", spark.range(*batch), "id").folders.keys() for batch in batches]
+    assert [len(each) for each in folders] == [3, 4, 5, 3, 6]
+    assert folders[0] < folders[1] < folders[2] and len(folders[0] & folders[4]) == 2
+    assert rows_of(store.read("t")) == rows_of(spark.range(60))
+    assert store.read("t", near=spark.range(99, 100)).count() == 10
+
+
 def test_a_merge_can_remove_keys_and_follow_a_replacement(spark, store):
     store.replace("t", frame(spark, PAIRS, (1, "a"), (25, "b"), (-(2**63), "c")))
     store.merge("t", frame(spark, PAIRS, (1, "new")), ["id"])
@@ -155,6 +190,62 @@ def test_seeds_with_a_wrong_header_or_value_are_refused(store, tmp_path, content
     assert store.names() == []
 
 
+@pytest.mark.parametrize(
+    ("data_type", "text"),
+    [
+        ("decimal(18,2)", "1,5"),
+        ("decimal(18,2)", "1.239"),
+        ("decimal(3,2)", "10"),
+        ("date", "2024"),
+        ("date", "2024-03-01 junk"),
+        ("date", "2023-02-29"),
+        ("timestamp_ntz", "2024-03-01 10:00:00.1234567"),
+        ("smallint", "40000"),
+        ("bigint", " 1"),
+        ("bigint", "1\n"),
+        ("boolean", "yes"),
+    ],
+)
+def test_seeds_refuse_what_a_lenient_parser_would_bend(store, tmp_path, data_type, text):
+    # The faulty values are made up for the test.
+    (tmp_path / "seed.csv").write_text(f'id,value\n1,"{text}"\n')
+    with pytest.raises(Exception, match="seed.csv: column value"):
+        seeds.load_seed(store, "seed", f"{tmp_path}/seed.csv", f"id int, value {data_type}")
+
+
+def test_undeclared_seed_types_are_found_from_all_values_of_all_files(store, tmp_path):
+    columns = {
+        "account": ("007", "12", "string"),
+        "amount": ("1.500", "2", "decimal(5,2)"),
+        "whole": ("-9223372036854775808", "007", "bigint"),
+        "beyond": ("1", "9223372036854775808", "decimal(38,0)"),
+        "price": ("1", "-0.250", "decimal(38,3)"),
+        "too_wide": ("9" * 30, "0." + "1" * 9, "string"),
+        "day": ("2024-02-29", "", "date"),
+        "no_day": ("2024-02-29", "2023-02-29", "string"),
+        "time": ("2024-01-01 00:00:00", "2024-01-01 23:59:59.5", "timestamp_ntz"),
+        "mixed": ("2024-01-01", "2024-01-01 00:00:00", "string"),
+        "flag": ("TRUE", "true", "boolean"),
+        "padded": ("1", "1 ", "string"),
+        "blank": ("", "", "string"),
+    }
+    (tmp_path / "csv").mkdir()
+    for part in (0, 1):
+        lines = ",".join(columns), ",".join(case[part] for case in columns.values())
+        (tmp_path / "csv" / f"{part}.csv").write_text("\n".join(lines))
+    seeds.load_seed(store, "seed", f"{tmp_path}/csv", "amount decimal(5,2), account string", infer_others=True)
+    assert store.read("seed").dtypes == [(name, case[2]) for name, case in columns.items()]
+    assert rows_of(store.read("seed"), "account", "amount") == [("007", Decimal("1.5")), ("12", 2)]
+    described = {name: tuple(facts) for name, *facts in seeds.describe_seed(store, "seed").collect()}
+    assert [described[name] for name in ("amount", "day", "flag")] == [
+        ("decimal", True, 2, 0, 2),
+        ("date", False, 2, 1, 1),
+        ("boolean", False, 2, 0, 1),
+    ]
+    with pytest.raises(ValueError, match="absent"):
+        seeds.infer_schema(store.spark, f"{tmp_path}/csv", "absent int")
+
+
 def test_seeds_from_windows(spark, tmp_path):
     (tmp_path / "seed.csv").write_bytes(b'id,value\r\n1,a\r\n2,"b\r\nc"\r\n')
     assert rows_of(seeds.read_seed(spark, f"{tmp_path}/seed.csv", PAIRS, "\r\n")) == [(1, "a"), (2, "b\r\nc")]
