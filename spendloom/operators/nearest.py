@@ -5,44 +5,31 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from spendloom.functions.geo import EARTH_RADIUS_MILES, haversine_distance, is_usable_point
 from spendloom.operators.joins import lookup
 from spendloom.operators.union import union_all
 from spendloom.sources.scratch import stage
 
-MAX_INLINE_SITES = 1_000
-
-# Grid search starts with cells about as wide as this many miles, and widens them by this factor.
-_FIRST_CELL_MILES = 0.25
+# The first cells are this many miles wide divided by the number of sites, but no narrower than the least
+# width: the fewer the sites, the less a crowded cell can cost. Each further step widens them by a factor.
+_MILES_PER_SITE = 4_000
+_LEAST_CELL_MILES = 0.25
 _CELL_GROWTH = 4
 
 
-def nearest_site(
-    points: DataFrame, point_id: str, sites: DataFrame, max_inline_sites: int = MAX_INLINE_SITES
-) -> DataFrame:
+def nearest_site(points: DataFrame, point_id: str, sites: DataFrame) -> DataFrame:
     """One row per point: its id, the other columns of its nearest site, and ``distance_mi``.
 
     Both tables have ``latitude`` and ``longitude``. Equal distances go to the site whose other columns
     sort first. Sites without usable coordinates are ignored, and such points get nulls.
-
-    Up to ``max_inline_sites`` sites travel with the plan, so the points aren't shuffled at all. More are
-    searched through a grid.
     """
     details = F.struct(*(name for name in sites.columns if name not in ("latitude", "longitude")))
     usable = is_usable_point("latitude", "longitude")
     sites = sites.where(usable).select(F.struct("latitude", "longitude", details.alias("details")).alias("site"))
-    points = points.select(point_id, "latitude", "longitude")
-
-    few = sites.select(F.to_json("site")).take(max_inline_sites + 1)
-    if len(few) <= max_inline_sites:
-        listed = F.lit(f"[{','.join(text for (text,) in few)}]")
-        inline = F.from_json(listed, ArrayType(sites.schema["site"].dataType))
-        found = points.withColumn("best", F.when(usable, F.array_min(F.transform(inline, _candidate))))
-    else:
-        searched = _search_grid(points.where(usable), point_id, sites)
-        found = union_all([searched, points.where(~usable)], allow_missing_columns=True)
+    points = stage(points.select(point_id, "latitude", "longitude")).rows
+    searched = _search_grid(points.where(usable), point_id, sites)
+    found = union_all([searched, points.where(~usable)], allow_missing_columns=True)
     return found.select(point_id, "best.details.*", "best.distance_mi")
 
 
@@ -57,9 +44,9 @@ def _search_grid(points: DataFrame, point_id: str, sites: DataFrame) -> DataFram
     The 27 cells about a point hold every site within one cell width of it, so a site found that near is
     the nearest. Only the points without one go on to wider cells.
     """
-    places = stage(sites.groupBy("site.latitude", "site.longitude").agg(F.min("site").alias("site"))).rows
+    places, count, _ = stage(sites.groupBy("site.latitude", "site.longitude").agg(F.min("site").alias("site")))
     shifts = F.from_json(F.lit(json.dumps(list(product((-1, 0, 1), repeat=3)))), "array<array<bigint>>")
-    settled, width = [], _FIRST_CELL_MILES
+    settled, width = [], max(_MILES_PER_SITE / max(count, 1), _LEAST_CELL_MILES)
     while True:
         cell = _cell(width)
         about = F.explode(F.transform(shifts, lambda shift: F.zip_with(cell, shift, lambda a, b: a + b)))
@@ -68,7 +55,7 @@ def _search_grid(points: DataFrame, point_id: str, sites: DataFrame) -> DataFram
         nearest = F.min(F.when(candidate["distance_mi"] < 0.999 * width, candidate)).alias("best")
         step = stage(pairs.groupBy(point_id, "latitude", "longitude").agg(nearest), found=F.count("best"))
         settled.append(step.rows.where("best IS NOT NULL"))
-        if step.metrics["found"] == step.row_count:
+        if step.metrics["found"] == step.row_count or not count:
             return union_all(settled)
         points, width = step.rows.where("best IS NULL").drop("best"), width * _CELL_GROWTH
 

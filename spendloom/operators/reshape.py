@@ -13,7 +13,6 @@ from spendloom.operators.columns import pick_columns, quoted
 from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import stage
 
-MAX_PIVOT_COLUMNS = 10_000
 COPIES_PER_BLOCK = 100_000
 
 
@@ -47,15 +46,13 @@ def count_by_discovered_columns(
 ) -> DataFrame:
     """One row per key, with a column of row counts for each value that occurs in ``column``.
 
-    ``name_of`` makes a value's column name, and values with one name share a column. More names than
-    ``MAX_PIVOT_COLUMNS`` are refused, since no table can be that wide.
+    ``name_of`` makes a value's column name, and values with one name share a column. Spark refuses more names
+    than the session's ``spark.sql.pivotMaxValues``.
     """
     counted = rows.groupBy(*key, column).agg(F.count("*").alias("_rows"))
     cells = stage(counted.select(*key, name_of(F.col(column)).alias("_name"), "_rows")).rows
-    names = sorted(name for (name,) in cells.select("_name").distinct().take(MAX_PIVOT_COLUMNS + 1))
-    if len(names) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{column} has values for more than {MAX_PIVOT_COLUMNS} columns")
-    wide = cells.groupBy(*key).pivot("_name", names).sum("_rows") if names else cells
+    wide = cells.groupBy(*key).pivot("_name").sum("_rows")
+    names = wide.columns[len(key) :]
     return wide.selectExpr(*key, *(f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in names))
 
 
@@ -79,15 +76,16 @@ def unpivot(
     return alike.unpivot(kept, melted, field_name, value_name)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, numbered_as: str | None = None) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 
     Large counts are dealt out in blocks, so that no single task has to produce all copies of a row.
+    ``numbered_as`` names a column that counts a row's copies from 1.
     """
     starts = F.expr(f"sequence(0, {times} - 1, {COPIES_PER_BLOCK})")
     blocks = rows.where(f"{times} > 0").withColumn("_start", F.explode(starts))
     most, total = rows.agg(F.max(times), F.sum(times)).first()
     if most and most > COPIES_PER_BLOCK:
         blocks = blocks.repartition(min(total // COPIES_PER_BLOCK + 1, shuffle_partitions(rows.sparkSession)))
-    copies = F.expr(f"sequence(1, least({times} - _start, {COPIES_PER_BLOCK}))")
-    return blocks.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
+    copies = F.expr(f"sequence(_start + 1, _start + least({times} - _start, {COPIES_PER_BLOCK}))")
+    return blocks.withColumn(numbered_as or "_copy", F.explode(copies)).drop(times, "_start", "_copy")

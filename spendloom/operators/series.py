@@ -4,10 +4,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, ShortType
 
 from spendloom.functions import dates
 from spendloom.functions.arithmetic import or_zero
+from spendloom.operators.joins import fan_out
+from spendloom.operators.ordered import OrderedGroups
+from spendloom.operators.reshape import repeat_rows
+from spendloom.sources.scratch import stage
 
 
 def number_series(spark: SparkSession, upper_bound: int, name: str = "number") -> DataFrame:
@@ -52,15 +55,12 @@ def total_per_period(rows: DataFrame, moment: str, value: str, unit: str, start:
 def missing_numbers(rows: DataFrame, key: str, number: str) -> DataFrame:
     """Per key, each ``missing`` number of the series from 1 to the key's ``highest`` number.
 
-    The numbers must be small integers: that bounds a key's set at 32,767 however many rows it has.
+    Gaps are found between neighbouring numbers, so a key may have any number of rows and a gap any length.
     """
-    if not isinstance(rows.schema[number].dataType, (ByteType, ShortType)):
-        raise ValueError(f"{number} must be a tinyint or smallint column")
-    value = F.col(number).cast("int")
-    present = (
-        rows.where(F.col(number) >= 1)
-        .groupBy(key)
-        .agg(F.collect_set(value).alias("_present"), F.max(value).alias("highest"))
-        .where("size(_present) < highest")
-    )
-    return present.selectExpr(key, "explode(array_except(sequence(1, highest), _present)) AS missing", "highest")
+    positive = rows.where(F.col(number) >= 1)
+    from_zero = positive.select(key, F.explode(F.array(F.lit(0), F.col(number).cast("bigint"))).alias("_number"))
+    present = OrderedGroups(from_zero.distinct(), [key], ["_number"])
+    gaps = present.with_next("_next").selectExpr(key, "_number", "_next._number - _number - 1 AS _gap")
+    highest = present.rows.groupBy(key).agg(F.max("_number").alias("highest"))
+    filled = repeat_rows(stage(fan_out(gaps.where("_gap > 0"), highest, [key])).rows, "_gap", numbered_as="_step")
+    return filled.selectExpr(key, "_number + _step AS missing", "highest")

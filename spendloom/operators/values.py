@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -13,8 +13,6 @@ from spendloom.operators.columns import quoted
 from spendloom.operators.ordered import number_rows
 from spendloom.sources.store import MissingTableError, TableStore
 
-MAX_LISTED_VALUES = 10_000
-
 
 def group_by_leading(rows: DataFrame, count: int) -> GroupedData:
     """Group by the first ``count`` columns."""
@@ -39,20 +37,15 @@ def column_values(
     counted = selected.groupBy(column).agg(F.count("*").alias("row_count"))
     ordering = [*(order or [F.desc("row_count")]), F.asc_nulls_first(column)]
     top = counted if limit is None else counted.orderBy(*ordering).limit(limit)
-    if limit is not None and limit <= MAX_LISTED_VALUES:
-        ranked = top.withColumn("value_rank", F.row_number().over(Window.orderBy(*ordering)))
-    else:
-        ranked = number_rows(top, ordering, "value_rank")
-    return ranked.select("value_rank", column, "row_count")
+    return number_rows(top, ordering, "value_rank").select("value_rank", column, "row_count")
 
 
 def list_column_values(
-    store: TableStore, table: str, column: str, default: list[Any] | None = None, **options: Any
+    store: TableStore, table: str, column: str, limit: int, default: list[Any] | None = None, **options: Any
 ) -> list[Any]:
-    """:func:`column_values` of a stored table as a list, for instance to name the columns of a pivot.
+    """The first ``limit`` of a stored table's :func:`column_values` as a list, for instance to name pivot columns.
 
-    A missing table gives ``default``, and is an error without one. More values than
-    ``MAX_LISTED_VALUES`` are refused rather than cut off.
+    A missing table gives ``default``, and is an error without one.
     """
     try:
         rows = store.read(table)
@@ -60,9 +53,7 @@ def list_column_values(
         if default is None:
             raise
         return default
-    listed = column_values(rows, column, **options).orderBy("value_rank").take(MAX_LISTED_VALUES + 1)
-    if len(listed) > MAX_LISTED_VALUES:
-        raise ValueError(f"{table}.{column} has more than {MAX_LISTED_VALUES} values; use column_values()")
+    listed = column_values(rows, column, limit=limit, **options).orderBy("value_rank").collect()
     return [row[column] for row in listed] or default or []
 
 

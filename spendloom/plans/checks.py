@@ -12,6 +12,7 @@ from spendloom.quality import checks, comparisons, rules, sequences
 from spendloom.quality.sequences import RangeRule
 from spendloom.session import run_together
 from spendloom.sources.extracts import Sources
+from spendloom.sources.scratch import stage
 from spendloom.warehouse.source_checks import check_sources, line_terms
 
 PLACEHOLDERS = ("Unknown", "N/A", "TBD", "None")
@@ -102,8 +103,9 @@ def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame
 def check_recency(spark: SparkSession, source_dir: str, now: datetime = datetime(2026, 1, 1, 12)) -> DataFrame:
     """Vendors without invoice activity in the 14 days before ``now``, by time and by date alone."""
     invoices = Sources.from_folder(spark, source_dir).raw("invoices")
+    newest = stage(invoices.groupBy("vendor_id").agg(F.max("updated_at").alias("updated_at"))).rows
     stale = {
-        name: checks.recency(invoices, "updated_at", now, 14, "day", ignore_time, group_by=["vendor_id"])
+        name: checks.recency(newest, "updated_at", now, 14, "day", ignore_time, group_by=["vendor_id"])
         for name, ignore_time in (("with_time", False), ("date_only", True))
     }
     return union_labelled(stale, "rule_name")

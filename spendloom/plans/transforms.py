@@ -3,7 +3,7 @@
 import operator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions import urls
@@ -69,7 +69,8 @@ def group_by_leading_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_column_values(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
     """The vendors that requesters suggest most often."""
-    return values.column_values(_raw(spark, source_dir, "requisition_lines"), "suggested_vendor_id", limit=limit)
+    top = values.column_values(_raw(spark, source_dir, "requisition_lines"), "suggested_vendor_id", limit=limit)
+    return top.withColumn("value_rank", F.col("value_rank").cast("int"))
 
 
 def single_value_with_default(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,13 +83,14 @@ def single_value_with_default(spark: SparkSession, source_dir: str) -> DataFrame
         "max_void": void.agg(F.max("updated_at")),
     }
     never = instant(datetime(1970, 1, 1))
+    found = spark.range(1).select(*(values.single_value(query, default=never) for query in probes.values())).first()
 
-    def with_newer_rows(query: DataFrame) -> DataFrame:
-        value = values.single_value(query, default=never)
-        newer = invoices.where(F.col("updated_at") > value).agg(F.count("*").alias("newer_rows"))
-        return newer.select(value.alias("probe_value"), "newer_rows")
+    def result(probe: str, time: datetime | None) -> Column:
+        value = instant(time) if time else F.lit(None).cast("timestamp_ntz")
+        newer = F.count_if(F.col("updated_at") > value)
+        return F.struct(F.lit(probe).alias("probe"), value.alias("probe_value"), newer.alias("newer_rows"))
 
-    return union_labelled({name: with_newer_rows(query) for name, query in probes.items()}, "probe")
+    return invoices.agg(F.array(*map(result, probes, found)).alias("results")).select(F.inline("results"))
 
 
 def pivot_invoice_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def date_spine_receipts(
 def number_series_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line numbers that each order skips."""
     gaps = series.missing_numbers(_raw(spark, source_dir, "purchase_order_lines"), "po_id", "line_number")
-    return gaps.toDF("po_id", "missing_line_number", "highest_line_number")
+    return gaps.selectExpr("po_id", "int(missing) AS missing_line_number", "int(highest) AS highest_line_number")
 
 
 def safe_arithmetic(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,8 +81,10 @@ def broken_range_rules(
     range itself and ``next_ok`` its upper bound against ``next_lower_bound``. A null bound fails, except
     that nothing is demanded after a group's last range.
     """
-    sortable = rows.withColumns({"_no_lower": F.isnull(lower), "_no_upper": F.isnull(upper)})
-    order = ["_no_lower", lower, "_no_upper", upper, *tie_break]
+    # The serial number lets even a run of identical ranges be cut into segments.
+    serial = F.monotonically_increasing_id()
+    sortable = rows.withColumns({"_no_lower": F.isnull(lower), "_no_upper": F.isnull(upper), "_serial": serial})
+    order = ["_no_lower", lower, "_no_upper", upper, *tie_break, "_serial"]
     neighbours = OrderedGroups(sortable, group_by, order).with_next("_following")
     start, end, following = F.col(lower), F.col(upper), F.col("_following")
 

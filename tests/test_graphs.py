@@ -64,8 +64,7 @@ def miles(a, b):
     return 2 * 3961 * math.asin(math.dist(on_globe(*a), on_globe(*b)) / 2)
 
 
-@pytest.mark.parametrize("max_inline_sites", [1000, 0], ids=["inline", "grid"])
-def test_nearest_site(spark, max_inline_sites):
+def test_nearest_site(spark):
     chance = random.Random(3)
     sites = [(chance.uniform(0, 90), chance.uniform(100, 180)) for _ in range(40)]
     sites += [sites[0], (10.0, 179.99)]
@@ -77,7 +76,7 @@ def test_nearest_site(spark, max_inline_sites):
         numbered = ((number, *place) for number, place in enumerate(places))
         return frame(spark, f"{name} int, latitude double, longitude double", *numbered)
 
-    found = nearest_site(table("id", points + unusable), "id", table("site_id", sites + unusable), max_inline_sites)
+    found = nearest_site(table("id", points + unusable), "id", table("site_id", sites + unusable))
     best = [min((miles(point, site), number) for number, site in enumerate(sites)) for point in points]
     best += [(None, None)] * len(unusable)
     assert_same_rows(found.collect(), [(number, site, distance) for number, (distance, site) in enumerate(best)])

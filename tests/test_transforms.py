@@ -76,9 +76,9 @@ def test_pivot_fills_empty_cells_and_takes_options(orders):
     assert orders.agg(*amounts).first().asDict() == {"not_its_late_n": 2}
 
 
-def test_discovered_pivot_refuses_too_many_columns(orders, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 1)
-    with pytest.raises(ValueError, match="more than 1"):
+def test_discovered_pivot_refuses_more_columns_than_the_session_allows(orders, configure):
+    configure({"spark.sql.pivotMaxValues": "1"})
+    with pytest.raises(Exception, match="pivotMaxValues"):
         reshape.count_by_discovered_columns(orders, ["status"], "buyer", F.upper)
 
 
@@ -127,15 +127,23 @@ def test_column_values_with_condition_order_and_limit(orders):
     assert rows_of(values.column_values(orders, "amount", "buyer = 'a'", [F.desc("amount")], 1)) == [(1, 7, 1)]
 
 
-def test_listed_values_of_a_missing_table_need_a_default(warehouse, orders, monkeypatch):
-    assert values.list_column_values(warehouse, "orders", "buyer", default=["z"]) == ["z"]
+def test_listed_values_of_a_missing_table_need_a_default(warehouse, orders):
+    assert values.list_column_values(warehouse, "orders", "buyer", 5, default=["z"]) == ["z"]
     with pytest.raises(MissingTableError):
-        values.list_column_values(warehouse, "orders", "buyer")
+        values.list_column_values(warehouse, "orders", "buyer", 5)
     warehouse.replace("orders", orders)
-    assert values.list_column_values(warehouse, "orders", "buyer", default=["z"]) == ["a", "b"]
-    monkeypatch.setattr(values, "MAX_LISTED_VALUES", 1)
-    with pytest.raises(ValueError, match="more than 1"):
-        values.list_column_values(warehouse, "orders", "buyer")
+    assert values.list_column_values(warehouse, "orders", "buyer", 5, default=["z"]) == ["a", "b"]
+    warehouse.replace("many", warehouse.spark.range(30_000))
+    assert values.list_column_values(warehouse, "many", "id", 20_000) == list(range(20_000))
+
+
+def test_missing_numbers_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COPIES_PER_BLOCK", 1_000)
+    small = [(1, 5), (1, 2), (1, 2), (1, 0), (2, 1), (2, 2), (3, -4), (3, None), (None, 2)]
+    rows = frame(spark, "id int, number bigint", *small, *((4, number) for number in range(2, 4_000, 2)), (4, 40_000))
+    large = [(4, number, 40_000) for number in range(1, 40_000) if number % 2 or number >= 4_000]
+    expected = [(None, 1, 2), (1, 1, 5), (1, 3, 5), (1, 4, 5), *large]
+    assert rows_of(series.missing_numbers(rows, "id", "number")) == expected
 
 
 def test_single_value_defaults_only_without_rows(spark, orders):
