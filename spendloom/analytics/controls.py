@@ -9,7 +9,7 @@ from spendloom.operators import scd2
 from spendloom.operators.union import union_labelled
 from spendloom.sources.extracts import Sources
 from spendloom.warehouse.dimensions import Dimension
-from spendloom.warehouse.facts import POSTED
+from spendloom.warehouse.facts import APPROVED_STATUSES, POSTED
 
 
 def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -22,7 +22,9 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 def duty_conflicts(sources: Sources) -> DataFrame:
     """Per ``conflict`` and employee, the documents on which they held two roles that should be separate."""
-    requisitions = sources.latest("requisitions").withColumnRenamed("requested_by_id", "employee_id")
+    # A requisition's approved_by_id names whoever decided on it, also if they turned it down.
+    approved = sources.latest("requisitions").where(F.col("requisition_status").isin(*APPROVED_STATUSES))
+    requisitions = approved.withColumnRenamed("requested_by_id", "employee_id")
     orders = sources.latest("purchase_orders").withColumnRenamed("ordered_by_id", "employee_id")
     posted = sources.latest("goods_receipts").where(F.col("gr_status") == POSTED)
     receivers = posted.selectExpr("po_id", "received_by_id AS employee_id").distinct()

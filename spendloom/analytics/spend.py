@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import MONEY_TOTAL, money_total, or_zero
+from spendloom.functions.dates import date_of_key
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import OrderedGroups
+from spendloom.operators.union import union_labelled
+from spendloom.session import run_each
 from spendloom.sources.extracts import Sources
-from spendloom.warehouse.reports import (
-    CYCLE_STAGES,
-    ORDERED_PRODUCT,
-    REQUESTED_PRODUCT,
-    Tables,
-    with_attributes,
-    with_dates,
-)
+from spendloom.sources.scratch import stage
+from spendloom.warehouse.reports import CYCLE_STAGES, ORDERED_PRODUCT, REQUESTED_PRODUCT, with_attributes
+from spendloom.warehouse.tables import Tables
 
 ABC_PERCENTS = {"A": 80, "B": 95}
 
@@ -78,9 +76,10 @@ def spend_rollup(tables: Tables) -> DataFrame:
 
 
 def vendor_concentration(sources: Sources) -> DataFrame:
-    """Each year's vendors by falling order value, with the ``cumulative_amount`` so far and an ABC class.
+    """Each year's vendors ranked by falling order value, with the ``cumulative_amount`` so far and an ABC class.
 
-    A vendor is in the first class whose share of the year's total the vendors before it haven't reached.
+    Ties go to the smaller id. A vendor is in the first class whose share of the year's total the vendors before it
+    haven't reached.
     """
     orders = sources.latest("purchase_orders").where("po_status <> 'Cancelled'")
     yearly = orders.groupBy(F.year("po_date").alias("order_year"), "vendor_id")
@@ -90,10 +89,11 @@ def vendor_concentration(sources: Sources) -> DataFrame:
     classes = (
         F.when(F.expr(f"(so_far - amount) * 100 < total * {percent}"), name) for name, percent in ABC_PERCENTS.items()
     )
-    return ranked.running_total(totals, "amount", "so_far").select(
+    return ranked.running_totals(totals, {"so_far": "amount", "vendor_rank": F.lit(1)}).select(
         "order_year",
         "vendor_id",
         F.col("amount").cast(MONEY_TOTAL),
+        "vendor_rank",
         F.col("so_far").cast(MONEY_TOTAL).alias("cumulative_amount"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
@@ -122,36 +122,14 @@ def requisition_funnel(tables: Tables) -> DataFrame:
 def cycle_time_summary(tables: Tables) -> DataFrame:
     """Per category and stage, the mean, exact median, 90th percentile and maximum of the lifecycle's days.
 
-    The lifecycle's rows aren't produced. Each fact is counted per date, and a combination of dates weighs
-    as much as the rows that it stands for. The percentiles are read off a histogram, whose size is
-    limited by the length of the calendar.
+    The percentiles are read off a histogram, whose size is limited by the length of the calendar.
     """
-
-    def counted(fact: str, name: str, *key: str) -> DataFrame:
-        return tables(fact).groupBy(*key).agg(F.count("*").alias(name))
-
-    ordered = counted("fact_purchase_order", "ordered", "po_bk", *REQUESTED_PRODUCT, "vendor_sk", "po_date_sk")
-    requested = counted("fact_requisition", "requested", *REQUESTED_PRODUCT, "requisition_date_sk")
-    billed = counted("fact_invoice", "billed", *ORDERED_PRODUCT, "invoice_date_sk")
-    first_receipt = F.min("receipt_date_sk").alias("first_receipt_date_sk")
-    received = tables("fact_receipt").groupBy(*ORDERED_PRODUCT).agg(first_receipt)
-
-    rows = with_attributes(ordered, "vendor_sk", tables("dim_vendor"), how="semi")
-    rows = with_attributes(rows, "product_sk", tables("dim_product"), "category", how="inner")
-    rows = lookup(lookup(rows, received, ORDERED_PRODUCT), requested, REQUESTED_PRODUCT)
-    rows = lookup(rows, billed, ORDERED_PRODUCT)
-    rows = with_dates(rows, tables, "requisition_date", "po_date", "first_receipt_date", "invoice_date")
-    timed = rows.select(
-        "category",
-        F.expr("ordered * coalesce(requested, 1) * coalesce(billed, 1) AS weight"),
-        *(F.datediff(end, start).alias(stage) for stage, (start, end) in CYCLE_STAGES.items()),
-    )
-    histogram = (
-        timed.unpivot(["category", "weight"], list(CYCLE_STAGES), "stage", "days")
-        .where("days IS NOT NULL")
-        .groupBy("category", "stage", "days")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    timed = {
+        name: rows.select("category", F.datediff(CYCLE_STAGES[name][1], CYCLE_STAGES[name][0]).alias("days"), "weight")
+        for name, rows in _weighted_date_pairs(tables).items()
+    }
+    known = union_labelled(timed, "stage").where("days IS NOT NULL")
+    histogram = known.groupBy("category", "stage", "days").agg(F.sum("weight").alias("weight"))
     of_stage = Window.partitionBy("category", "stage")
     shares = histogram.withColumns(
         {"so_far": F.sum("weight").over(of_stage.orderBy("days")), "total": F.sum("weight").over(of_stage)}
@@ -182,3 +160,42 @@ def spend_by_vendor_version(sources: Sources, vendor_history: DataFrame) -> Data
     return placed.groupBy(F.col("vendor_code").alias("vendor_bk"), *version).agg(
         F.sum("order_count").alias("order_count"), money_total("total_amount").alias("total_amount")
     )
+
+
+def _weighted_date_pairs(tables: Tables) -> dict[str, DataFrame]:
+    """Per stage, its two dates by category, each pair with the ``weight`` of the lifecycle rows that have it.
+
+    Those rows aren't produced. Facts are counted per date, and a fact whose date a stage doesn't need adds only
+    its count. Whatever multiplies rows is an inner join, in which Spark splits hot keys on either side.
+    """
+
+    def per_date(fact: str, key: list[str], day: str, count: str) -> DataFrame:
+        return tables(fact).groupBy(*key, date_of_key(f"{day}_sk").alias(day)).agg(F.count("*").alias(count))
+
+    def weighted(rows: DataFrame, *counts: str) -> DataFrame:
+        return rows.withColumn("weight", F.expr(" * ".join(f"coalesce({count}, 1)" for count in counts)))
+
+    orders = per_date("fact_purchase_order", ["po_bk", *REQUESTED_PRODUCT, "vendor_sk"], "po_date", "ordered")
+    orders = with_attributes(orders, "vendor_sk", tables("dim_vendor"), how="semi")
+    orders = with_attributes(orders, "product_sk", tables("dim_product"), "category", how="inner")
+    first_receipt = date_of_key(F.min("receipt_date_sk")).alias("first_receipt_date")
+    counted = (
+        lookup(orders, tables("fact_receipt").groupBy(*ORDERED_PRODUCT).agg(first_receipt), ORDERED_PRODUCT),
+        per_date("fact_requisition", REQUESTED_PRODUCT, "requisition_date", "requested"),
+        per_date("fact_invoice", ORDERED_PRODUCT, "invoice_date", "billed"),
+    )
+    orders, requests, bills = (staged.rows for staged in run_each(orders.sparkSession, stage, counted))
+    all_requested = requests.groupBy(*REQUESTED_PRODUCT).agg(F.sum("requested").alias("all_requested"))
+    all_billed = bills.groupBy(*ORDERED_PRODUCT).agg(F.sum("billed").alias("all_billed"))
+    orders = stage(lookup(lookup(orders, all_requested, REQUESTED_PRODUCT), all_billed, ORDERED_PRODUCT)).rows
+
+    requested = lookup(orders, requests, REQUESTED_PRODUCT, "inner")
+    billed = lookup(orders, bills, ORDERED_PRODUCT, "inner")
+    by_day = requested.groupBy("category", *ORDERED_PRODUCT, "requisition_date")
+    both = lookup(by_day.agg(F.expr("sum(ordered * requested) AS pairs")), bills, ORDERED_PRODUCT, "inner")
+    return {
+        "cycle_requisition_to_po": weighted(requested, "ordered", "requested", "all_billed"),
+        "cycle_po_to_receipt": weighted(orders, "ordered", "all_requested", "all_billed"),
+        "cycle_receipt_to_invoice": weighted(billed, "ordered", "all_requested", "billed"),
+        "cycle_requisition_to_invoice": weighted(both, "pairs", "billed"),
+    }

@@ -59,3 +59,9 @@ def month_key(day: ColumnOrName) -> Column:
 def date_key(day: ColumnOrName) -> Column:
     """The date as the number yyyymmdd."""
     return month_key(day) * 100 + F.dayofmonth(day)
+
+
+def date_of_key(key: ColumnOrName) -> Column:
+    """The day of a yyyymmdd number; null for 0."""
+    key = F.nullif(key, F.lit(0))
+    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)

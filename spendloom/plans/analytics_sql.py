@@ -92,7 +92,8 @@ DUTY_CONFLICTS = with_tables(
     source_tables("requisitions", "purchase_orders"),
     """SELECT 'approved_own_requisition' AS conflict, requested_by_id AS employee_id, count(*) AS document_count,
         sum(total_amount) AS total_amount
-    FROM latest_requisitions WHERE requested_by_id = approved_by_id GROUP BY ALL
+    FROM latest_requisitions WHERE requested_by_id = approved_by_id AND requisition_status IN ('Approved', 'Converted')
+    GROUP BY ALL
     UNION ALL SELECT 'approved_own_order', ordered_by_id, count(*), sum(total_amount)
     FROM latest_purchase_orders WHERE ordered_by_id = approved_by_id GROUP BY ALL
     UNION ALL SELECT 'received_own_order', ordered_by_id, count(*), sum(total_amount) FROM latest_purchase_orders
@@ -104,7 +105,8 @@ VENDOR_CONCENTRATION = with_tables(
     source_tables("purchase_orders"),
     """SELECT * EXCLUDE (total), CASE WHEN 5 * (cumulative_amount - amount) < 4 * total THEN 'A'
         WHEN 20 * (cumulative_amount - amount) < 19 * total THEN 'B' ELSE 'C' END AS abc_class
-    FROM (SELECT *, sum(amount) OVER (PARTITION BY order_year ORDER BY amount DESC, vendor_id) AS cumulative_amount,
+    FROM (SELECT *, row_number() OVER (PARTITION BY order_year ORDER BY amount DESC, vendor_id) AS vendor_rank,
+              sum(amount) OVER (PARTITION BY order_year ORDER BY amount DESC, vendor_id) AS cumulative_amount,
               sum(amount) OVER (PARTITION BY order_year) AS total
           FROM (SELECT year(po_date)::INT AS order_year, vendor_id, sum(total_amount) AS amount
                 FROM latest_purchase_orders WHERE po_status <> 'Cancelled' GROUP BY ALL))""",
