@@ -21,6 +21,7 @@ from spendloom.warehouse.dimensions import DIMENSIONS, VENDOR, publish_masked
 from spendloom.warehouse.facts import FACTS
 from spendloom.warehouse.ingest import ingest
 from spendloom.warehouse.loads import repair_unknown_keys
+from spendloom.warehouse.reconciliation import reconcile
 from spendloom.warehouse.source_checks import check_sources
 from spendloom.warehouse.tables import Run, Warehouse
 
@@ -93,6 +94,12 @@ class _Command:
         """Audit the stored tables' keys and version ranges."""
         return self._emit_failures(audit_keys(self.warehouse))
 
+    def reconcile(self) -> bool:
+        """Account for every source line, and store those that the facts lack with the reason."""
+        result = reconcile(self.warehouse, self.sources)
+        self._emit(result.summary)
+        return bool(result.faults)
+
     def mask(self) -> None:
         """Publish copies of the dimensions with their personal columns masked."""
         for dimension in DIMENSIONS:
@@ -115,8 +122,9 @@ class _Command:
     def seed(self) -> None:
         """Load CSV files into a table."""
         options = self.options
-        line_ending = "\r\n" if options.crlf else "\n"
-        print(load_seed(self.warehouse, options.table, options.files, options.schema, line_ending).row_count)
+        line_ending, infer_others = "\r\n" if options.crlf else "\n", options.infer_others or not options.schema
+        loaded = load_seed(self.warehouse, options.table, options.files, options.schema, line_ending, infer_others)
+        print(loaded.row_count)
 
     def unused(self) -> None:
         """List the data folders that no current table reads."""
@@ -162,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_Command.repair, sources, warehouse, run)
     add(_Command.test, warehouse, output)
     add(_Command.audit, warehouse, output)
+    add(_Command.reconcile, sources, warehouse, output)
     add(_Command.mask, warehouse)
     report = add(_Command.report, warehouse, output)
     report.add_argument("name", choices=reports.REPORTS)
@@ -173,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     seed = add(_Command.seed, warehouse)
     seed.add_argument("table")
     seed.add_argument("--files", required=True)
-    seed.add_argument("--schema", required=True, help="such as 'id bigint, name string'")
+    seed.add_argument("--schema", default="", help="such as 'id bigint, name string'; inferred if left out")
+    seed.add_argument("--infer-others", action="store_true", help="the schema lists only some of the columns")
     seed.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
     add(_Command.unused, warehouse)
     query = add(_Command.query, sources, output)

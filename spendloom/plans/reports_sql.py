@@ -1,7 +1,7 @@
 """The standing reports in DuckDB SQL, with every combination of fact rows spelled out."""
 
-from spendloom.plans.dimensions_sql import with_tables
-from spendloom.plans.facts_sql import star_tables
+from spendloom.plans.dimensions_sql import history_tables, with_tables
+from spendloom.plans.facts_sql import LINE_IDS, RUNS, rows_written, star_tables
 
 _VARIANCE_TEXT = """if(round(price_variance_pct, 2) < 0, '-', '')
     || format('{:,.2f}%', abs(round(price_variance_pct, 2))::DOUBLE) AS variance_text"""
@@ -98,3 +98,33 @@ REPORT_LIFECYCLE = with_tables(
     LEFT JOIN deliveries USING (po_bk, product_sk) LEFT JOIN dim_location USING (location_sk)
     LEFT JOIN fact_invoice USING (po_bk, product_sk)""",
 )
+
+
+def _stored_after_each_run(fact: str) -> str:
+    return f"""stored_{fact} AS MATERIALIZED (
+        SELECT * FROM ({rows_written(fact)}) JOIN runs ON load_run <= run
+        QUALIFY load_run = max(load_run) OVER (PARTITION BY run, {LINE_IDS[fact]}))"""
+
+
+# Surrogate keys never change, so the final dimensions serve the facts of every run.
+LIVE_REPORT_VIEWS = with_tables(
+    [f"runs AS (SELECT unnest({list(RUNS)}) AS run)", *map(_stored_after_each_run, LINE_IDS)],
+    f"""SELECT run AS load_run, report_name, count(shown.run) AS row_count,
+        coalesce(sum(amount), 0)::DECIMAL(38,3) AS control_total
+    FROM runs CROSS JOIN (SELECT unnest(['report_delivery_variance', 'report_requisition_to_orders',
+        'report_price_variance', 'report_vendor_performance', 'report_lifecycle']) AS report_name)
+    LEFT JOIN (WITH {", ".join(history_tables("vendor"))}
+        SELECT run, 'report_delivery_variance' AS report_name, quantity_this_receipt::DECIMAL(38,3) AS amount
+        FROM stored_fact_receipt WHERE receipt_date_sk <> 0
+        UNION ALL SELECT run, 'report_requisition_to_orders', po_line_total
+        FROM stored_fact_requisition JOIN stored_fact_purchase_order USING (run, requisition_bk, product_sk)
+        UNION ALL SELECT run, 'report_price_variance', price_variance FROM stored_fact_invoice WHERE is_disputed
+        UNION ALL SELECT run, 'report_vendor_performance', sum(po_line_total)::DECIMAL(38,3)
+        FROM stored_fact_purchase_order JOIN dim_vendor USING (vendor_sk)
+        LEFT JOIN stored_fact_receipt USING (run, po_bk, product_sk)
+        LEFT JOIN stored_fact_invoice USING (run, po_bk, product_sk) GROUP BY run, vendor_name
+        UNION ALL SELECT run, 'report_lifecycle', po_line_total
+        FROM stored_fact_purchase_order LEFT JOIN stored_fact_requisition USING (run, requisition_bk, product_sk)
+        LEFT JOIN stored_fact_invoice USING (run, po_bk, product_sk)) shown USING (run, report_name)
+    GROUP BY ALL""",
+)

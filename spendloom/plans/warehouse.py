@@ -6,9 +6,10 @@ from spendloom.plans.workspace import HALF_YEAR_CLOSE, replayed_runs, scratch_wa
 from spendloom.sources.extracts import Sources
 from spendloom.sources.scratch import scratch_folder
 from spendloom.warehouse.audit import audit_keys
-from spendloom.warehouse.data_tests import run_data_tests
+from spendloom.warehouse.data_tests import broken_business_keys, run_data_tests
 from spendloom.warehouse.facts import FACTS
 from spendloom.warehouse.ingest import ingest
+from spendloom.warehouse.reconciliation import reconcile
 from spendloom.warehouse.runs import control_table, full_load, incremental_run
 from spendloom.warehouse.tables import Run, Warehouse
 
@@ -43,3 +44,13 @@ def warehouse_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse and audit its natural keys, foreign keys and version ranges."""
     return audit_keys(stored_star(spark, source_dir, FACTS, ["dim_date"]))
+
+
+def check_business_key_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and list document numbers that lead nowhere and vendors that have left the master."""
+    return broken_business_keys(stored_star(spark, source_dir, FACTS), Sources.from_folder(spark, source_dir))
+
+
+def source_to_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and account for every source line, as loaded or as left out for a named reason."""
+    return reconcile(stored_star(spark, source_dir, FACTS), Sources.from_folder(spark, source_dir)).summary

@@ -112,3 +112,63 @@ WAREHOUSE_DATA_TESTS = with_tables(
 )
 
 WAREHOUSE_KEY_AUDIT = with_tables(star_tables(), _union(_audit_failures(), "table_name, check_name, failures"))
+
+CHECK_BUSINESS_KEY_LINKS = with_tables(
+    star_tables(),
+    _union(
+        (
+            f"""SELECT '{table}', '{column}', {column}, count(*) FROM {table} ANTI JOIN {parents} USING ({column})
+            WHERE {column} IS NOT NULL AND {tested} GROUP BY ALL"""
+            for table, column, tested, parents in [
+                ("fact_receipt", "po_bk", "true", "fact_purchase_order"),
+                ("fact_invoice", "po_bk", "true", "fact_purchase_order"),
+                ("fact_purchase_order", "requisition_bk", "true", "fact_requisition"),
+                (
+                    "dim_vendor",
+                    "vendor_bk",
+                    "is_current",
+                    """(SELECT vendor_code AS vendor_bk FROM vendor_master
+                    QUALIFY extract_date = max(extract_date) OVER ())""",
+                ),
+            ]
+        ),
+        "table_name, column_name, missing_value, row_count",
+    ),
+)
+
+SOURCE_TO_FACT_RECONCILIATION = with_tables(
+    [
+        *star_tables(),
+        """traced(table_name, outcome, quantity, price) AS (
+            SELECT 'fact_requisition', CASE WHEN requested_by_id IS NULL THEN 'no_requisition'
+                WHEN employee_id IS NULL THEN 'no_requester' WHEN product_sk IS NULL THEN 'no_item' END,
+                quantity, estimated_unit_price
+            FROM requisition_lines LEFT JOIN latest_requisitions USING (requisition_id)
+            LEFT JOIN staff ON employee_id = requested_by_id LEFT JOIN items USING (item_id)
+            UNION ALL SELECT 'fact_purchase_order', CASE WHEN po_number IS NULL THEN 'no_order'
+                WHEN vendor_sk IS NULL THEN 'no_vendor' WHEN product_sk IS NULL THEN 'no_item'
+                WHEN employee_id IS NULL THEN 'no_buyer' END, quantity, agreed_unit_price
+            FROM purchase_order_lines LEFT JOIN latest_purchase_orders USING (po_id) LEFT JOIN items USING (item_id)
+            LEFT JOIN vendors USING (vendor_id) LEFT JOIN staff ON employee_id = ordered_by_id
+            UNION ALL SELECT 'fact_receipt', CASE WHEN gr_status IS NULL THEN 'no_receipt'
+                WHEN gr_status <> 'Posted' THEN 'not_posted' WHEN line.po_id IS NULL THEN 'no_order_line'
+                WHEN po_number IS NULL THEN 'no_order' WHEN vendor_sk IS NULL THEN 'no_vendor'
+                WHEN product_sk IS NULL THEN 'no_item' WHEN employee_id IS NULL THEN 'no_receiver' END,
+                scan.quantity_received, NULL
+            FROM latest_goods_receipt_lines scan LEFT JOIN goods_receipts USING (gr_id)
+            LEFT JOIN purchase_order_lines line USING (po_line_id) LEFT JOIN items USING (item_id)
+            LEFT JOIN latest_purchase_orders head ON head.po_id = line.po_id LEFT JOIN vendors USING (vendor_id)
+            LEFT JOIN staff ON employee_id = received_by_id
+            UNION ALL SELECT 'fact_invoice', CASE WHEN invoice_number IS NULL THEN 'no_invoice'
+                WHEN line.po_id IS NULL THEN 'no_order_line'
+                WHEN line.po_id NOT IN (SELECT po_id FROM purchase_orders) THEN 'no_order'
+                WHEN vendor_sk IS NULL THEN 'no_vendor' WHEN product_sk IS NULL THEN 'no_item' END,
+                quantity_billed, invoiced_unit_price
+            FROM latest_invoice_lines LEFT JOIN latest_invoices USING (invoice_id) LEFT JOIN items USING (item_id)
+            LEFT JOIN vendors USING (vendor_id) LEFT JOIN purchase_order_lines line USING (po_line_id))""",
+    ],
+    """SELECT table_name, coalesce(outcome, 'loaded') AS outcome, count(*) AS line_count,
+        coalesce(sum(if(price IS NULL, quantity, try_cast(round(quantity::DECIMAL(19,3) * price, 2) AS DECIMAL(18,2)))),
+            0)::DECIMAL(38,3) AS control_total
+    FROM traced GROUP BY ALL""",
+)

@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendloom.operators.union import union_all
+from spendloom.operators.union import union_all, union_labelled
 from spendloom.quality import checks, comparisons
 from spendloom.session import run_each
 from spendloom.sources.files import literal_table
@@ -20,11 +21,17 @@ RESULT_SCHEMA = "table_name string, test_name string, column_name string, failur
 
 @dataclass(frozen=True)
 class Parent:
-    """The column that a foreign key must be found in, unless it is one of the ``ignored`` values."""
+    """The column that a foreign key must be found in, unless it is one of the ``ignored`` values.
+
+    The key may be of any type. ``where`` limits the test to some rows, and ``parent_where`` the rows that count as
+    parents.
+    """
 
     table: str
     column: str
-    ignored: Sequence[int] = ()
+    ignored: Sequence[Any] = ()
+    where: str = "true"
+    parent_where: str = "true"
 
 
 @dataclass(frozen=True)
@@ -57,6 +64,13 @@ def run_column_tests(declared: Mapping[str, TableTests], read: Callable[[str], D
     return literal_table(spark, results, RESULT_SCHEMA)
 
 
+def broken_links(declared: Mapping[str, TableTests], read: Callable[[str], DataFrame]) -> DataFrame:
+    """What fails the ``relationships`` tests: each ``missing_value`` by table and column, with its ``row_count``."""
+    linked = {name: tests.relationships for name, tests in declared.items() if tests.relationships}
+    orphans = union_labelled({name: _orphans(read(name), links, read) for name, links in linked.items()}, "table_name")
+    return orphans.selectExpr("table_name", "column_name", "string(key) AS missing_value", "row_count")
+
+
 def _failure_counts(rows: DataFrame, tests: TableTests, read: Callable[[str], DataFrame]) -> Iterator[DataFrame]:
     if tests.not_null:
         nulls = {
@@ -70,15 +84,17 @@ def _failure_counts(rows: DataFrame, tests: TableTests, read: Callable[[str], Da
         strays = checks.accepted_values(rows, column, values)
         yield _one_row_per_column(strays, "accepted_values", {column: "count(1)"})
     if tests.relationships:
-        parents = tests.relationships.items()
-        valid = {column: read(parent.table).select(parent.column) for column, parent in parents}
-        orphans = {column: _orphan_count(column, parent) for column, parent in parents}
-        yield _one_row_per_column(comparisons.orphan_keys(rows, valid), "relationships", orphans)
+        totals = {name: f"coalesce(sum(if(column_name = '{name}', row_count, 0)), 0)" for name in tests.relationships}
+        yield _one_row_per_column(_orphans(rows, tests.relationships, read), "relationships", totals)
 
 
-def _orphan_count(column: str, parent: Parent) -> str:
-    conditions = [f"column_name = '{column}'", *(f"key <> {value}" for value in parent.ignored)]
-    return f"coalesce(sum(row_count) FILTER (WHERE {' AND '.join(conditions)}), 0)"
+def _orphans(rows: DataFrame, links: Mapping[str, Parent], read: Callable[[str], DataFrame]) -> DataFrame:
+    tested = (
+        F.when(F.expr(parent.where) & ~F.col(name).isin(list(parent.ignored)), F.col(name)).alias(name)
+        for name, parent in links.items()
+    )
+    valid = {name: read(link.table).where(link.parent_where).select(link.column) for name, link in links.items()}
+    return comparisons.orphan_keys(rows.select(*tested), valid)
 
 
 def _one_row_per_column(rows: DataFrame, test: str, aggregates: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 from spendloom.operators.columns import ColumnMismatchError, pick_columns, quoted, require_columns
 from spendloom.operators.joins import lookup
@@ -33,13 +33,18 @@ def relationships(
 
 
 def orphan_keys(rows: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Check several integer foreign keys in one scan; ``parent_keys`` holds each column's valid values.
+    """Check several foreign keys in one scan; ``parent_keys`` holds each column's valid values.
 
-    One row per ``column_name`` and non-null ``key`` that isn't valid, with its ``row_count``.
+    One row per ``column_name`` and non-null ``key`` that isn't valid, with its ``row_count``. The key is given as
+    text unless all are integers. Text compares exactly, and is never read as a number.
     """
-    used = unpivot(rows.select(*parent_keys), field_name="column_name", value_name="key", value_type="bigint")
+    types = {column: _common_type(rows.select(column), keys) for column, keys in parent_keys.items()}
+    shared = "bigint" if all(isinstance(each, IntegralType) for each in types.values()) else "string"
+    children = rows.select(*(F.col(column).cast(types[column]) for column in parent_keys))
+    used = unpivot(children, field_name="column_name", value_name="key", value_type=shared)
     counted = used.where("key IS NOT NULL").groupBy("column_name", "key").agg(F.count("*").alias("row_count"))
-    valid = union_labelled({column: keys.toDF("key") for column, keys in parent_keys.items()}, "column_name")
+    parents = {name: keys.select(keys[0].cast(types[name]).cast(shared)) for name, keys in parent_keys.items()}
+    valid = union_labelled({column: keys.toDF("key") for column, keys in parents.items()}, "column_name")
     return counted.join(valid, ["column_name", "key"], "anti")
 
 
@@ -109,3 +114,11 @@ def _counts_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
     return stacked.groupBy(*map(quoted, a.columns)).agg(
         F.expr("sum(if(_in_a, 1, NULL)) AS count_a"), F.expr("sum(if(_in_a, NULL, 1)) AS count_b")
     )
+
+
+def _common_type(a: DataFrame, b: DataFrame) -> DataType:
+    """The type in which the values of two single columns are compared."""
+    types = {a.schema[0].dataType, b.schema[0].dataType}
+    if len(types) == 1:
+        return types.pop()
+    return StringType() if StringType() in types else a.union(b).schema[0].dataType

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from spendloom.quality.column_tests import Parent, TableTests, run_column_tests
+from spendloom.quality.column_tests import Parent, TableTests, broken_links, run_column_tests
+from spendloom.sources.extracts import Sources
 from spendloom.warehouse.facts import POSTED, PURCHASE_ORDER, RECEIPT, REQUISITION, Fact
 from spendloom.warehouse.keys import UNKNOWN_MEMBER
 from spendloom.warehouse.tables import Warehouse, surrogate_key_of
@@ -74,8 +75,30 @@ DATA_TESTS = {
     ),
 }
 
+NEWEST_VENDOR_EXTRACT = "newest_vendor_extract"
+
+# The links that run through document numbers and codes rather than surrogate keys.
+BUSINESS_KEY_LINKS = {
+    "fact_receipt": TableTests(relationships={"po_bk": Parent("fact_purchase_order", "po_bk")}),
+    "fact_invoice": TableTests(relationships={"po_bk": Parent("fact_purchase_order", "po_bk")}),
+    "fact_purchase_order": TableTests(relationships={"requisition_bk": Parent("fact_requisition", "requisition_bk")}),
+    "dim_vendor": TableTests(
+        relationships={"vendor_bk": Parent(NEWEST_VENDOR_EXTRACT, "vendor_code", where="is_current")}
+    ),
+}
+
 
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """Run all declared tests against the stored tables, store the results and return them."""
     warehouse.replace(RESULTS_TABLE, run_column_tests(DATA_TESTS, warehouse.table))
     return warehouse.read(RESULTS_TABLE)
+
+
+def broken_business_keys(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """Document numbers in the stored facts that lead nowhere, and current vendors that have left the master."""
+    newest = sources.arrived_at("vendor_master", sources.newest_arrival("vendor_master"))
+
+    def read(name: str) -> DataFrame:
+        return newest if name == NEWEST_VENDOR_EXTRACT else warehouse.table(name)
+
+    return broken_links(BUSINESS_KEY_LINKS, read)

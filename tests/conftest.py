@@ -35,6 +35,8 @@ def small_segments():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL gives the columns, types and rows that DuckDB gets from it."""
 
 import importlib
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,6 +29,9 @@ SENSITIVE_TO_EMPTY_SOURCES = (
     "vendor_nearest_location",
     "check_sequential_values",
     "check_suite_severity",
+    "cycle_time_summary",
+    "number_series_missing_lines",
+    "source_to_fact_reconciliation",
 )
 
 
@@ -42,25 +46,31 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
+def comparisons(request, spark, awkward_dir, tmp_path_factory):
     """The selected comparisons, several running at once since each is too small to fill the cores."""
     folders = {
-        "sample": str(data_dir / "sf0.001"),
         "awkward": awkward_dir,
         "empty": write_sources(tmp_path_factory.mktemp("empty"), **{table: [] for table in SOURCES}),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("data_dir") / "sf0.001")
 
     def compare(dataset: str, name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[dataset]), sql_of(name), folders[dataset])
+        # Views belong to a session, and the other reports would replace these while they are being read.
+        session = spark.newSession() if name == "live_report_views" else spark
+        assert_matches_sql(QUERIES[name](session, folders[dataset]), sql_of(name), folders[dataset])
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_matches_its_sql]
+    possible = [case for case in selected if case["dataset"] in folders]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
-    yield {(case["dataset"], case["name"]): pool.submit(compare, **case) for case in selected}
+    yield {(case["dataset"], case["name"]): pool.submit(compare, **case) for case in possible}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("dataset", "name"), CASES)
-def test_matches_its_sql(comparisons, dataset, name):
+def test_matches_its_sql(request, comparisons, dataset, name):
+    if dataset == "sample":
+        request.getfixturevalue("data_dir")
     comparisons[dataset, name].result()
 
 
