@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.common import ColumnOrName, as_column
-from spendloom.llm.rows import Ranking, box, null_safe, unbox
+from spendloom.llm.rows import box, null_safe, unbox
 from spendloom.llm.words import word_count
-from spendloom.operators.ordered import number_rows
+from spendloom.operators.ordered import OrderedGroups, number_rows
 from spendloom.sources.scratch import stage
 
 # Sums of expected copies are decimals, which makes them exact and the same under any partitioning.
@@ -22,6 +22,8 @@ _RATE = "decimal(22, 16)"
 _COUNT = "decimal(14, 0)"
 _OFFSET_STEPS = 10**9
 
+_LINE_ORDER = ("size", "draw", "serial")
+
 
 def plan_mix(
     documents: DataFrame,
@@ -72,14 +74,16 @@ def _sample(
         raise ValueError("the share can't be negative, and at least one copy must be allowed")
     measured = F.greatest(word_count("text") if size is None else as_column(size).cast("long"), F.lit(0))
     boxed = box(documents, source=null_safe("source"), size=measured, draw=F.xxhash64(F.lit(seed), "doc_id"))
-    line = Ranking(boxed, "source", ["size", "draw"])
+    # The serial number lets even a run of identical rows be cut into segments.
+    line = OrderedGroups(boxed.withColumn("serial", F.monotonically_increasing_id()), ["source"], _LINE_ORDER)
 
     sizes = line.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_source = weights.groupBy(null_safe("source").alias("source")).agg(F.max("weight").cast("double").alias("weight"))
     targets = _with_targets(sizes.join(by_source, "source", "left"), share, max_copies)
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)), F.lit(max_copies))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
-    placed = line.with_positions(targets.withColumns({"expected": rate.cast(_RATE), "offset": offset.cast(_RATE)}))
+    rates = targets.withColumns({"expected": rate.cast(_RATE), "offset": offset.cast(_RATE)})
+    placed = line.running_totals(rates, {"position": F.lit(1)})
 
     # All documents of a source expect the same copies, so their prefix sum is a multiple of that number.
     end = F.col("position").cast(_COUNT) * F.col("expected") + F.col("offset")

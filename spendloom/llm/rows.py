@@ -1,12 +1,9 @@
 """Carrying the caller's columns through an operator, whatever they are called."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.common import ColumnOrName, as_column
-from spendloom.operators.ordered import OrderedGroups
 
 
 def box(rows: DataFrame, /, **working: ColumnOrName) -> DataFrame:
@@ -26,16 +23,3 @@ def unbox(boxed: DataFrame, /, *copied: str, **computed: ColumnOrName) -> DataFr
 def null_safe(value: ColumnOrName) -> Column:
     """A join key under which null equals null. Its field ``value`` holds the original."""
     return F.struct(as_column(value).alias("value"))
-
-
-class Ranking:
-    """Positions within groups of any size. Rows that tie get consecutive positions, and can be split as well."""
-
-    def __init__(self, boxed: DataFrame, group: str, order: Sequence[str]):
-        distinct = boxed.withColumns({"_serial": F.monotonically_increasing_id(), "_one": F.lit(1)})
-        self._groups = OrderedGroups(distinct, [group], [*order, "_serial"])
-        self.rows = self._groups.rows
-
-    def with_positions(self, groups: DataFrame) -> DataFrame:
-        """The rows joined to their group's row in ``groups``, with ``position``, which counts from 1."""
-        return self._groups.running_total(groups, "_one", "position")
