@@ -14,17 +14,23 @@ _BYTES_PER_ID = 50
 
 
 class KeySet:
-    """Distinct keys, written and measured once, by which other tables are filtered.
+    """The keys of some ``rows``, which are written and measured once, and by which other tables are filtered.
 
     Up to ``MAX_BROADCAST_IDS`` of them filter a table as it is scanned; left to itself, Spark would have
     shuffled it before learning how few they are. More keys give the same rows through a shuffle.
     """
 
-    def __init__(self, keys: DataFrame):
-        text = f"concat_ws('', {', '.join(f'string({quoted(name)})' for name in keys.columns)})"
-        staged = stage(keys.distinct(), weight=F.expr(f"sum(1 + octet_length({text}) div {_BYTES_PER_ID})"))
-        self.keys, self.count = staged.rows, staged.row_count
-        self.is_broadcast = (staged.metrics["weight"] or 0) <= MAX_BROADCAST_IDS
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        text = f"concat_ws('', {', '.join(f'string({quoted(name)})' for name in key)})"
+        weight = F.expr(f"sum(1 + octet_length({text}) div {_BYTES_PER_ID})")
+        self.rows, self.count, measured = stage(rows, weight=weight)
+        self.keys = self.rows.select(*key)
+        self.is_broadcast = (measured["weight"] or 0) <= MAX_BROADCAST_IDS
+
+    @classmethod
+    def distinct(cls, rows: DataFrame, key: Sequence[str]) -> "KeySet":
+        """Just the distinct keys, for when the rows themselves aren't needed."""
+        return cls(rows.select(*key).distinct(), key)
 
     def filter(self, rows: DataFrame, keep: bool = True) -> DataFrame:
         """The rows that have one of the keys, or with ``keep=False`` the others."""
@@ -58,7 +64,7 @@ def lookup(
 
 def matching_rows(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
     """The rows whose ``id_column`` has a value that occurs in ``others``."""
-    return KeySet(others.select(id_column)).filter(rows)
+    return KeySet.distinct(others, [id_column]).filter(rows)
 
 
 def with_missing_keys(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.operators.joins import KeySet
 from spendloom.sources import files
-from spendloom.sources.scratch import stage, temporary_stages
+from spendloom.sources.scratch import temporary_stages
 from spendloom.sources.slices import FIRST_SLICE, MAX_SLICES, ROWS_PER_SLICE, Slicing
 
 # A slice's new rows are brought together for writing, but in this many lanes, so that no slice is one task.
@@ -170,15 +170,14 @@ class TableStore:
         key's first column, and only the slices that hold one of those keys are rewritten.
         """
         head = self._head_for(table, rows)
-        if replacing is None:
-            rows = replacing = stage(rows).rows
-        outdated = KeySet(replacing.select(*key))
+        outdated = KeySet(rows, key) if replacing is None else KeySet.distinct(replacing, key)
+        rows = outdated.rows if replacing is None else rows
         if head.number and not outdated.count:
             return self.annotate(table, notes)
         touched = head.folders_near(outdated.keys)
         before, count = self._counted(head, touched)
         kept = outdated.filter(before, keep=False)
-        slicing = self._refined(head, kept.select(key[0]).union(replacing.select(key[0])), count + outdated.count)
+        slicing = self._refined(head, kept.select(key[0]).union(outdated.keys.select(key[0])), count + outdated.count)
         folders, new, old = self._write_slices(table, slicing, rows, kept if touched else None, outdated.is_broadcast)
         return self._publish(table, head, _with_folders(head, slicing, touched, folders, new + old - count), notes, new)
 

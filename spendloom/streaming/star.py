@@ -57,7 +57,7 @@ def merge_invoice_states(
     rows = stamped(fact_view(warehouse, INVOICE, due, keys), run)
     their_lines = lookup(due.raw(INVOICE.lines), newer.select("invoice_id"), "invoice_id", "semi")
     warehouse.merge(INVOICE.name, rows, [INVOICE.line_id], replacing=their_lines)
-    warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"], replacing=newer)
+    warehouse.merge(INVOICE_STATES, newer.select("invoice_id", "updated_at"), ["invoice_id"])
 
 
 def follow_history(
@@ -80,9 +80,9 @@ def merge_master_rows(store: TableStore, table: str, batch: DataFrame, spec: scd
     observed_table, key = f"{table}_observations", spec.business_key
     observed = scd2.observations(batch, spec)
     if store.head(observed_table):
-        codes = KeySet(observed.select(key))
+        codes = KeySet.distinct(observed, [key])
         earlier = codes.filter(store.read(observed_table, near=codes.keys))
         observed = latest_rows(earlier.unionByName(observed), [key, "extract_date"], spec.source_id)
     observed = stage(observed).rows
-    store.merge(table, scd2.versions(observed, spec), [key], replacing=observed)
-    store.merge(observed_table, observed, [key], replacing=observed)
+    store.merge(table, scd2.versions(observed, spec), [key])
+    store.merge(observed_table, observed, [key])
