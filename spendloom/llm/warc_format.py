@@ -90,14 +90,15 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:
-    """Folded lines are joined by a space, and the values of a repeated field by a comma."""
+    """Folded lines are joined by a space, and values of a field that is repeated in any letter case by a comma."""
     fields: dict[str, str] = {}
-    name = None
+    name, spellings = None, {}
     for line in head.decode(errors="replace").rstrip("\r\n").split("\n"):
         if name and line.startswith((" ", "\t")):
             fields[name] += " " + line.strip(" \t\r")
         else:
             name, _, value = (part.strip(" \t\r") for part in line.partition(":"))
+            name = spellings.setdefault(name.lower(), name)
             fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return fields
 

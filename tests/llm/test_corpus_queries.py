@@ -10,6 +10,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import Document, assert_clashing_columns_kept, frame, prose, with_clashing_columns
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_packing import sequence_lengths
+from tests.test_lost_executors import losing_executors
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -69,6 +70,14 @@ def test_sample_neighbours_reach_their_recall(spark, data_dir):
     assert len(found) == len(wanted) and len(wanted.intersection(found)) >= 0.95 * len(wanted)
 
 
+def test_archives_and_the_mix_stay_the_same_when_executors_are_lost(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    jobs = queries.archived_pages, queries.source_mix
+    with losing_executors(spark):
+        disturbed = [rows_of(job(spark, folder)) for job in jobs]
+    assert disturbed == [rows_of(job(spark, folder)) for job in jobs]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, odd, empty_dir, tokenizer_dir):
     rng = random.Random(12)
     first, passage, own = prose(rng, 400), prose(rng, 60), prose(rng, 300)
