@@ -1,3 +1,3 @@
 """A procure-to-pay warehouse on PySpark: dimension histories, facts, reports and data checks."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -132,7 +132,7 @@ class TableStore:
         head = self.head(table)
         slicing = self._refined(Version(), ids, ids.count())
         folders, count, _ = self._write_slices(table, slicing, rows)
-        content = Version(0, rows.schema.jsonValue(), folders, slicing.column, slicing.cuts, count)
+        content = _with_folders(Version(schema=rows.schema.jsonValue()), slicing, [], folders, count)
         return self._publish(table, head, content, notes, count)
 
     def replace_routed(
@@ -283,8 +283,12 @@ class TableStore:
         version = replace(content, number=head.number + 1, written=written, replaced=replaced, notes=dict(notes or {}))
         file = f"{self.root}/{table}/versions/{version.number:08d}.json"
         files.publish_text(self.spark, file, json.dumps(asdict(version)))
+        self._after_publishing(table)
         return version
 
+    def _after_publishing(self, table: str) -> None:
+        """Lets a subclass react to a table's new version."""
+
 
 def _new_folder(table: str) -> str:
     return f"{table}/data/{files.unique_name()}"
@@ -292,4 +296,5 @@ def _new_folder(table: str) -> str:
 
 def _with_folders(head: Version, slicing: Slicing, gone: Iterable[str], new: dict[str, int], growth: int) -> Version:
     remaining = {folder: head.folders[folder] for folder in sorted(head.folders.keys() - set(gone))}
-    return Version(0, head.schema, remaining | new, slicing.column, slicing.cuts, head.row_count + growth)
+    resliced = replace(head, sliced_by=slicing.column, cuts=slicing.cuts)
+    return replace(resliced, folders=remaining | new, row_count=head.row_count + growth)

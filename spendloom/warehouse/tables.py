@@ -119,13 +119,11 @@ class Warehouse(TableStore):
             for name, define in definitions.items():
                 offer(name, _View(define, set()))
 
-    def _publish(self, table: str, *change, **options) -> Version:
-        version, folder = super()._publish(table, *change, **options), self._folder_of(table)
+    def _after_publishing(self, table: str) -> None:
         if table in SCHEMAS:
             with _changing_views:
-                views = _views.get(self.spark, {}).items()
+                folder, views = self._folder_of(table), _views.get(self.spark, {}).items()
                 self.offer_views({name: view.define for name, view in views if folder in view.table_folders})
-        return version
 
     def _folder_of(self, table: str) -> str:
         """The same text however the warehouse's path was spelled."""
