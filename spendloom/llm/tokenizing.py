@@ -3,11 +3,12 @@
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from spendloom.llm.workers import portions, ship_library, utf8_texts
 
 TOKEN_ID = np.dtype("<u4")
 
-BYTES_PER_PORTION = 500_000
+BYTES_PER_PORTION = 1_000_000
 WORDS_PER_CALL = 256
 
 # About 70 MB per worker. Longer words are rare, and are not remembered.
@@ -28,6 +29,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ARROW_PIECE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+_BOUNDARY = b" \x01 "
 _SPACING_PROBE = " It's  12 o'clock,\tisn't it ?\r\n\n\x0b\x0cOui : déjà ! "
 
 
@@ -65,6 +67,7 @@ class _Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        (self._boundary_ids,) = self.whole([_BOUNDARY])
 
     def whole(self, texts: Iterable[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -72,25 +75,29 @@ class _Encoder:
         return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
     def by_word(self, texts: Iterable[bytes]) -> list[bytes]:
-        # Frequent words are met early, so the newest are the ones to forget.
-        while len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.popitem()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > MAX_REMEMBERED_BYTES:
-                del self._known[word]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._known.get, distinct))
+        new = iter(self._learn([word for word, ids in zip(distinct, known) if ids is None]))
+        encoded = pa.array([next(new) if ids is None else ids for ids in known], pa.large_binary())
+        per_text = pa.ListArray.from_arrays(split.offsets, encoded.take(words.indices))
+        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
+        encoded = list(chain.from_iterable(map(self._in_one_call, calls)))
+        # Frequent words are met early, so a full memory can stay as it is.
+        short = (entry for entry in zip(words, encoded) if len(entry[0]) <= MAX_REMEMBERED_BYTES)
+        self._known.update(islice(short, MAX_REMEMBERED_WORDS - len(self._known)))
         return encoded
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(edges, edges[1:]))))
+    def _in_one_call(self, words: list[bytes]) -> list[bytes]:
+        """Encode the words as one text with a boundary word between them, unless its ids also occur elsewhere."""
+        (ids,) = self.whole([_BOUNDARY.join(words)])
+        parts = ids.split(self._boundary_ids) if self._boundary_ids else []
+        is_clear = len(parts) == len(words) and not any(len(part) % TOKEN_ID.itemsize for part in parts)
+        return parts if is_clear else self.whole(words)
 
 
 @lru_cache(maxsize=1)

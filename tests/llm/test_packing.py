@@ -66,7 +66,8 @@ def test_pieces_that_cannot_fit_are_refused_and_none_are_fine(spark):
 @pytest.mark.parametrize("name, word_by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_exactly_the_ids_of_the_whole_texts(spark, odd, tokenizer_dir, name, word_by_word):
     file = str(tokenizer_dir / name)
-    documents = [*odd, Document(1, "a " * 255), Document(2, "a " * 256), Document(3, "e ́ ΟΔΟΣ 's' x'll")]
+    edge_cases = "a " * 255, "a " * 256, "e \u0301 ΟΔΟΣ 's' x'll \x01 x\x01y \x1f"
+    documents = [*odd, *(Document(1, text) for text in edge_cases)]
     tokenizer, expected = Tokenizer.from_file(file), []
     for document in documents:
         ids = np.array([*tokenizer.encode(document.text or "", add_special_tokens=False).ids, 1], "<u4")
