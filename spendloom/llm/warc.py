@@ -82,14 +82,15 @@ def archive_pages(
 
     is_revisit = (F.col("size") >= min_revisit_bytes) & F.expr("key <> original.key OR copy > 0")
     stored = F.when(is_revisit, 0).otherwise(F.col("size"))
-    last_chunk = F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0)).cast("int")
-    chunks = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk))).select(
+    starts = F.sequence(F.lit(1), F.greatest(stored, F.lit(1)), F.lit(chunk_bytes))
+    parts = F.transform(starts, lambda start: F.substr("payload", start, F.least(stored, F.lit(chunk_bytes))))
+    described = records.select(
         _record_id(F.col("key"), F.col("copy")).alias("record_id"),
-        "chunk_no",
         _headers(is_revisit, stored, fetched_at or datetime.now(UTC)).alias("headers"),
         F.lit(_HTTP_HEAD).alias("http_head"),
-        F.substr("payload", F.col("chunk_no") * chunk_bytes + 1, F.least(stored, F.lit(chunk_bytes))).alias("data"),
+        parts.alias("parts"),
     )
+    chunks = described.select("*", F.posexplode_outer("parts").alias("chunk_no", "data"))
     return write_archives(chunks, folder, in_order=True)
 
 
