@@ -55,7 +55,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     """
     components = _components(_identified_prints(documents, shingle_words), radius)
     leaders = components.groupBy("component").agg(F.min("first").alias("identity"))
-    boxed = box(documents, identity=_identity(), row_hash=F.xxhash64(F.to_json(F.struct("*"))))
+    # With exactly the same key type on both sides, the join reuses the shuffle of the deduplication.
+    identity = _identity().cast(leaders.schema["identity"].dataType)
+    boxed = box(documents, identity=identity, row_hash=F.xxhash64(F.to_json(F.struct("*"))))
     return unbox(deduplicate(boxed, ["identity"], ["row_hash"]).join(leaders, "identity", "semi"))
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -74,5 +75,12 @@ def test_odd_documents_match_brute_force(spark, odd):
     assert_same_rows([(row.doc_id,) for row in kept], [(leader,) for leader in leaders.values()])
 
 
+def test_texts_cross_one_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", kept._jdf.queryExecution().executedPlan().toString())
+    assert sorted(keys) == ["component", "identity", "identity"]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
