@@ -1,7 +1,7 @@
 """A generative model of noisy voters, which turns their votes into the probability of a hidden label.
 
-Given the label, each voter depends on at most one other, along the tree of strongest dependencies (Chow and Liu,
-1968). Voters that echo each other are thus not counted twice. Expectation maximisation fits the tree and the
+Given the label, each voter depends on at most one other, along the strongest dependencies (Chow and Liu,
+1968). Voters that echo each other are thus not counted twice. Expectation maximisation fits those and the
 voting rates to the counts of vote patterns; documents with a known label, if there are any, anchor it.
 """
 
@@ -13,7 +13,10 @@ from spendloom.llm.learning import sigmoid
 
 MAX_ITERATIONS = 50
 PSEUDO_COUNT = 0.05
-MIN_ANCHORED_SHARE = 0.2
+
+# Only voters that go together this closely under both labels may depend on each other. With free dependencies, the
+# model could explain any agreement without the label.
+MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class LabelModel:
         """The probability of the label 1 for each row of zeros and ones."""
         voters, given = np.arange(votes.shape[1]), votes[:, self.parents]
         factors = self.joint[:, voters, votes, self.parents, given] / self._marginals[:, self.parents, given]
-        factors[:, :, 0] = self._marginals[:, 0, votes[:, 0]]
+        factors = np.where(self.parents == voters, self._marginals[:, voters, votes], factors)
         negative, positive = np.log(factors).sum(axis=2)
         return sigmoid(positive - negative + np.log(self.prior / (1 - self.prior)))
 
@@ -59,15 +62,16 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of ``votes``, with how often each was seen and its label, which is NaN if unknown.
 
-    The first guess is that each vote halves the chance of a 0. Where labels cover less than ``MIN_ANCHORED_SHARE``,
-    that guess stands in for the rest of it. Unanchored, the model could explain any agreement by dependence alone.
+    The first guess is that each vote halves the chance of a 0. Unlabelled documents then follow the labelled ones
+    with the same votes, beside which the model counts as one more.
     """
     known = ~np.isnan(labels)
-    belief = guess = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
-    trust = np.where(known, 1, max(MIN_ANCHORED_SHARE - counts[known].sum() / max(counts.sum(), 1), 0))
+    _, pattern = np.unique(votes, axis=0, return_inverse=True)
+    alike, alike_positive = (np.bincount(pattern, counts * each)[pattern] for each in (known, labels == 1))
+    belief = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
     for _ in range(MAX_ITERATIONS):
         model = _best_model(votes, np.array([counts * (1 - belief), counts * belief]))
-        belief, before = trust * guess + (1 - trust) * model.posterior(votes), belief
+        belief, before = np.where(known, labels, (alike_positive + model.posterior(votes)) / (alike + 1)), belief
         if np.allclose(belief, before, atol=1e-4):
             break
     return model
@@ -82,14 +86,17 @@ def _best_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     joint = (together / totals[:, None, None]).reshape(2, voters, 2, voters, 2)
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=2, keepdims=True)
     information = np.einsum("c,ciajb->ij", totals, joint * np.log(joint / independent))
-    return LabelModel(float(totals[1] / totals.sum()), joint, _strongest_tree(information))
+    spread = np.sqrt(independent[:, :, 0, :, 0] * independent[:, :, 1, :, 1])
+    correlation = (joint - independent)[:, :, 1, :, 1] / spread
+    strength = np.where(correlation.min(axis=0) >= MIN_CORRELATION, information, 0)
+    return LabelModel(float(totals[1] / totals.sum()), joint, _strongest_forest(strength))
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree. Node 0 is the root, and its own parent."""
-    parents, joined = np.zeros(len(strength), np.int64), np.arange(len(strength)) == 0
+def _strongest_forest(strength: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning forest of the positive edges. A root is its own parent."""
+    parents, joined = np.arange(len(strength)), np.arange(len(strength)) == 0
     while not joined.all():
         crossing = np.where(np.outer(joined, ~joined), strength, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if crossing[parent, child] > 0 else child, True
     return parents

@@ -29,7 +29,7 @@ COLUMNS = {
     queries.nearest_neighbours: "query_id rank vec_id score",
     queries.toxicity_scores: "doc_id held_out score predicted",
     queries.source_mix: "doc_id size source_size target taken",
-    corpus_pipeline.run: "doc_id piece start length ids_crc32 sequence_id offset",
+    corpus_pipeline.run: "doc_id piece start length ids ids_crc32 sequence_id offset",
 }
 
 

@@ -57,6 +57,13 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert fitted.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]])).round().tolist() == [0, 1]
 
 
+def test_unlabelled_documents_follow_the_labelled_ones_with_the_same_votes():
+    patterns = np.array([[0, 0, 0, 0], [1, 1, 0, 0], [1, 1, 1, 1], [0, 0, 1, 1], [0, 1, 0, 0]])
+    counts, labels = np.array([900, 10, 50, 40, 20]), np.array([0, 1, 1, 1, 0.0])
+    fitted = fit_label_model(np.vstack([patterns] * 2), np.append(counts, 50 * counts), np.append(labels, [np.nan] * 5))
+    assert fitted.posterior(patterns) == pytest.approx(labels, abs=0.2)
+
+
 def test_held_out_documents_are_judged_right_in_a_language_learned_from_labels(spark, model):
     scored = score_toxicity(frame(spark, corpus()[300:]), model)
     assert rows_of(scored, "doc_id", "predicted") == [(at, int(at % 10 < 2)) for at in range(300, 900)]
