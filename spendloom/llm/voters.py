@@ -20,7 +20,7 @@ from spendloom.llm.workers import utf8_texts
 
 # Common English abuse, by kind. Other languages' terms are learned from labels, or passed in.
 LEXICONS = {
-    "name_calling": ("clown", "cretin*", "fool", "idiot*", "imbecile*", "jerk", "loser*", "moron*", "scum*"),
+    "name_calling": ("clown", "cretin*", "fool", "idiot*", "imbecile*", "jerk", "loser*", "moron", "morons", "scum"),
     "contempt": ("disgusting", "dumb", "filth*", "garbage", "pathetic", "stupid*", "trash", "vermin", "worthless"),
     "profanity": ("asshole*", "bastard*", "bitch*", "bullshit", "fuck*", "shit", "shitty"),
     "threats": ("deserve to die", "hope you die", "i will kill you", "i will hurt you", "kill yourself"),
