@@ -26,6 +26,7 @@ from spendloom.llm.words import or_empty
 from spendloom.llm.workers import portions, ship_library
 from spendloom.operators.dedup import deduplicate
 from spendloom.operators.joins import lookup, with_group_totals
+from spendloom.operators.reshape import repeat_rows
 from spendloom.sources.files import list_names, locate, publish_text, unique_name
 from spendloom.sources.scratch import stage
 
@@ -75,10 +76,13 @@ def archive_pages(
         or_empty("html").cast("binary").alias("payload"),
     )
     distinct = keyed.groupBy("key", "page_id", "uri", "digest", F.length("payload").alias("size")).count()
+    counted = stage(distinct, repeated=F.expr("count_if(count > 1)"))
     newest = F.max(F.struct("page_id", "key", "uri")).alias("original")
-    planned = with_group_totals(stage(distinct).rows, ["digest"], newest)
-    payloads = deduplicate(keyed.select("key", "payload"), ["key"], ["key"])
-    records = payloads.join(planned, "key").selectExpr("*", "explode(sequence(0, count - 1)) AS copy")
+    planned = with_group_totals(counted.rows, ["digest"], newest)
+    records = _payloads(keyed).join(planned.drop("count"), "key").withColumn("copy", F.lit(0))
+    if counted.metrics["repeated"]:
+        never_revisited = _payloads(keyed.where(F.length("payload") < min_revisit_bytes))
+        records = records.unionByName(_further_copies(planned, never_revisited))
 
     is_revisit = (F.col("size") >= min_revisit_bytes) & F.expr("key <> original.key OR copy > 0")
     stored = F.when(is_revisit, 0).otherwise(F.col("size"))
@@ -158,6 +162,17 @@ def page_index(chunks: DataFrame) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def _payloads(keyed: DataFrame) -> DataFrame:
+    return deduplicate(keyed.select("key", "payload"), ["key"], ["key"])
+
+
+def _further_copies(planned: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The copies of repeated rows after their first, spread over tasks. Those without a payload get an empty one."""
+    repeated = lookup(planned.where("count > 1"), payloads, "key")
+    further = repeated.withColumns({"count": F.col("count") - 1, "payload": F.coalesce("payload", F.lit(b""))})
+    return repeat_rows(stage(further).rows, "count", numbered_as="copy")
+
+
 def _headers(is_revisit: Column, stored_bytes: Column, fetched_at: datetime) -> Column:
     date = F.lit(f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
     fields = {

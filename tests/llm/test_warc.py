@@ -10,6 +10,7 @@ import pytest
 
 from spendloom.llm.warc import archive_pages, page_index, read_archives, write_archives
 from spendloom.llm.warc_format import CorruptArchiveError, read_chunks, write_record
+from spendloom.operators import reshape
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -91,6 +92,19 @@ def test_small_payloads_can_be_stored_every_time_and_no_pages_give_no_records(sp
     assert page_index(read_archives(spark, str(tmp_path / "none"))).isEmpty()
 
 
+@pytest.mark.parametrize("min_revisit_bytes, refers_to", [(0, 7), (5, None)])
+def test_the_copies_of_a_hot_row_are_spread_over_files(spark, tmp_path, monkeypatch, min_revisit_bytes, refers_to):
+    monkeypatch.setattr(reshape, "COPIES_PER_BLOCK", 10)
+    pages = frame(spark, [(7, "http://a.example/", "hot")] * 400 + [(8, None, "other")], SCHEMA)
+    assert archive_pages(pages, str(tmp_path), min_revisit_bytes=min_revisit_bytes) == 401
+    per_file = [gzip.decompress(file.read_bytes()).count(b"WARC/1.1") for file in tmp_path.glob("*.warc.gz")]
+    assert max(per_file) < 100
+    chunks = read_archives(spark, str(tmp_path))
+    assert len(set(rows_of(chunks, "record_id"))) == 401
+    expected = [listed(7, "hot"), *[listed(7, "hot", refers_to)] * 399, listed(8, "other")]
+    assert_same_rows(page_index(chunks).drop("url").collect(), expected)
+
+
 def test_records_of_other_writers_are_read():
     record = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nX: c\r\ncontent-length: 3\r\n\r\na\n\n\r\n\r\n"
     first, second = read_chunks(io.BytesIO(record * 2), 10)
