@@ -36,10 +36,11 @@ def weigh_documents(documents: DataFrame) -> DataFrame:
     """The documents with what :func:`assign_shards` needs to keep equal texts together.
 
     ``size`` is the UTF-8 bytes plus ``ROW_OVERHEAD_BYTES``, ``tokens`` the words, and ``group`` a hash of the
-    text. A null text weighs as an empty one, and all null texts are one group.
+    text. A null text counts as the empty one, in its weight and in its group.
     """
-    size = F.octet_length(or_empty("text")).cast("long") + ROW_OVERHEAD_BYTES
-    return documents.withColumns({"size": size, "tokens": word_count("text"), "group": F.xxhash64("text")})
+    text = or_empty("text")
+    size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
+    return documents.withColumns({"size": size, "tokens": word_count("text"), "group": F.xxhash64(text)})
 
 
 def assign_shards(

@@ -33,6 +33,7 @@ def test_odd_documents_are_placed_alike_under_any_partitioning_and_written_in_or
     rows = assigned.collect()
     assert_clashing_columns_kept(rows)
     assert set(loads_by_shard(rows)) == {0, 1, 2, 3}
+    assert len({row.group for row in rows}) == len({document.text or "" for document in odd})
     sizes = [(document.doc_id, len((document.text or "").encode()) + 16) for document in odd]
     assert_same_rows([(row.doc_id, row.size) for row in rows], sizes)
     assert_same_rows(assign_shards(weighed.repartition(5), 4).collect(), rows)
