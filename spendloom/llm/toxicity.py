@@ -9,14 +9,15 @@
 A score depends on nothing but the text and the model.
 """
 
+import json
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.common import ColumnOrName
@@ -28,6 +29,7 @@ from spendloom.llm.words import let, words
 from spendloom.llm.workers import batchwise
 from spendloom.operators.dedup import deduplicate
 from spendloom.operators.joins import lookup
+from spendloom.sources.files import publish_text, read_text
 from spendloom.sources.scratch import stage, temporary_stages
 
 # The label model sees each distinct pattern of votes once, so this bounds its input.
@@ -57,6 +59,18 @@ class ToxicityModel:
         """The probability that a text is toxic, from all of it. Null and empty texts score like harmless ones."""
         return batchwise(self._scores, "double", text)
 
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Write the model to a new JSON file, so that its terms can be reviewed and later crawls judged alike."""
+        publish_text(spark, file, json.dumps(asdict(self), default=np.ndarray.tolist, ensure_ascii=False))
+
+    @classmethod
+    def load(cls, spark: SparkSession, file: str) -> "ToxicityModel":
+        """The model that :meth:`save` wrote, which gives exactly the same scores."""
+        stored = json.loads(read_text(spark, file))
+        taught_by = stored["label_model"]
+        label_model = LabelModel(taught_by["prior"], np.array(taught_by["joint"]), np.array(taught_by["parents"]))
+        return cls(Voters(**stored["voters"]), label_model, np.array(stored["weights"]))
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         weights = self.weights.tolist()
         features = map(_features, self.voters.examine(texts))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from spendloom.llm.label_model import fit_label_model
-from spendloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from spendloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from spendloom.llm.voters import Voters
 from tests.comparing import rows_of
 from tests.llm.corpora import Document, assert_clashing_columns_kept, frame, prose, with_clashing_columns
@@ -70,6 +70,16 @@ def test_held_out_documents_are_judged_right_in_a_language_learned_from_labels(s
     assert "zörpf*" in model.voters.learned
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_overwritten(spark, model, tmp_path):
+    file, documents = str(tmp_path / "model.json"), frame(spark, corpus())
+    model.save(spark, file)
+    loaded = ToxicityModel.load(spark, file)
+    assert rows_of(score_toxicity(documents, loaded)) == rows_of(score_toxicity(documents, model))
+    assert np.array_equal(loaded.label_model.accuracies, model.label_model.accuracies)
+    with pytest.raises(FileExistsError):
+        loaded.save(spark, file)
+
+
 def test_given_voters_suffice_without_any_label(spark):
     documents = frame(spark, corpus())
     kept = drop_toxic(documents, train_toxicity_model(documents, frame(spark, [], LABELS), sample_rows=500))
