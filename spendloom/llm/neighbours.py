@@ -4,7 +4,8 @@ A router is learned from a bounded sample, and files every vector under its most
 visits its several most probable ones, where all vectors are scored exactly. How many it must visit depends on
 the data, so :meth:`VectorIndex.probes_for` measures that against a full search.
 
-Vectors and queries meet in cells of bounded size. A crowded partition simply has more cells.
+Vectors and queries meet in cells of bounded size. A crowded partition simply has more cells, and one that no query
+visits is filtered out in the scan.
 
 Tables have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector is null, zero,
 holds a null or a non-finite number, or isn't of the most common length. Of rows with one id, the greatest vector
@@ -26,6 +27,7 @@ from spendloom.llm.routing import Router, learn_router
 from spendloom.llm.workers import batchwise
 from spendloom.operators.dedup import deduplicate
 from spendloom.sources.scratch import stage
+from spendloom.sources.store import TableStore
 
 VECTORS_PER_CELL = 4_096
 QUERIES_PER_CELL = 4_096
@@ -58,12 +60,14 @@ class VectorIndex:
         routes = _routes(self.router, min(max(probes, enough), self.router.partitions))
         routed = stage(_usable(queries, self.router.dimension).withColumn("routes", routes)).rows
         visits = routed.selectExpr("vec_id", "embedding", "posexplode(routes) AS (probe, partition)")
+        visitors = _partition_sizes(visits, self.router)
+        visited = self.vectors.where(F.col("partition").isin(np.flatnonzero(visitors).tolist()))
 
         # A partition's vectors are cut into slices and its visitors into batches. Each pair of those is a cell.
         slices = _parts_per_partition(self.sizes, VECTORS_PER_CELL)
-        batches = _parts_per_partition(_partition_sizes(visits, self.router), QUERIES_PER_CELL)
+        batches = _parts_per_partition(visitors, QUERIES_PER_CELL)
         asking = visits.selectExpr("*", _one_of(batches, "batch"), _each_of(slices, "slice"))
-        offered = self.vectors.selectExpr("*", _each_of(batches, "batch"), _one_of(slices, "slice"))
+        offered = visited.selectExpr("*", _each_of(batches, "batch"), _one_of(slices, "slice"))
         cell = ("partition", "slice", "batch")
 
         def rerank(cell_queries: pa.Table, cell_vectors: pa.Table) -> pa.Table:
@@ -80,6 +84,17 @@ class VectorIndex:
         needed = exact.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0]
         return int(needed or 1)
 
+    def save(self, store: TableStore, table: str) -> None:
+        """Publish vectors and router together. Rows are sorted by partition, so searches skip whole row groups."""
+        notes = {"router": self.router.weights.tolist(), "sizes": self.sizes}
+        store.replace(table, self.vectors.orderBy("partition", "vec_id"), notes)
+
+    @classmethod
+    def load(cls, store: TableStore, table: str) -> "VectorIndex":
+        """The index that :meth:`save` last published under this name."""
+        vectors, notes = store.read(table), store.notes(table)
+        return cls(Router(np.array(notes["router"])), vectors, tuple(notes["sizes"]))
+
 
 def build_index(embeddings: DataFrame, partitions: int | None = None, sample_rows: int = 8_192) -> VectorIndex:
     """Learn the partitions from at most ``sample_rows`` vectors, and index all. An empty table gives an empty index.

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from spendloom.llm import neighbours
-from spendloom.llm.neighbours import build_index
+from spendloom.llm.neighbours import VectorIndex, build_index
 from spendloom.llm.routing import balanced_partition, neighbour_graph
+from spendloom.sources.store import TableStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -61,6 +62,17 @@ def test_a_full_search_in_small_cells_is_exact_with_a_hot_vector_and_odd_rows(sp
     assert_same_rows(rows_of(found, *RESULT), brute_force(vectors, 10, 5))
 
 
+def test_a_saved_index_finds_the_same_and_scans_only_visited_partitions(spark, tmp_path, capsys):
+    embeddings = frame(spark, list(enumerate(made_up_vectors(600, clustered=True).tolist())), SCHEMA)
+    store, index = TableStore(spark, str(tmp_path)), build_index(embeddings)
+    index.save(store, "index")
+    query = embeddings.where("vec_id = 7")
+    found = VectorIndex.load(store, "index").search(query, 5, probes=1)
+    assert len(rows := rows_of(found)) == 5 and rows == rows_of(index.search(query, 5, probes=1))
+    found.explain("formatted")
+    assert "EqualTo(partition," in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_fewer_vectors_than_asked_for_are_all_returned(spark, count):
     vectors = made_up_vectors(count, clustered=False)
