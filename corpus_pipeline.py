@@ -5,11 +5,18 @@ the folder of source tables. All but the last return the columns that they were
 empty table passes through every stage as an empty one.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import mixing, packing, queries, simhash, substring_dedup, toxicity
-from spendloom.sources.scratch import scratch_folder, temporary_stages
+from spendloom.llm.stages import run_stages
+from spendloom.session import build_session
+from spendloom.sources.scratch import scratch_folder
+from spendloom.sources.store import TableStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +59,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read back."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with temporary_stages():
-            apply_stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+    return run_stages(TableStore(spark, scratch_folder(spark, "pipeline")), STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store a table per stage, and last the table "sequences", with one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--sources", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--store", required=True, help="folder of the stored tables")
+    parser.add_argument("--run-id", required=True, help="give that of a stopped run to skip the stages it finished")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spendloom").setLevel(logging.INFO)
+    assemble = "sequences", lambda spark, pieces, sf_dir: packing.assemble_sequences(pieces)
+    run_stages(TableStore(build_session(), options.store), [*STAGES, assemble], options.sources, options.run_id)
+
+
+if __name__ == "__main__":
+    main()
