@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from spendloom.llm import queries, queries_sql
+from spendloom.llm import cli, queries, queries_sql
 from spendloom.sources.scratch import stage
+from spendloom.sources.store import TableStore
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import Document, assert_clashing_columns_kept, frame, prose, with_clashing_columns
 from tests.llm.test_neighbours import brute_force
@@ -99,3 +100,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, odd, empty_dir, tokeniz
     assert_clashing_columns_kept(results["source_mixing"])
     assert sum(row.piece == 0 for row in results["best_fit_packing"]) == len(ids["source_mixing"])
     assert max(sequence_lengths(results["best_fit_packing"])) <= 4096
+
+
+def test_the_command_line_offers_every_job_and_writes_its_result(spark, data_dir, tmp_path):
+    assert {*cli.JOBS.values(), corpus_pipeline.run} == set(COLUMNS)
+    folder, output = str(data_dir / "sf0.001"), str(tmp_path / "verdicts")
+    cli.main(["url_verdicts", "--sources", folder, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), queries_sql.URL_VERDICTS, folder)
+
+
+def test_the_pipeline_command_stores_each_stage_once_and_the_sequences(spark, data_dir, tokenizer_dir, tmp_path):
+    for _ in range(2):
+        corpus_pipeline.main(["--sources", str(data_dir / "sf0.001"), "--store", str(tmp_path), "--run-id", "night"])
+    store = TableStore(spark, str(tmp_path))
+    versions = {name: store.head(name).number for name in store.names()}
+    assert versions == dict.fromkeys([*dict(corpus_pipeline.STAGES), "sequences"], 1)
+    lengths = sorted(len(row.ids) // 4 for row in store.read("sequences").collect())
+    assert lengths and lengths == sorted(sequence_lengths(store.read("best_fit_packing").collect()))
