@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.analytics.spend import _weighted_date_pairs
 from spendloom.operators import joins
 from spendloom.operators.dedup import latest_rows
 from spendloom.operators.joins import lookup, with_group_totals
@@ -104,20 +105,39 @@ def test_a_change_narrows_every_related_table_when_no_ids_can_be_broadcast(spark
     assert all(0 < narrowed < whole for narrowed, whole in zip(usual, sizes(sources)))
 
 
-@pytest.mark.parametrize("hot_fact", ["fact_invoice", "fact_requisition"])
-def test_the_lifecycle_splits_a_key_with_a_third_of_the_lines(spark, warehouse, nothing_is_small, skewed, hot_fact):
+@pytest.fixture(params=["fact_invoice", "fact_requisition"])
+def star_with_hot_key(request, spark, warehouse, skewed):
+    """One of the facts has a third of its lines on one key, over 701 days. Other tables have each key once."""
     one_each = spark.range(5003).selectExpr("id", "id AS key", "id AS noise")
+    day = "date_format(DATE '2024-01-01' + int(id % 701), 'yyyyMMdd')"
 
     def tables(name):
         given = {"po_bk": "key", "requisition_bk": "key", "product_sk": "key", "vendor_sk": "key"}
+        given |= {"requisition_date_sk": day, "invoice_date_sk": day}
         declared = warehouse.table(name)
         if name in ("dim_date", "dim_location", "dim_employee", "fact_receipt"):
             return declared
         given.setdefault(declared.columns[0], "noise")
-        lines = skewed if name == hot_fact else one_each
+        lines = skewed if name == request.param else one_each
         return lines.selectExpr(*(f"CAST({given.get(n, 'NULL')} AS {kind}) AS {n}" for n, kind in declared.dtypes))
 
-    assert largest_task_share(REPORTS["report_lifecycle"](tables)) < 0.1
+    return tables
+
+
+def test_the_lifecycle_splits_a_key_with_a_third_of_the_lines(nothing_is_small, star_with_hot_key):
+    assert largest_task_share(REPORTS["report_lifecycle"](star_with_hot_key)) < 0.1
+
+
+def test_cycle_times_weigh_a_key_with_a_third_of_the_lines_without_a_large_task(nothing_is_small, star_with_hot_key):
+    for name, pairs in _weighted_date_pairs(star_with_hot_key).items():
+        per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("weight"))
+        _, sizes, weights = zip(*per_task.collect())
+        assert sum(weights) == ROWS, name
+        if name == "cycle_po_to_receipt":
+            # This stage needs only counts of the other facts, so it keeps one row per order line.
+            assert sum(sizes) == 5003
+        else:
+            assert max(sizes) < 0.1 * sum(sizes), name
 
 
 def test_deduplication_reduces_rows_before_the_shuffle(skewed, plan_of):
