@@ -1,6 +1,7 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +53,7 @@ def lookup(
     A key that is hot in ``table`` is split only in an inner join; see :func:`fan_out`.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
-    keys = [f"_key_{position}" for position in range(len(pairs))]
-
-    def keyed(side: DataFrame, columns) -> DataFrame:
-        copies = (f"greatest({quoted(name)}, {quoted(name)}) AS {key}" for name, key in zip(columns, keys))
-        return side.selectExpr("*", *copies)
-
-    partners = keyed(table, pairs.values()).drop(*pairs.values())
-    return keyed(rows, pairs).join(partners, keys, how).drop(*keys)
+    return _splittable_join(rows, table, pairs, how, operator.eq)
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
@@ -81,8 +75,7 @@ def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     Spark splits a hot key on both sides of an inner join, but never on the right of a left join. On a table
     from :func:`with_missing_keys`, this inner join gives the rows of a left one.
     """
-    whole = F.struct(*key).alias("_whole")
-    return lookup(rows.select("*", whole), table.select("*", whole).drop(*key), "_whole", "inner").drop("_whole")
+    return _splittable_join(rows, table, {name: name for name in key}, "inner", lambda own, its: own.eqNullSafe(its))
 
 
 def with_group_totals(
@@ -95,3 +88,21 @@ def with_group_totals(
     """
     groups = rows.groupBy(*key).agg(*totals)
     return lookup(rows, groups if having is None else groups.where(having), key, "inner")
+
+
+def _splittable_join(
+    rows: DataFrame, table: DataFrame, pairs: Mapping[str, str], how: str, equal: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """A join that shares its partitioning with no step before or after it.
+
+    The copies of the keys travel in place of the keys, which are copied back afterwards, so each is shuffled once.
+    """
+
+    def copy_of(name: str) -> Column:
+        return F.expr(f"greatest({quoted(name)}, NULL)")
+
+    own = {name: copy_of(name) for name in pairs}
+    theirs = {f"_key_{position}": copy_of(name) for position, name in enumerate(pairs.values())}
+    matches = [equal(F.col(quoted(name)), F.col(key)) for name, key in zip(own, theirs)]
+    partners = table.withColumns(theirs).drop(*pairs.values())
+    return rows.withColumns(own).join(partners, matches, how).withColumns(own).drop(*theirs)

@@ -38,8 +38,12 @@ class HistorySpec:
 
 
 def observations(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
-    """What each extract says about each business key: its attributes and their hash."""
-    return latest_rows(extracts, [spec.source_code, "extract_date"], spec.source_id).select(
+    """What each extract says about each business key: its attributes and their hash.
+
+    A key's rows are brought together, as comparing them needs, before they get the hash, which doesn't compress.
+    """
+    latest = latest_rows(extracts, [spec.source_code, "extract_date"], spec.source_id)
+    return latest.repartition(spec.source_code).select(
         F.col(spec.source_code).alias(spec.business_key),
         "extract_date",
         spec.source_id,

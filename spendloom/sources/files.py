@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Version 2 pages store ids and document numbers as differences from the row before.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def unique_name() -> str:
     """A file or folder name that no other write has used."""
@@ -64,7 +67,7 @@ def write_parquet(
     observation = Observation()
     named = [metric.alias(name) for name, metric in (metrics or {}).items()]
     observed = rows.observe(observation, F.expr("count(1) AS _rows"), *named)
-    observed.select(*columns).write.parquet(folder, partitionBy=partition_by)
+    observed.select(*columns).write.options(**PARQUET_OPTIONS).parquet(folder, partitionBy=partition_by)
     values = dict(observation.get)
     return values.pop("_rows"), values
 

@@ -2,7 +2,8 @@
 
 A line is left out if a record that it can't do without is missing from the sources. A record that
 exists but isn't in its dimension yet gives the unknown member's key. Keys that belong to a header are
-resolved on the headers, which are fewer than the lines.
+resolved on the headers, which are fewer than the lines. Lines get theirs while they are still narrow, and
+meet their header last, so that whole fact rows are never shuffled and a document's lines are stored together.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,9 +30,9 @@ def requisition_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
     """Requested lines with status flags, their estimated total and the days until they were decided."""
     headers = keys.required(sources.latest("requisitions"), EMPLOYEE, "requested_by_id", "requestor_employee_sk")
     headers = keys.optional(headers, EMPLOYEE, "approved_by_id", "approver_employee_sk")
-    lines = lookup(sources.latest("requisition_lines"), headers.drop("notes"), "requisition_id", "inner")
-    lines = keys.required(lines, PRODUCT, "item_id", "product_sk")
+    lines = keys.required(sources.latest("requisition_lines"), PRODUCT, "item_id", "product_sk")
     lines = keys.optional(lines, VENDOR, "suggested_vendor_id", "suggested_vendor_sk")
+    lines = lookup(lines, headers.drop("notes"), "requisition_id", "inner")
 
     status = F.col("requisition_status")
     converted, rejected = status.eqNullSafe("Converted"), status.eqNullSafe("Rejected")
@@ -67,8 +68,8 @@ def purchase_order_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
     headers = keys.required(headers, EMPLOYEE, "ordered_by_id", "buyer_employee_sk")
     headers = keys.optional(headers, EMPLOYEE, "approved_by_id", "approver_employee_sk")
     lines = lookup(sources.latest("purchase_order_lines"), estimates, "requisition_line_id")
-    lines = lookup(lines, headers.drop("notes"), "po_id", "inner")
     lines = keys.required(lines, PRODUCT, "item_id", "product_sk")
+    lines = lookup(lines, headers.drop("notes"), "po_id", "inner")
 
     unit_saving = F.col("estimated_unit_price") - F.col("agreed_unit_price")
     return lines.select(
@@ -92,10 +93,15 @@ def purchase_order_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
     )
 
 
-def posted_receipt_lines(sources: Sources) -> DataFrame:
-    """The distinct lines of posted receipts, with their receipt's number, date and receiver."""
+def posted_receipt_lines(sources: Sources, keys: KeyResolver | None = None) -> DataFrame:
+    """The distinct lines of posted receipts, with their receipt's number, date and receiver.
+
+    With ``keys`` the receiver is given by its key, which is null for one that isn't in the master.
+    """
     posted = sources.latest("goods_receipts").where(F.col("gr_status") == POSTED)
     receipts = posted.select("gr_id", "gr_number", "receipt_date", "received_by_id")
+    if keys:
+        receipts = keys.nullable(receipts, EMPLOYEE, "received_by_id", "received_by_employee_sk").drop("received_by_id")
     return lookup(sources.latest("goods_receipt_lines").drop("notes"), receipts, "gr_id", "inner")
 
 
@@ -104,13 +110,12 @@ def receipt_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
 
     The running quantity is taken before lines with missing records are dropped, so it counts them too.
     """
-    scans = OrderedGroups(posted_receipt_lines(sources), ["po_line_id"], ["receipt_date", "gr_id", "gr_line_id"])
+    scans = OrderedGroups(posted_receipt_lines(sources, keys), ["po_line_id"], ["receipt_date", "gr_id", "gr_line_id"])
     orders = keys.required(sources.latest("purchase_orders"), VENDOR, "vendor_id", "vendor_sk")
     orders = orders.select("po_id", "po_number", "po_date", "expected_delivery", "vendor_sk")
     ordered = sources.latest("purchase_order_lines").select("po_line_id", "po_id", "item_id", "quantity")
-    ordered = lookup(lookup(ordered, orders, "po_id", "inner"), keys.received_items(), "item_id", "inner")
-    lines = scans.running_total(ordered, "quantity_received", "so_far")
-    lines = keys.required(lines, EMPLOYEE, "received_by_id", "received_by_employee_sk")
+    ordered = lookup(lookup(ordered, keys.received_items(), "item_id", "inner"), orders, "po_id", "inner")
+    lines = scans.running_total(ordered, "quantity_received", "so_far").where("received_by_employee_sk IS NOT NULL")
 
     so_far, quantity = F.col("so_far"), F.col("quantity")
     return lines.select(
@@ -140,10 +145,9 @@ def invoice_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
     ordered = lookup(sources.latest("purchase_order_lines"), orders, "po_id", "inner")
 
     headers = keys.required(sources.latest("invoices"), VENDOR, "vendor_id", "vendor_sk")
-    lines = sources.latest("invoice_lines")
+    lines = keys.required(sources.latest("invoice_lines"), PRODUCT, "item_id", "product_sk")
     lines = lookup(lines, ordered.select("po_line_id", "po_number", "agreed_unit_price"), "po_line_id", "inner")
     lines = lookup(lines, headers, "invoice_id", "inner")
-    lines = keys.required(lines, PRODUCT, "item_id", "product_sk")
 
     status, agreed = F.col("invoice_status"), F.col("agreed_unit_price")
     overcharge = F.col("invoiced_unit_price") - agreed

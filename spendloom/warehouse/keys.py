@@ -74,7 +74,11 @@ class KeyResolver:
 
     def optional(self, rows: DataFrame, dimension: Dimension, id_column: str, key: str) -> DataFrame:
         """Add ``key``, which is ``UNKNOWN_MEMBER`` for a null id or one that isn't in the master."""
-        return lookup(rows, self._map(dimension, key), {id_column: "_id"}).withColumn(key, _or_unknown(key))
+        return self.nullable(rows, dimension, id_column, key).withColumn(key, _or_unknown(key))
+
+    def nullable(self, rows: DataFrame, dimension: Dimension, id_column: str, key: str) -> DataFrame:
+        """Add ``key``, which is null in just those rows that :meth:`required` would drop."""
+        return lookup(rows, self._map(dimension, key), {id_column: "_id"})
 
     def received_items(self) -> DataFrame:
         """Every ``item_id`` with its ``product_sk`` and the ``location_sk`` of the site that receives it."""
