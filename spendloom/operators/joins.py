@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spendloom.operators.columns import quoted
 from spendloom.sources.scratch import stage
@@ -13,12 +14,16 @@ from spendloom.sources.scratch import stage
 MAX_BROADCAST_IDS = 500_000
 _BYTES_PER_ID = 50
 
+# A bitmap of 64 words covers 4,096 consecutive integers, and takes about the room of this many single ids.
+_IDS_PER_BITMAP = 12
+
 
 class KeySet:
     """The keys of some ``rows``, which are written and measured once, and by which other tables are filtered.
 
     Up to ``MAX_BROADCAST_IDS`` of them filter a table as it is scanned; left to itself, Spark would have
-    shuffled it before learning how few they are. More keys give the same rows through a shuffle.
+    shuffled it before learning how few they are. So do more, if they are integers whose bitmaps fit the same
+    room. Other keys give the same rows through a shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
@@ -26,7 +31,9 @@ class KeySet:
         weight = F.expr(f"sum(1 + octet_length({text}) div {_BYTES_PER_ID})")
         self.rows, self.count, measured = stage(rows, weight=weight)
         self.keys = self.rows.select(*key)
-        self.is_broadcast = (measured["weight"] or 0) <= MAX_BROADCAST_IDS
+        self._are_few = (measured["weight"] or 0) <= MAX_BROADCAST_IDS
+        self._bitmaps = _small_bitmaps(self.keys) if not self._are_few and _is_integer(rows, key) else None
+        self.is_broadcast = self._are_few or self._bitmaps is not None
 
     @classmethod
     def distinct(cls, rows: DataFrame, key: Sequence[str]) -> "KeySet":
@@ -35,8 +42,12 @@ class KeySet:
 
     def filter(self, rows: DataFrame, keep: bool = True) -> DataFrame:
         """The rows that have one of the keys, or with ``keep=False`` the others."""
-        keys = F.broadcast(self.keys) if self.is_broadcast else self.keys
-        return lookup(rows, keys, self.keys.columns, "semi" if keep else "anti")
+        key, how = self.keys.columns, "semi" if keep else "anti"
+        if self._bitmaps is None or not _is_integer(rows, key):
+            return lookup(rows, F.broadcast(self.keys) if self._are_few else self.keys, key, how)
+        block, word, bit = _bit_address(key[0])
+        is_set = F.expr(f"{block} = _block AND getbit(_words[{word}], {bit}) = 1")
+        return rows.join(F.broadcast(self._bitmaps), is_set, how)
 
 
 def lookup(
@@ -106,3 +117,26 @@ def _splittable_join(
     matches = [equal(F.col(quoted(name)), F.col(key)) for name, key in zip(own, theirs)]
     partners = table.withColumns(theirs).drop(*pairs.values())
     return rows.withColumns(own).join(partners, matches, how).withColumns(own).drop(*theirs)
+
+
+def _is_integer(rows: DataFrame, key: Sequence[str]) -> bool:
+    return len(key) == 1 and isinstance(rows.select(quoted(key[0])).schema[0].dataType, IntegralType)
+
+
+def _bit_address(id_column: str) -> tuple[str, str, str]:
+    """SQL for an integer's bitmap, its word there, and its bit in that word."""
+    value = f"bigint({quoted(id_column)})"
+    return f"shiftright({value}, 12)", f"int(shiftright({value}, 6) & 63)", f"int({value} & 63)"
+
+
+def _small_bitmaps(ids: DataFrame) -> DataFrame | None:
+    """The ids as one bitmap per range that holds any; nothing if they are too scattered to be broadcast so."""
+    block, word, bit = _bit_address(ids.columns[0])
+    bits = ids.dropna().selectExpr(f"{block} AS _block", f"{word} AS _word", f"shiftleft(1L, {bit}) AS _bits")
+    most = MAX_BROADCAST_IDS // _IDS_PER_BITMAP
+    if bits.agg(F.approx_count_distinct("_block")).first()[0] > 2 * most:
+        return None
+    words = bits.groupBy("_block", "_word").agg(F.bit_or("_bits").alias("_bits"))
+    blocks = words.groupBy("_block").agg(F.expr("map_from_entries(collect_list(struct(_word, _bits))) AS _set"))
+    bitmaps = stage(blocks.selectExpr("_block", "transform(sequence(0, 63), at -> coalesce(_set[at], 0L)) AS _words"))
+    return bitmaps.rows if bitmaps.row_count <= most else None

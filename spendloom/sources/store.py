@@ -26,7 +26,9 @@ from spendloom.sources import files
 from spendloom.sources.scratch import temporary_stages
 from spendloom.sources.slices import FIRST_SLICE, MAX_SLICES, ROWS_PER_SLICE, Slicing
 
-# A slice's new rows are brought together for writing, but in this many lanes, so that no slice is one task.
+# A task writes a file for each slice that its rows reach. In a table with more slices than this, those would be too
+# many small files. A slice's new rows are then brought together first, in several lanes so that no slice is one task.
+MAX_FILES_PER_TASK = 32
 LANES_PER_SLICE = 8
 
 # Each append adds a folder to the slices that it reaches. When a slice has this many, they are written as one.
@@ -253,7 +255,8 @@ class TableStore:
     ) -> tuple[dict[str, int], int, int]:
         """Write new and kept rows to a folder per slice. Returns those folders, and the two counts.
 
-        Kept rows that come straight from their scan lie by slice already, and aren't shuffled.
+        Rows are shuffled only to limit the files per task. Kept rows that come straight from their scan lie by
+        slice already, and never are.
         """
 
         def placed(part: DataFrame, is_new: bool) -> DataFrame:
@@ -262,7 +265,8 @@ class TableStore:
                 return part
             part = part.withColumn(_SLICE, slicing.start(part))
             lane = F.pmod(F.xxhash64(slicing.column), F.lit(LANES_PER_SLICE))
-            return part.repartition(_SLICE, lane) if is_new or not kept_in_place else part
+            is_scattered = len(slicing.cuts) >= MAX_FILES_PER_TASK and (is_new or not kept_in_place)
+            return part.repartition(_SLICE, lane) if is_scattered else part
 
         parts = placed(rows, True) if kept is None else placed(rows, True).unionByName(placed(kept, False))
         folder, columns = _new_folder(table), parts.drop("_is_new").columns

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.arithmetic import fitted, line_amount, percentage
 from spendloom.functions.common import any_of
-from spendloom.operators.joins import lookup, matching_rows
+from spendloom.operators.joins import KeySet, lookup, matching_rows
 from spendloom.operators.ordered import OrderedGroups
 from spendloom.sources.extracts import Sources
 from spendloom.sources.schemas import SOURCES
@@ -25,6 +25,20 @@ from spendloom.warehouse.keys import KeyResolver
 POSTED = "Posted"
 APPROVED_STATUSES = ("Approved", "Converted")
 
+# Source columns, besides the notes, that no fact reads.
+_UNREAD_COLUMNS = {
+    "requisitions": ("cost_center_id", "rejection_reason", "total_amount", "created_at"),
+    "purchase_orders": ("cost_center_id", "payment_terms", "shipping_address", "total_amount", "created_at"),
+    "purchase_order_lines": ("quantity_received", "quantity_invoiced", "line_status"),
+    "goods_receipts": ("po_id", "delivery_note"),
+    "invoices": ("po_id", "total_amount_claimed", "total_approved_amount", "created_at"),
+}
+
+
+def without_unread_columns(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of the source ``table``, cut down to what is worth staging for the facts."""
+    return rows.drop("notes", *_UNREAD_COLUMNS.get(table, ()))
+
 
 def requisition_rows(sources: Sources, keys: KeyResolver) -> DataFrame:
     """Requested lines with status flags, their estimated total and the days until they were decided."""
@@ -216,9 +230,21 @@ class Fact:
         sources, origins = self._due(sources, changed), {origin for _, _, origin in self.related}
         for table, column, origin in self.related:
             rows = matching_rows(sources.raw(table), sources.raw(origin), column)
-            sources = sources.with_table(table, stage(rows.drop("notes")).rows if table in origins else rows)
+            if table in origins:
+                rows = stage(without_unread_columns(table, rows)).rows
+            sources = sources.with_table(table, rows)
         return sources
 
+    def without_early_lines(self, sources: Sources) -> Sources:
+        """The sources less the lines whose document hasn't arrived, if their scan can tell those apart.
+
+        Such lines give no fact rows, but would be shuffled through every join before the one with their header.
+        """
+        documents = KeySet.distinct(sources.raw(self.documents), [SOURCES[self.documents].id_column])
+        if not documents.is_broadcast:
+            return sources
+        return sources.with_table(self.lines, documents.filter(sources.raw(self.lines)))
+
     def _due(self, sources: Sources, changed: DataFrame) -> Sources:
         return sources.with_table(self.documents, changed, reduced=True)
 
